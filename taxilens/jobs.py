@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens import tables
-from taxilens.plans import reports
+from taxilens.plans import calendar, companies, fleet, quality, reports, routes
 
 
 def trips_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +50,119 @@ def top_companies_by_pickup(spark: SparkSession, root: str) -> DataFrame:
 
 def expected_cost_by_slot(spark: SparkSession, root: str) -> DataFrame:
     return reports.expected_cost_by_slot(tables.trips(spark, root))
+
+
+def trips_per_year_month(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.trips_per_year_month(tables.trips(spark, root))
+
+
+def weekday_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.weekday_hour_counts(tables.trips(spark, root))
+
+
+def year_over_year_trip_growth(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.year_over_year_trip_growth(tables.trips(spark, root))
+
+
+def trip_calendar_labels(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.trip_calendar_labels(tables.trips(spark, root))
+
+
+def top_pickup_regions(spark: SparkSession, root: str) -> DataFrame:
+    return routes.top_pickup_regions(tables.trips(spark, root))
+
+
+def top_routes_overall(spark: SparkSession, root: str) -> DataFrame:
+    return routes.top_routes_overall(tables.trips(spark, root))
+
+
+def distinct_routes(spark: SparkSession, root: str) -> DataFrame:
+    return routes.distinct_routes(tables.trips(spark, root))
+
+
+def community_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return routes.community_flow_matrix(tables.trips(spark, root))
+
+
+def company_share_at_pickup(spark: SparkSession, root: str) -> DataFrame:
+    return routes.company_share_at_pickup(tables.trips(spark, root))
+
+
+def busiest_slots_per_region(spark: SparkSession, root: str) -> DataFrame:
+    return routes.busiest_slots_per_region(tables.trips(spark, root))
+
+
+def route_edge_weights(spark: SparkSession, root: str) -> DataFrame:
+    return routes.route_edge_weights(tables.trips(spark, root))
+
+
+def payment_mix_by_company(spark: SparkSession, root: str) -> DataFrame:
+    return companies.payment_mix_by_company(tables.trips(spark, root))
+
+
+def revenue_by_company_year(spark: SparkSession, root: str) -> DataFrame:
+    return companies.revenue_by_company_year(tables.trips(spark, root))
+
+
+def tip_rate_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    return companies.tip_rate_by_payment_type(tables.trips(spark, root))
+
+
+def distinct_taxis_per_company_month(spark: SparkSession, root: str) -> DataFrame:
+    return companies.distinct_taxis_per_company_month(tables.trips(spark, root))
+
+
+def company_market_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return companies.company_market_share_by_year(tables.trips(spark, root))
+
+
+def company_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return companies.company_name_variants(tables.trips(spark, root))
+
+
+def taxi_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.taxi_daily_activity(tables.trips(spark, root))
+
+
+def taxi_shift_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.taxi_shift_sessions(tables.trips(spark, root))
+
+
+def taxi_trip_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.taxi_trip_gaps(tables.trips(spark, root))
+
+
+def revenue_per_taxi_month(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.revenue_per_taxi_month(tables.trips(spark, root))
+
+
+def average_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.average_speed_by_hour(tables.trips(spark, root))
+
+
+def trip_duration_percentiles_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.trip_duration_percentiles_by_hour(tables.trips(spark, root))
+
+
+def trip_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.trip_column_profile(tables.trips(spark, root))
+
+
+def fare_component_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fare_component_mismatch(tables.trips(spark, root))
+
+
+def implausible_trips(spark: SparkSession, root: str) -> DataFrame:
+    return quality.implausible_trips(tables.trips(spark, root))
+
+
+def withheld_location_rates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.withheld_location_rates(tables.trips(spark, root))
+
+
+def trip_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.trip_distinct_rows(tables.trips(spark, root))
+
+
+def conflicting_trip_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_trip_ids(tables.trips(spark, root))

@@ -1,21 +1,27 @@
 import pytest
 
 from taxilens import jobs
-from taxilens.plans import reports
+from taxilens.plans import calendar, companies, fleet, quality, reports, routes
 from tests.conftest import assert_same_rows, sf_dir
 
-CASES = [
-    ("trips_per_year", reports.TRIPS_PER_YEAR_SQL),
-    ("trips_per_month", reports.TRIPS_PER_MONTH_SQL),
-    ("hourly_profile", reports.HOURLY_PROFILE_SQL),
-    ("top_routes_by_hour", reports.TOP_ROUTES_BY_HOUR_SQL),
-    ("fuel_cost_impact", reports.FUEL_COST_IMPACT_SQL),
-    ("dropoffs_by_pickup", reports.DROPOFFS_BY_PICKUP_SQL),
-    ("cost_by_departure", reports.COST_BY_DEPARTURE_SQL),
-    ("cost_by_departure_no_weekday", reports.COST_BY_DEPARTURE_NO_WEEKDAY_SQL),
-    ("top_companies_by_pickup", reports.TOP_COMPANIES_BY_PICKUP_SQL),
-    ("expected_cost_by_slot", reports.EXPECTED_COST_BY_SLOT_SQL),
-]
+
+def _cases():
+    out = []
+    for mod in (reports, calendar, routes, companies, fleet, quality):
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and attr.isupper():
+                name = attr[: -len("_SQL")].lower()
+                if hasattr(jobs, name):
+                    out.append((name, getattr(mod, attr)))
+    return sorted(out)
+
+
+CASES = _cases()
+
+
+def test_every_core_report_has_reference_sql():
+    names = {n for n, _ in CASES}
+    assert {"trips_per_year", "fuel_cost_impact", "top_companies_by_pickup", "expected_cost_by_slot"} <= names
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
