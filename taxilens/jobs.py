@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens import tables
-from taxilens.plans import calendar, companies, fleet, quality, reports, routes
+from taxilens.plans import calendar, companies, feeds, fleet, fuel, quality, reports, routes
+from taxilens.sources import feed, price_sheets
 
 
 def trips_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -166,3 +167,68 @@ def trip_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_trip_ids(spark: SparkSession, root: str) -> DataFrame:
     return quality.conflicting_trip_ids(tables.trips(spark, root))
+
+
+def fuel_price_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.fuel_price_unpivot(tables.fuel_prices(spark, root))
+
+
+def trips_with_fuel_price(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.trips_with_fuel_price(tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def trip_months_without_price(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.trip_months_without_price(tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def fuel_price_yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.fuel_price_yearly_stats(tables.fuel_prices(spark, root))
+
+
+def ingest_price_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return price_sheets.ingest_price_sheets(tables.price_sheet_lines(spark, root))
+
+
+def price_spread_by_month(spark: SparkSession, root: str) -> DataFrame:
+    sheets = price_sheets.ingest_price_sheets(tables.price_sheet_lines(spark, root))
+    return fuel.price_spread_by_month(sheets, tables.fuel_prices(spark, root))
+
+
+def fuel_price_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.fuel_price_month_over_month(tables.fuel_prices(spark, root))
+
+
+def fuel_cost_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.fuel_cost_impact_by_month(tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def fuel_cost_impact_by_company(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.fuel_cost_impact_by_company(tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def _feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    return feed.parse_feed(tables.feed_lines(spark, root))
+
+
+def ingest_trip_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ingest_trip_feed(spark, tables.feed_lines(spark, root))
+
+
+def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return feed.quarantine_feed(tables.feed_lines(spark, root))
+
+
+def feed_validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_validation_summary(tables.feed_lines(spark, root))
+
+
+def late_feed_trips(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.late_feed_trips(_feed_rows(spark, root))
+
+
+def feed_lag_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_lag_buckets(_feed_rows(spark, root))
+
+
+def duplicate_feed_trips(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.duplicate_feed_trips(_feed_rows(spark, root))

@@ -105,31 +105,40 @@ def typed_value(raw: Column, dtype: T.DataType) -> Column:
     return parse_number(raw, dtype)
 
 
-def typed_trip_columns(values: Column) -> list[Column]:
+def typed_trip_columns(values: Column, keep: Column | None = None) -> list[Column]:
     """The 23 typed trip columns bound by position from an array of values;
-    missing positions are NULL and extra ones are ignored."""
-    return [
-        typed_value(F.get(values, i), dtype).alias(name)
-        for i, (name, dtype) in enumerate(TRIP_FIELDS)
-    ]
+    missing positions are NULL and extra ones are ignored. With `keep`, rows
+    where it is false get NULL in every column."""
+    cols = []
+    for i, (name, dtype) in enumerate(TRIP_FIELDS):
+        v = typed_value(F.get(values, i), dtype)
+        cols.append((v if keep is None else F.when(keep, v)).alias(name))
+    return cols
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct (feed_file, line_no) with its field values and the
-    reason it is rejected, NULL for a trip record.
+    """Every distinct (feed_file, line_no) with its field values, the number
+    of table rows that carried it (`_copies`) and the reason it is rejected,
+    NULL for a trip record.
 
-    Rows of the input that agree on (feed_file, line_no) are copies, so one
-    is kept; the hash aggregate behind `dropDuplicates` combines map-side.
+    Rows of the input that agree on (feed_file, line_no) are copies; the
+    hash aggregate that keeps one of them combines map-side.
     """
-    distinct = lines.dropDuplicates(["feed_file", "line_no"])
+    distinct = lines.groupBy("feed_file", "line_no").agg(
+        F.any_value("received_at").alias("received_at"),
+        F.any_value("line").alias("line"),
+        F.count(F.lit(1)).alias("_copies"),
+    )
     text = strip_carriage_return(F.col("line"))
     staged = distinct.select(
         *LINEAGE_COLUMNS,
         "line",
+        "_copies",
         text.alias("_text"),
     ).select(
         *LINEAGE_COLUMNS,
         "line",
+        "_copies",
         "_text",
         F.col("_text").rlike(_WELL_FORMED).alias("_closed"),
         F.transform(split_fields(F.col("_text")), field_value).alias("_values"),

@@ -64,3 +64,64 @@ def test_quote_and_number_edges(spark):
     assert parsed[1]["trip_miles"] is None
     assert parsed[1]["end_ts"].hour == 2
     assert parsed[2]["company"] == 'Sun; "Moon" Cab'
+
+
+def _model_feed(root):
+    """(accepted rows as dicts, rejected tuples, copies per line) from the line model."""
+    con = duckdb.connect()
+    raw = con.execute(
+        f"SELECT feed_file, line_no, received_at, line, count(*) FROM read_parquet('{root}/trip_feed_lines.parquet') GROUP BY ALL"
+    ).fetchall()
+    from taxilens.schema import TRIP_COLUMNS
+    acc, rej = [], []
+    for f, n, rec, line, copies in raw:
+        reason, fields = feed_model.classify(line)
+        if reason is None:
+            row = dict(zip(TRIP_COLUMNS, feed_model.typed_row(fields)))
+            row.update(feed_file=f, line_no=n, received_at=rec, _copies=copies, _fields=fields)
+            acc.append(row)
+        else:
+            rej.append((f, n, rec, line, reason, copies))
+    return acc, rej
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_feed_validation_summary_matches_model(spark, sf):
+    from collections import defaultdict
+    from taxilens.plans import feeds
+    from taxilens.schema import TRIP_FIELDS
+    root = sf_dir(sf)
+    acc, rej = _model_feed(root)
+    want = defaultdict(lambda: [None, 0, 0, 0, 0, 0, 0, 0])
+    for r in acc:
+        w = want[r["feed_file"]]
+        w[0] = r["received_at"]; w[1] += 1; w[2] += 1; w[6] += r["_copies"] - 1
+        for i, (name, _) in enumerate(TRIP_FIELDS):
+            raw = r["_fields"][i]
+            if raw != "" and r[name] is None:
+                w[7] += 1
+    for f, n, rec, line, reason, copies in rej:
+        w = want[f]
+        w[0] = rec; w[1] += 1; w[3] += 1; w[6] += copies - 1
+        w[4] += reason == "header"; w[5] += reason == "field_count"
+    want_rows = normalized([(f, *v) for f, v in want.items()])
+    lines = spark.read.parquet(f"{root}/trip_feed_lines.parquet")
+    got = normalized([tuple(r) for r in feeds.feed_validation_summary(lines).collect()])
+    assert got == want_rows
+
+
+def test_ingest_writes_trip_table_and_quarantine(spark, scratch_dir):
+    from taxilens.plans import feeds
+    root = sf_dir("sf0.01")
+    lines = spark.read.parquet(f"{root}/trip_feed_lines.parquet")
+    trips_dir, q_dir = feeds.ingest_feed(lines, f"{scratch_dir}/ingest")
+    written = feeds.read_ingested_trips(spark, trips_dir)
+    assert normalized([tuple(r) for r in written.collect()]) == normalized(
+        [tuple(r) for r in feed.parse_feed(lines).collect()]
+    )
+    q = feeds.read_quarantine(spark, q_dir)
+    assert normalized([tuple(r) for r in q.collect()]) == normalized(
+        [tuple(r) for r in feed.quarantine_feed(lines).collect()]
+    )
+    distinct = lines.select("feed_file", "line_no").distinct().count()
+    assert written.count() + q.count() == distinct
