@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens import tables
-from taxilens.plans import calendar, companies, feeds, fleet, fuel, quality, reports, routes
+from taxilens.plans import approx, calendar, companies, feeds, fleet, fuel, graphs, quality, reports, routes
 from taxilens.sources import feed, price_sheets
 
 
@@ -232,3 +232,39 @@ def feed_lag_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_feed_trips(spark: SparkSession, root: str) -> DataFrame:
     return feeds.duplicate_feed_trips(_feed_rows(spark, root))
+
+
+def approx_distinct_taxis_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_taxis_per_month(tables.trips(spark, root))
+
+
+def approx_trip_total_quantiles_by_company(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_trip_total_quantiles_by_company(tables.trips(spark, root))
+
+
+def approx_heavy_routes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_routes(tables.trips(spark, root))
+
+
+def approx_distinct_routes_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_routes_per_hour(tables.trips(spark, root))
+
+
+def trip_sample_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return approx.trip_sample_by_year(tables.trips(spark, root))
+
+
+def region_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.region_components(spark, tables.trips(spark, root))
+
+
+def region_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.region_pagerank(spark, tables.trips(spark, root))
+
+
+def hop_distance_from_region(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.hop_distance_from_region(spark, tables.trips(spark, root))
+
+
+def region_reach_counts(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.region_reach_counts(spark, tables.trips(spark, root))
