@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens import tables
-from taxilens.plans import approx, calendar, companies, feeds, fleet, fuel, graphs, quality, reports, routes
+from taxilens.plans import approx, calendar, companies, feeds, fleet, fuel, graphs, models, quality, reports, routes
 from taxilens.sources import feed, price_sheets
 
 
@@ -268,3 +268,27 @@ def hop_distance_from_region(spark: SparkSession, root: str) -> DataFrame:
 
 def region_reach_counts(spark: SparkSession, root: str) -> DataFrame:
     return graphs.region_reach_counts(spark, tables.trips(spark, root))
+
+
+def fare_linear_fit(spark: SparkSession, root: str) -> DataFrame:
+    return models.fare_linear_fit(tables.trips(spark, root))
+
+
+def fare_outliers_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return models.fare_outliers_by_route(tables.trips(spark, root))
+
+
+def fare_prediction_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.fare_prediction_model(tables.trips(spark, root))
+
+
+def tip_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.tip_likelihood_model(tables.trips(spark, root))
+
+
+def demand_forecast_by_region_hour(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_forecast_by_region_hour(tables.trips(spark, root))
+
+
+def pickup_centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.pickup_centroid_clusters(tables.trips(spark, root))
