@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens import tables
-from taxilens.plans import approx, calendar, companies, feeds, fleet, fuel, graphs, models, quality, reports, routes
+from taxilens.plans import approx, calendar, companies, feeds, fleet, fuel, graphs, models, publish, quality, reports, routes
 from taxilens.sources import feed, price_sheets
 
 
@@ -292,3 +292,16 @@ def demand_forecast_by_region_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def pickup_centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.pickup_centroid_clusters(tables.trips(spark, root))
+
+
+def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    return publish.run_all_reports(spark, tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def report_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    return publish.report_sql_views(spark, tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def merge_feed_into_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table after upserting the parsed feed (without storing it)."""
+    return feeds.merge_feed(tables.trips(spark, root), _feed_rows(spark, root))

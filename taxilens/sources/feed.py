@@ -116,29 +116,15 @@ def typed_trip_columns(values: Column, keep: Column | None = None) -> list[Colum
     return cols
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct (feed_file, line_no) with its field values, the number
-    of table rows that carried it (`_copies`) and the reason it is rejected,
-    NULL for a trip record.
-
-    Rows of the input that agree on (feed_file, line_no) are copies; the
-    hash aggregate that keeps one of them combines map-side.
-    """
-    distinct = lines.groupBy("feed_file", "line_no").agg(
-        F.any_value("received_at").alias("received_at"),
-        F.any_value("line").alias("line"),
-        F.count(F.lit(1)).alias("_copies"),
-    )
+def classify_rows(distinct: DataFrame) -> DataFrame:
+    """Field values and rejection reason of feed lines already unique on
+    (feed_file, line_no); a pure projection, usable on streams too."""
+    extra = ["_copies"] if "_copies" in distinct.columns else []
     text = strip_carriage_return(F.col("line"))
-    staged = distinct.select(
-        *LINEAGE_COLUMNS,
-        "line",
-        "_copies",
-        text.alias("_text"),
-    ).select(
+    staged = distinct.select(*LINEAGE_COLUMNS, "line", *extra, text.alias("_text")).select(
         *LINEAGE_COLUMNS,
         "line",
-        "_copies",
+        *extra,
         "_text",
         F.col("_text").rlike(_WELL_FORMED).alias("_closed"),
         F.transform(split_fields(F.col("_text")), field_value).alias("_values"),
@@ -154,6 +140,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason)
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct (feed_file, line_no) with its field values, the number
+    of table rows that carried it (`_copies`) and the reason it is rejected,
+    NULL for a trip record.
+
+    Rows of the input that agree on (feed_file, line_no) are copies; the
+    hash aggregate that keeps one of them combines map-side.
+    """
+    distinct = lines.groupBy("feed_file", "line_no").agg(
+        F.any_value("received_at").alias("received_at"),
+        F.any_value("line").alias("line"),
+        F.count(F.lit(1)).alias("_copies"),
+    )
+    return classify_rows(distinct)
+
+
 def unparsed_field_count(values: Column) -> Column:
     """Non-empty fields of a trip record whose typed value came out NULL."""
     checks = []
