@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilens import tables
 from taxilens.plans import approx, calendar, companies, feeds, fleet, fuel, graphs, models, publish, quality, reports, routes
-from taxilens.sources import feed, price_sheets
+from taxilens.sources import catalog, feed, price_sheets
+from taxilens.storage import fresh_dir
 
 
 def trips_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -305,3 +306,13 @@ def report_sql_views(spark: SparkSession, root: str) -> DataFrame:
 def merge_feed_into_trips(spark: SparkSession, root: str) -> DataFrame:
     """The trip table after upserting the parsed feed (without storing it)."""
     return feeds.merge_feed(tables.trips(spark, root), _feed_rows(spark, root))
+
+
+def write_trips_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the trip table partitioned by start year and month into a new
+    folder under the shared folder, twice, and reads it back."""
+    path = fresh_dir(spark, "trips-by-month")
+    trips = tables.trips(spark, root)
+    catalog.write_trips_partitioned(trips, path)
+    catalog.write_trips_partitioned(trips, path)
+    return catalog.read_trips_partitioned(spark, path)

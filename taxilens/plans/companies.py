@@ -134,8 +134,17 @@ def normal_company_name(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).split()).lower()
 
 
-def _normal_names(names: pd.Series) -> pd.Series:
-    return names.map(normal_company_name)
+def _normal_names_udf():
+    """The normal form as a pandas UDF. The function is nested and uses only
+    the standard library, so it ships to Python workers by value and needs no
+    installed copy of this package there."""
+
+    def normal_names(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda s: None if s is None else " ".join(ud.normalize("NFC", s).split()).lower())
+
+    return F.pandas_udf(normal_names, "string")
 
 
 def company_name_variants(trips: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ def company_name_variants(trips: DataFrame) -> DataFrame:
         trips.where(present("company"))
         .groupBy("company")
         .agg(F.count(F.lit(1)).alias("trips"))
-        .withColumn("normal_name", F.pandas_udf(_normal_names, "string")(F.col("company")))
+        .withColumn("normal_name", _normal_names_udf()(F.col("company")))
     )
     return (
         spellings.groupBy("normal_name")

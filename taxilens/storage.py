@@ -14,15 +14,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+WAREHOUSE_SUBDIR = "_taxilens_work"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
-    d = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    When the session names none, the work goes to a folder inside the
+    session's warehouse, the other location a Spark deployment configures
+    for data every executor can reach.
+    """
+    d = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set: name a folder that every executor can reach"
-        )
+        d = f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/{WAREHOUSE_SUBDIR}"
     return d.rstrip("/")
 
 
