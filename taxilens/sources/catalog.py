@@ -69,19 +69,21 @@ def with_start_partitions(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_COLUMNS, F.year("start_ts").alias("year"), F.month("start_ts").alias("month"))
 
 
-def write_trips_partitioned(trips: DataFrame, path: str, files_per_month: int = 8) -> None:
+def write_trips_partitioned(trips: DataFrame, path: str, tasks: int | None = None) -> None:
     """Writes trips as Parquet partitioned by start year and month, replacing
     only the partitions present in `trips`. NULL starts go to the default
     partition of NULL year and month.
 
-    Rows are spread over `files_per_month` tasks per month by a hash of the
-    row, a deterministic choice, so a busy month is written in parallel and
-    a retried task rewrites exactly the same rows.
+    Rows are range-partitioned on (year, month, trip_id) into `tasks` tasks
+    (default: the session's shuffle partitions). The bounds come from a
+    sample, so a busy month is split over as many tasks as its size needs
+    and a quiet one shares a task; each task writes files for only a few
+    months, and a retried task rewrites exactly the same rows.
     """
     rows = with_start_partitions(trips)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in TRIP_COLUMNS]), F.lit(files_per_month))
+    n = tasks or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartition("year", "month", bucket)
+        rows.repartitionByRange(n, "year", "month", "trip_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
