@@ -2,9 +2,11 @@
 
 Each algorithm is a driver-side loop of DataFrame joins and aggregations;
 every step runs distributed and the loop only decides when to stop, from a
-single aggregated number per check. Lineage is cut with `checkpoint()` into
-the cluster's shared checkpoint folder every few steps, so plans stay small
-and a lost executor recomputes at most the steps since the last checkpoint.
+single aggregated number per check. Each step is written as a Parquet table
+under the shared folder and read back (`storage.StepTables`): one job per
+step, a plan that never grows, and nothing to recompute before the last
+written step if an executor is lost. Step tables no longer needed are
+removed when the algorithm ends.
 """
 
 from __future__ import annotations
@@ -12,13 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.storage import ensure_checkpoint_dir
+from taxilens.storage import StepTables
 
-CHECKPOINT_EVERY = 5
+# Per-node tables (ranks, labels, frontiers) hold one row per node; up to
+# this many nodes they are broadcast, so the edge table is never shuffled.
+BROADCAST_NODE_LIMIT = 2_000_000
 
 
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    return df.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else df
+def _node_side(n_nodes: int):
+    """Broadcasts a per-node table when the node count is within the limit."""
+    if n_nodes <= BROADCAST_NODE_LIMIT:
+        return F.broadcast
+    return lambda df: df
 
 
 def graph_nodes(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -33,51 +40,54 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_steps: int =
     Stops when a step changes no label; the number of steps is the largest
     component's diameter.
     """
-    ensure_checkpoint_dir(spark)
+    steps = StepTables(spark, "components")
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = undirected.checkpoint(eager=True)
-    labels = graph_nodes(edges).select("node", F.col("node").alias("component")).checkpoint(eager=True)
-    for step in range(1, max_steps + 1):
+    undirected = steps.put(
+        links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    )
+    labels = steps.put(graph_nodes(edges).select("node", F.col("node").alias("component")))
+    side = _node_side(labels.count())
+    for _ in range(max_steps):
         offered = (
-            undirected.join(labels.withColumnRenamed("node", "src"), "src")
+            undirected.join(side(labels.withColumnRenamed("node", "src")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("component").alias("_offer"))
         )
-        new = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = new.where(F.col("_changed")).limit(1).count()
+        new = steps.put(
+            labels.join(offered, "node", "left").select(
+                "node",
+                F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
+                F.coalesce(F.col("_offer") < F.col("component"), F.lit(False)).alias("_changed"),
+            )
+        )
         labels = new.select("node", "component")
-        if changed == 0:
+        if new.where(F.col("_changed")).limit(1).count() == 0:
             break
+    steps.release(keep=[labels])
     return labels
 
 
 def bfs_hops(spark: SparkSession, edges: DataFrame, source: DataFrame, max_steps: int = 100_000) -> DataFrame:
     """(node, hops): fewest directed edges from the one-row `source` (column
     `node`) to every reachable node; the source has 0."""
-    ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").distinct().checkpoint(eager=True)
-    visited = source.select("node", F.lit(0).alias("hops")).checkpoint(eager=True)
+    steps = StepTables(spark, "hops")
+    links = steps.put(edges.select("src", "dst").distinct())
+    side = _node_side(graph_nodes(links).count())
+    visited = steps.put(source.select("node", F.lit(0).alias("hops")))
     frontier = visited
     for step in range(1, max_steps + 1):
-        reached = (
-            frontier.select(F.col("node").alias("src"))
-            .join(links, "src")
+        reached = steps.put(
+            links.join(side(frontier.select(F.col("node").alias("src"))), "src")
             .select(F.col("dst").alias("node"))
             .distinct()
-            .join(visited.select("node"), "node", "left_anti")
+            .join(side(visited.select("node")), "node", "left_anti")
             .select("node", F.lit(step).alias("hops"))
-            .checkpoint(eager=True)
         )
         if reached.limit(1).count() == 0:
             break
-        visited = visited.union(reached)
-        visited = _cut(visited, step)
+        visited = steps.put(visited.unionByName(reached))
         frontier = reached
+    steps.release(keep=[visited])
     return visited
 
 
@@ -89,35 +99,36 @@ def reach_within(spark: SparkSession, edges: DataFrame, k: int) -> DataFrame:
     the step before, and drops pairs already known, so every (origin,
     target) pair is produced once per step at most.
     """
-    ensure_checkpoint_dir(spark)
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint(eager=True)
-    known = links.select(F.col("src").alias("origin"), F.col("dst").alias("target")).checkpoint(eager=True)
-    one = known.groupBy("origin").agg(F.count(F.lit(1)).alias("reach_1"))
+    steps = StepTables(spark, "reach")
+    links = steps.put(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    known = links.select(F.col("src").alias("origin"), F.col("dst").alias("target"))
     fresh = known
-    for step in range(2, k + 1):
-        nxt = (
+    for _ in range(2, k + 1):
+        nxt = steps.put(
             fresh.join(links.withColumnRenamed("src", "target"), "target")
             .select("origin", F.col("dst").alias("target"))
             .where(F.col("origin") != F.col("target"))
             .distinct()
             .join(known, ["origin", "target"], "left_anti")
-            .checkpoint(eager=True)
         )
         if nxt.limit(1).count() == 0:
             break
-        known = known.union(nxt).checkpoint(eager=True)
+        known = steps.put(known.unionByName(nxt))
         fresh = nxt
-    many = known.groupBy("origin").agg(F.count(F.lit(1)).alias("reach_k"))
-    nodes = graph_nodes(edges)
-    return (
-        nodes.join(one.withColumnRenamed("origin", "node"), "node", "left")
-        .join(many.withColumnRenamed("origin", "node"), "node", "left")
+    one = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("reach_1"))
+    many = known.groupBy(F.col("origin").alias("node")).agg(F.count(F.lit(1)).alias("reach_k"))
+    result = steps.put(
+        graph_nodes(edges)
+        .join(one, "node", "left")
+        .join(many, "node", "left")
         .select(
             "node",
             F.coalesce("reach_1", F.lit(0)).cast("bigint").alias("reach_1"),
             F.coalesce("reach_k", F.lit(0)).cast("bigint").alias("reach_k"),
         )
     )
+    steps.release(keep=[result])
+    return result
 
 
 def pagerank(
@@ -126,6 +137,7 @@ def pagerank(
     damping: float = 0.85,
     rel_tol: float = 1e-6,
     max_steps: int = 1000,
+    check_every: int = 3,
 ) -> DataFrame:
     """(node, rank): stationary PageRank of the weighted directed graph
     `edges` (src, dst, weight). A node without out-edges spreads its rank
@@ -137,51 +149,54 @@ def pagerank(
     `damping` in L1, so after a step that changed the ranks by `delta` the
     remaining error is at most delta x d / (1 - d); since every rank is at
     least (1 - d) / N, iteration stops once that bound guarantees a relative
-    error below `rel_tol` for every node. Each step is checkpointed.
+    error below `rel_tol` for every node; the bound is checked every
+    `check_every` steps. The rank vector, one row per node, is broadcast to
+    the edges when the node count allows.
     """
-    ensure_checkpoint_dir(spark)
+    steps = StepTables(spark, "pagerank")
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = (
-        edges.join(out, "src")
-        .select("src", "dst", (F.col("weight").cast("double") / F.col("_out").cast("double")).alias("p"))
-        .checkpoint(eager=True)
+    norm = steps.put(
+        edges.join(out, "src").select(
+            "src", "dst", (F.col("weight").cast("double") / F.col("_out").cast("double")).alias("p")
+        )
     )
-    nodes = (
+    nodes = steps.put(
         graph_nodes(edges)
         .join(out.select(F.col("src").alias("node"), F.lit(False).alias("_dangling")), "node", "left")
         .select("node", F.coalesce("_dangling", F.lit(True)).alias("dangling"))
-        .checkpoint(eager=True)
     )
-    n = nodes.agg(F.count(F.lit(1)).cast("double").alias("_n")).checkpoint(eager=True)
-    n_nodes = n.first()[0]
+    n_nodes = nodes.count()
     if not n_nodes:
+        steps.release(keep=[nodes])
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     stop = rel_tol * (1.0 - damping) ** 2 / (damping * n_nodes)
-    ranks = nodes.crossJoin(n.hint("broadcast")).select(
-        "node", "dangling", (F.lit(1.0) / F.col("_n")).alias("rank")
-    ).checkpoint(eager=True)
+    n = F.lit(float(n_nodes))
+    ranks = steps.put(nodes.select("node", "dangling", (F.lit(1.0) / n).alias("rank")))
     d = F.lit(float(damping))
-    for _ in range(max_steps):
+    side = _node_side(n_nodes)
+    for step in range(1, max_steps + 1):
         spread = (
-            norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            norm.join(side(ranks.select(F.col("node").alias("src"), "rank")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
         lost = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("_lost"))
-        new = (
+        new = steps.put(
             ranks.select("node", "dangling", F.col("rank").alias("_old"))
             .join(spread, "node", "left")
-            .crossJoin(n.crossJoin(lost).hint("broadcast"))
+            .crossJoin(lost.hint("broadcast"))
             .select(
                 "node",
                 "dangling",
                 "_old",
-                ((F.lit(1.0) - d) / F.col("_n") + d * (F.coalesce("_in", F.lit(0.0)) + F.col("_lost") / F.col("_n"))).alias("rank"),
+                ((F.lit(1.0) - d) / n + d * (F.coalesce("_in", F.lit(0.0)) + F.col("_lost") / n)).alias("rank"),
             )
-            .checkpoint(eager=True)
         )
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.select("node", "dangling", "rank")
-        if delta is None or delta <= stop:
-            break
-    return ranks.select("node", "rank")
+        if step % check_every == 0:
+            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            if delta is None or delta <= stop:
+                break
+    result = ranks.select("node", "rank")
+    steps.release(keep=[result])
+    return result
