@@ -9,6 +9,7 @@ from taxilens.functions.labels import (
     month_key,
     am_pm,
     two_digit_hour12,
+    floor_minutes,
 )
 from taxilens.functions.measures import (
     half_up_quotient,
@@ -25,6 +26,7 @@ __all__ = [
     "month_key",
     "am_pm",
     "two_digit_hour12",
+    "floor_minutes",
     "half_up_quotient",
     "rounded_mean",
     "money_text",

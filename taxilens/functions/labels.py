@@ -63,3 +63,13 @@ def month_key(ts: Column | str) -> Column:
     ts = _col(ts)
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     return F.concat(F.year(ts).cast("string"), F.lit(" "), F.element_at(names, F.month(ts)))
+
+
+def floor_minutes(ts: Column | str, minutes: int = 60) -> Column:
+    """A zone-free timestamp floored to a `minutes` boundary of its hour
+    (60 floors to the hour). Built from the wall-clock fields with
+    `make_timestamp_ntz`, because `date_trunc` returns a zone-aware value
+    computed through the session time zone."""
+    ts = _col(ts)
+    minute = (F.floor(F.minute(ts) / F.lit(minutes)) * F.lit(minutes)).cast("int") if minutes < 60 else F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), minute, F.lit(0))

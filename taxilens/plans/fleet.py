@@ -60,7 +60,7 @@ def taxi_shift_sessions(trips: DataFrame, gap_hours: int = 6) -> DataFrame:
         F.min("start_ts").alias("shift_start"),
         F.max("start_ts").alias("shift_end"),
         F.sum("trips").alias("trips"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
     ).drop("_shift")
 
 

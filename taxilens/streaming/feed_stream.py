@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from taxilens.functions import present
+from taxilens.functions import floor_minutes, present
 from taxilens.plans.feeds import QUARANTINE_KIND, TRIP_KIND
 from taxilens.schema import LINEAGE_COLUMNS, TRIP_COLUMNS
 from taxilens.sources import feed
@@ -125,9 +125,7 @@ def _on_time(rows: DataFrame, allowed_lateness: timedelta) -> tuple[DataFrame, D
 
 def slot_start(ts: str = "start_ts", minutes: int = 15):
     """The timestamp floored to a `minutes` boundary of its hour."""
-    return F.date_trunc("hour", F.col(ts)) + F.make_dt_interval(
-        mins=(F.floor(F.minute(ts) / F.lit(minutes)) * F.lit(minutes)).cast("int")
-    )
+    return floor_minutes(ts, minutes)
 
 
 def start_trip_counts_by_slot(
@@ -175,7 +173,7 @@ def start_hourly_revenue_by_company(
         kept, late = _on_time(rows, allowed_lateness)
         totals = (
             kept.where(present("company"))
-            .groupBy("company", F.date_trunc("hour", "start_ts").alias("hour_start"))
+            .groupBy("company", floor_minutes("start_ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_total").alias("revenue"))
         )
         write_batch(totals, f"{out_dir}/totals", batch_id)

@@ -97,3 +97,16 @@ def test_ordered_reports_keep_their_order(spark):
     # Regions appear in contiguous runs and at most three rows each.
     runs = [k for i, k in enumerate(keys) if i == 0 or keys[i - 1] != k]
     assert len(runs) == len(set(runs)) and len(t) > 0
+
+
+def test_floored_times_stay_wall_clock(spark):
+    from taxilens.functions import floor_minutes
+    df = spark.createDataFrame([("2019-03-10 02:40:00",)], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        r = df.select(floor_minutes("t", 15).alias("q"), floor_minutes("t").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert str(r["q"]) == "2019-03-10 02:30:00" and str(r["h"]) == "2019-03-10 02:00:00"
+    assert dict(df.select(floor_minutes("t").alias("h")).dtypes)["h"] == "timestamp_ntz"
