@@ -145,14 +145,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     of table rows that carried it (`_copies`) and the reason it is rejected,
     NULL for a trip record.
 
-    Rows of the input that agree on (feed_file, line_no) are copies; the
-    hash aggregate that keeps one of them combines map-side.
+    Rows of the input that agree on (feed_file, line_no) are copies of one
+    another, so grouping on all four columns keeps one row per line; with
+    only grouping keys and a count, the aggregate runs as a hash aggregate
+    that combines map-side.
     """
-    distinct = lines.groupBy("feed_file", "line_no").agg(
-        F.any_value("received_at").alias("received_at"),
-        F.any_value("line").alias("line"),
-        F.count(F.lit(1)).alias("_copies"),
-    )
+    distinct = lines.groupBy(*LINEAGE_COLUMNS, "line").agg(F.count(F.lit(1)).alias("_copies"))
     return classify_rows(distinct)
 
 

@@ -9,7 +9,7 @@ decimals or be empty; the price is decimal(9,3), rounded half up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.operators.joins import bounded_broadcast
@@ -80,3 +80,12 @@ def skipped_sheet_lines(lines: DataFrame) -> DataFrame:
         .groupBy("sheet")
         .agg(F.count(F.lit(1)).alias("skipped_lines"))
     )
+
+
+def read_wide_price_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered wide price sheet ('Year;Jan;...;Dec' plus one line per
+    year) read with its header and inferred types, columns named in lower
+    case as in the stored fuel_prices table. Inference reads the file once
+    more; the sheet has one line per year, so that pass is small."""
+    raw = spark.read.csv(path, sep=";", header=True, inferSchema=True)
+    return raw.select(*[F.col(f"`{c}`").alias(c.strip().lower()) for c in raw.columns])

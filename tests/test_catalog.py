@@ -39,3 +39,19 @@ def test_text_table_keeps_quotes_padding_and_grouped_numbers(spark, scratch_dir)
     assert r["pickup_region"] == " R1 " and r["company"] == 'Sun; "Moon" Cab'
     assert rows["Trip ID"]["taxi_id"] == "Taxi ID" and rows["Trip ID"]["start_ts"] is None
     assert len(rows) == 2
+
+
+def test_wide_price_sheet_round_trip(spark, scratch_dir):
+    from taxilens.operators.reshape import unpivot_months
+    from taxilens.sources import price_sheets
+    from tests.conftest import sf_dir
+
+    stored = spark.read.parquet(f"{sf_dir('sf0.01')}/fuel_prices.parquet")
+    header = "Year;" + ";".join(m.capitalize() for m in stored.columns[1:])
+    body = stored.select(F.concat_ws(";", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in stored.columns]).alias("value"))
+    path = os.path.join(scratch_dir, "gas_price")
+    spark.createDataFrame([(header,)], "value string").union(body).coalesce(1).write.text(path)
+    back = price_sheets.read_wide_price_sheet(spark, path)
+    assert back.columns == stored.columns
+    a, b = unpivot_months(back), unpivot_months(stored)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
