@@ -27,7 +27,7 @@ def test_partition_overwrite_replaces_only_written_months(spark, scratch_dir):
 
 def test_text_table_keeps_quotes_padding_and_grouped_numbers(spark, scratch_dir):
     # Made-up delivered lines for the test.
-    fields = ["t1", "x", "03/04/2019 12:15:00 AM", "", "1,345", "2.50", " R1 ", "", "", "", "", "", "", "", "1,345.98",
+    fields = ["t1", "x", "03/04/2019 12:15:00 AM", "", "1,345", "2.50", " Q7 ", "", "", "", "", "", "", "", "1,345.98",
               "Cash", '"Sun; ""Moon"" Cab"', "", "", "", "", "", ""]
     src = os.path.join(scratch_dir, "files")
     spark.createDataFrame([(";".join(fields) + "\r",), ("",), ("Trip ID;Taxi ID",)], "value string").coalesce(1).write.text(src)
@@ -36,7 +36,7 @@ def test_text_table_keeps_quotes_padding_and_grouped_numbers(spark, scratch_dir)
     r = rows["t1"]
     assert r["start_ts"] == dt.datetime(2019, 3, 4, 0, 15)
     assert r["trip_seconds"] == Decimal("1345.00") and r["trip_total"] == Decimal("1345.98")
-    assert r["pickup_region"] == " R1 " and r["company"] == 'Sun; "Moon" Cab'
+    assert r["pickup_region"] == " Q7 " and r["company"] == 'Sun; "Moon" Cab'
     assert rows["Trip ID"]["taxi_id"] == "Taxi ID" and rows["Trip ID"]["start_ts"] is None
     assert len(rows) == 2
 
