@@ -316,3 +316,15 @@ def write_trips_partitioned(spark: SparkSession, root: str) -> DataFrame:
     catalog.write_trips_partitioned(trips, path)
     catalog.write_trips_partitioned(trips, path)
     return catalog.read_trips_partitioned(spark, path)
+
+
+def hourly_revenue_per_mile(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.hourly_revenue_per_mile(tables.trips(spark, root))
+
+
+def fuel_cost_impact_by_pickup_region(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.fuel_cost_impact_by_pickup_region(tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def trip_total_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return quality.trip_total_histogram(tables.trips(spark, root))

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilens.functions import half_up_quotient
 from taxilens.plans import duck
 
 
@@ -186,3 +187,27 @@ SELECT hour, max(n) AS trips,
        min(trip_seconds) FILTER (WHERE rn >= ceil(n * 0.9)) AS p90_seconds
 FROM k GROUP BY hour
 """
+
+
+def hourly_revenue_per_mile(trips: DataFrame) -> DataFrame:
+    """Per wall-clock hour of the start: trips with a known total and
+    distance, their exact revenue and miles, and revenue per mile rounded
+    half up to cents; when in the day driving earns most per mile."""
+    kept = trips.where(
+        F.col("start_ts").isNotNull() & F.col("trip_total").isNotNull() & F.col("trip_miles").isNotNull()
+    )
+    g = kept.groupBy(F.hour("start_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_total").alias("revenue"),
+        F.sum("trip_miles").alias("miles"),
+    )
+    return g.withColumn(
+        "dollars_per_mile", half_up_quotient(F.col("revenue"), F.col("miles")).cast("double")
+    )
+
+
+HOURLY_REVENUE_PER_MILE_SQL = f"""
+SELECT CAST(hour(start_ts) AS INTEGER) AS hour, count(*) AS trips, sum(trip_total) AS revenue, sum(trip_miles) AS miles,
+       {duck.ratio('sum(trip_total) * 100 * 100', 'sum(trip_miles) * 100')} AS dollars_per_mile
+FROM taxi_trips WHERE start_ts IS NOT NULL AND trip_total IS NOT NULL AND trip_miles IS NOT NULL GROUP BY 1
+"""

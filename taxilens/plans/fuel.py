@@ -154,3 +154,20 @@ def fuel_cost_impact_by_company(trips: DataFrame, fuel_prices: DataFrame, mpg: f
 
 
 FUEL_COST_IMPACT_BY_COMPANY_SQL = _fuel_sql("company, year", "company, year", where=duck.present("t.company"))
+
+
+def fuel_cost_impact_by_pickup_region(
+    trips: DataFrame, fuel_prices: DataFrame, mpg: float = DEFAULT_MPG
+) -> DataFrame:
+    """fuel_cost_impact's measures per pickup region and year: where fuel
+    eats the largest share of fares."""
+    joined = join_month_price(
+        trips.where(present("pickup_region")).select("pickup_region", "start_ts", "trip_miles", "trip_total"),
+        unpivot_months(fuel_prices),
+    )
+    return fuel_measures(joined, ["pickup_region", "year"], mpg)
+
+
+FUEL_COST_IMPACT_BY_PICKUP_REGION_SQL = _fuel_sql(
+    "pickup_region, year", "pickup_region, year", where=duck.present("t.pickup_region")
+)

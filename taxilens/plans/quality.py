@@ -152,3 +152,20 @@ CONFLICTING_TRIP_IDS_SQL = f"""
 WITH v AS (SELECT {', '.join(TRIP_COLUMNS)}, count(*) AS n FROM taxi_trips GROUP BY ALL)
 SELECT trip_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS row_count FROM v GROUP BY trip_id HAVING count(*) >= 2
 """
+
+
+def trip_total_histogram(trips: DataFrame, width: int = 5) -> DataFrame:
+    """Trips per start year (NULL starts form a NULL year) and trip-total
+    bucket [bucket_start, bucket_start + width); NULL totals form a NULL
+    bucket. Shows how totals spread and where outliers sit."""
+    bucket = (F.floor(F.col("trip_total") / F.lit(width)) * F.lit(width)).cast("decimal(18,2)")
+    return trips.groupBy(F.year("start_ts").alias("year"), bucket.alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+
+
+TRIP_TOTAL_HISTOGRAM_SQL = """
+SELECT CAST(year(start_ts) AS INTEGER) AS year, CAST(floor(trip_total / 5) * 5 AS DECIMAL(18,2)) AS bucket_start,
+       count(*) AS trips
+FROM taxi_trips GROUP BY 1, 2
+"""
