@@ -125,3 +125,45 @@ def test_ingest_writes_trip_table_and_quarantine(spark, scratch_dir):
     )
     distinct = lines.select("feed_file", "line_no").distinct().count()
     assert written.count() + q.count() == distinct
+
+
+def _render(c, dtype):
+    """Delivered-file text of one typed trip column."""
+    from pyspark.sql import types as T
+    col = F.col(c)
+    if isinstance(dtype, T.StringType):
+        needs_quotes = col.contains(";") | col.contains('"')
+        return F.when(needs_quotes, F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(col)
+    if isinstance(dtype, T.TimestampNTZType):
+        h = F.hour(col)
+        two = lambda x: F.lpad(x.cast("string"), 2, "0")
+        return F.concat(
+            two(F.month(col)), F.lit("/"), two(F.dayofmonth(col)), F.lit("/"), F.year(col).cast("string"), F.lit(" "),
+            two(((h + 11) % 12) + 1), F.lit(":"), two(F.minute(col)), F.lit(":"), two(F.second(col)), F.lit(" "),
+            F.when(h < 12, F.lit("AM")).otherwise(F.lit("PM")),
+        )
+    if isinstance(dtype, T.DecimalType):
+        return F.format_number(col, 2)
+    return col.cast("string")
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_trip_table_round_trips_through_text(spark, sf):
+    from taxilens.schema import TRIP_COLUMNS, TRIP_FIELDS
+    from pyspark.sql import types as T
+    trips = spark.read.parquet(f"{sf_dir(sf)}/taxi_trips.parquet")
+    text = F.concat_ws(";", *[F.coalesce(_render(c, t), F.lit("")) for c, t in TRIP_FIELDS])
+    lines = trips.select(
+        F.lit("roundtrip.csv").alias("feed_file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.lit("2027-01-09 00:00:00").cast("timestamp_ntz").alias("received_at"),
+        text.alias("line"),
+    )
+    back = feed.permissive_rows(lines)
+    want = trips.select(*[
+        (F.when(F.col(c) != F.lit(""), F.col(c)) if isinstance(t, T.StringType) else F.col(c)).alias(c)
+        for c, t in TRIP_FIELDS
+    ])
+    assert back.columns == TRIP_COLUMNS
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
