@@ -38,13 +38,33 @@ def half_up_quotient(num: Column, den: Column, digits: int = 2) -> Column:
     return F.when(den.isNotNull() & (den != F.lit(0)) & num.isNotNull(), signed)
 
 
+# Sums in units of 10^-digits below this bound take the long-integer path:
+# 2 * units + count then stays far inside a signed 64-bit integer.
+LONG_SAFE_UNITS = 10 ** 17
+
+
 def rounded_mean(c: Column | str, digits: int = 2) -> Column:
     """Aggregate: exact mean of the non-NULL values, rounded half up.
 
-    NULL when the group has no non-NULL value.
+    NULL when the group has no non-NULL value. When the sum is a whole
+    number of 10^-digits units that fits a long with room to spare (always
+    so for money and distances summed in cents), the rounding runs in long
+    integer arithmetic with an integral `div`; otherwise it falls back to the
+    exact decimal path of `half_up_quotient`. Both give the same value.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return half_up_quotient(F.sum(c), F.count(c), digits)
+    total, n = F.sum(c), F.count(c)
+    units_dec = total * F.lit(10 ** digits)
+    units = units_dec.try_cast("bigint")
+    fits = units.isNotNull() & (F.abs(units) < F.lit(LONG_SAFE_UNITS)) & (units == units_dec)
+    q = F.call_function("div", F.abs(units) * F.lit(2) + n, n * F.lit(2))
+    unit = F.lit(Decimal(1).scaleb(-digits)) if digits > 0 else F.lit(Decimal(1))
+    fast = (F.when(units < F.lit(0), -q).otherwise(q).cast("decimal(20,0)") * unit).cast(f"decimal(38,{digits})")
+    return (
+        F.when(n == F.lit(0), F.lit(None).cast(f"decimal(38,{digits})"))
+        .when(fits, fast)
+        .otherwise(half_up_quotient(total, n, digits))
+    )
 
 
 def money_text(c: Column) -> Column:

@@ -46,3 +46,22 @@ def test_labels_for_every_hour_and_weekday(spark):
         assert r["h"] == t.strftime("%I %p")
         assert r["w"] == t.weekday()
         assert r["m"] == "03" and r["k"] == "2019 Mar"
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.integers(-10**6, 10**6)), min_size=1, max_size=60),
+    st.sampled_from([2, 3]),
+    st.booleans(),
+)
+def test_rounded_mean_paths_match_decimal(spark, values, scale, huge):
+    from collections import defaultdict
+    big = Decimal(10) ** 15 if huge else Decimal(0)
+    rows = [(g, Decimal(v).scaleb(-scale) + big) for g, v in values]
+    df = spark.createDataFrame(rows, f"g int, x decimal(36,{scale})")
+    got = dict(df.groupBy("g").agg(rounded_mean("x").alias("m")).collect())
+    groups = defaultdict(list)
+    for g, x in rows:
+        groups[g].append(x)
+    want = {g: (sum(xs) / len(xs)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for g, xs in groups.items()}
+    assert got == want
