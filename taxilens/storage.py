@@ -32,14 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Points the SparkContext's checkpoint folder at the shared folder."""
-    d = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
-
-
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
