@@ -110,3 +110,17 @@ def test_floored_times_stay_wall_clock(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert str(r["q"]) == "2019-03-10 02:30:00" and str(r["h"]) == "2019-03-10 02:00:00"
     assert dict(df.select(floor_minutes("t").alias("h")).dtypes)["h"] == "timestamp_ntz"
+
+
+@pytest.mark.parametrize("name", ["taxi_daily_activity", "taxi_trip_gaps", "taxi_shift_sessions", "late_feed_trips",
+                                  "feed_lag_buckets", "trips_with_fuel_price"])
+def test_day_and_lateness_reports_ignore_session_time_zone(spark, name):
+    root = sf_dir("odd")
+    base = normalized([tuple(r) for r in getattr(jobs, name)(spark, root).collect()])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        shifted = normalized([tuple(r) for r in getattr(jobs, name)(spark, root).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == base
