@@ -41,10 +41,11 @@ _QUOTED_RUN = r'"(?:[^"]|"")*+'
 _TOKEN = ';(' + _QUOTED_RUN + '(?:"[^;]*+)?|[^;]*+)'
 # A line in which every quote that opens a field also closes.
 _FIELD_OK = '(?:' + _QUOTED_RUN + '"[^;]*+|(?:[^;"][^;]*+)?)'
-_WELL_FORMED = '^' + _FIELD_OK + '(?:;' + _FIELD_OK + ')*+$'
+_WELL_FORMED = '^' + _FIELD_OK + '(?:;' + _FIELD_OK + r')*+\z'
 
-_TIMESTAMP = r'^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$'
-_NUMBER = r'^[+-]?(?:\d{1,3}(?:,\d{3})+|\d+)?(?:\.\d*)?$'
+# Anchored with \z: Java's $ would also match before a final line break.
+_TIMESTAMP = r'^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)\z'
+_NUMBER = r'^[+-]?(?:\d{1,3}(?:,\d{3})+|\d+)?(?:\.\d*)?\z'
 
 REASONS = ["blank", "unclosed_quote", "header", "field_count", "missing_trip_id"]
 
@@ -68,7 +69,7 @@ def field_value(token: Column) -> Column:
     the line. Empty values become NULL.
     """
     inner = F.replace(F.regexp_extract(token, '^"((?:[^"]|"")*+)', 1), F.lit('""'), F.lit('"'))
-    tail = F.regexp_extract(token, '^"(?:[^"]|"")*+"(.*)$', 1)
+    tail = F.regexp_extract(token, '^"(?:[^"]|"")*+"([\\s\\S]*)\\z', 1)
     value = F.when(token.startswith('"'), F.concat(inner, tail)).otherwise(token)
     return F.when(value != F.lit(""), value)
 
@@ -206,5 +207,3 @@ def permissive_rows(lines: DataFrame) -> DataFrame:
         .select(*typed_trip_columns(F.col("_values")))
     )
 
-
-TRIP_AND_LINEAGE = TRIP_COLUMNS + LINEAGE_COLUMNS

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from taxilens.operators.joins import bounded_broadcast
 from taxilens.schema import MONTH_COLUMNS, PRICE
 
-_YEAR = r"^\d{4}$"
-_CELL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+_YEAR = r"^\d{4}\z"
+_CELL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
