@@ -35,10 +35,15 @@ def graph_nodes(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_steps: int = 1000) -> DataFrame:
     """(node, component): the smallest node id connected to each node by an
-    undirected path, by min-label propagation; self-loops connect nothing.
-
-    Stops when a step changes no label; the number of steps is the largest
-    component's diameter.
+    undirected path; self-loops connect nothing.
+
+    Min-label propagation with pointer jumping: each step a node takes the
+    smallest label among itself and its neighbours, then the label of the
+    node its label names. Labels are always ids of nodes in the same
+    component and only decrease, so they reach the component minimum; the
+    jump lets long chains converge in logarithmically many steps rather
+    than in as many steps as the component is wide. Stops when a step
+    changes no label.
     """
     steps = StepTables(spark, "components")
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
@@ -53,12 +58,20 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_steps: int =
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("component").alias("_offer"))
         )
+        hop = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("component").alias("_old"),
+            F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("_hop"),
+        )
+        jumped = hop.join(
+            side(labels.select(F.col("node").alias("_hop"), F.col("component").alias("_via"))), "_hop", "left"
+        )
         new = steps.put(
-            labels.join(offered, "node", "left").select(
+            jumped.select(
                 "node",
-                F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-                F.coalesce(F.col("_offer") < F.col("component"), F.lit(False)).alias("_changed"),
-            )
+                F.least(F.col("_hop"), F.coalesce(F.col("_via"), F.col("_hop"))).alias("component"),
+                "_old",
+            ).withColumn("_changed", F.col("component") < F.col("_old"))
         )
         labels = new.select("node", "component")
         if new.where(F.col("_changed")).limit(1).count() == 0:

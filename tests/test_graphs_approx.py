@@ -184,3 +184,16 @@ def test_sample_is_reproducible_stratified_sub_bag(spark):
     for y, n in per.items():
         assert abs(got.get(y, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     assert a.exceptAll(full).count() == 0
+
+
+def test_components_on_a_long_chain(spark):
+    from taxilens.operators import graph
+    # Made-up graph: a 300-node path given in shuffled direction, a node with only a
+    # self-loop, and a separate pair.
+    ids = [f"n{i:03d}" for i in range(300)]
+    edges = [(ids[i + 1], ids[i], 1) if i % 2 else (ids[i], ids[i + 1], 1) for i in range(299)]
+    edges += [("solo", "solo", 3), ("x", "y", 1)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight long")
+    got = {r["node"]: r["component"] for r in graph.connected_components(spark, df).collect()}
+    assert all(got[i] == "n000" for i in ids)
+    assert got["solo"] == "solo" and got["x"] == "x" and got["y"] == "x"
