@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.schema import LINEAGE_COLUMNS, TRIP_COLUMNS
@@ -90,16 +90,16 @@ def merge_feed(trips: DataFrame, feed_rows: DataFrame) -> DataFrame:
     holds exactly its latest feed version, other trip ids keep their distinct
     stored rows. Applying it again with the same feed changes nothing.
 
-    Stored rows and latest feed versions meet in one shuffle on trip_id: a
-    window keeps an id's feed row when it has one, else its stored rows, and
-    the final distinct reuses the trip_id partitioning, so the trip table is
-    shuffled once and the feed is parsed once.
+    Stored rows are deduplicated first: exact repeats collapse map-side and
+    the shuffle is keyed by the whole row, so even a trip id carrying a large
+    share of the rows spreads over many tasks. The left-anti join on trip_id
+    then drops fed ids; adaptive execution splits that join where one id is
+    hot. Latest feed versions come from a `max_by` aggregate that also
+    combines map-side.
     """
-    latest = latest_feed_versions(feed_rows).withColumn("_fed", F.lit(1))
-    stored = trips.select(*TRIP_COLUMNS).withColumn("_fed", F.lit(0))
-    fed = F.max("_fed").over(Window.partitionBy("trip_id"))
-    both = stored.unionByName(latest.select(*TRIP_COLUMNS, "_fed"))
-    return both.withColumn("_any", fed).where(F.col("_fed") == F.col("_any")).select(*TRIP_COLUMNS).distinct()
+    latest = latest_feed_versions(feed_rows)
+    kept = trips.select(*TRIP_COLUMNS).distinct().join(latest.select("trip_id"), "trip_id", "left_anti")
+    return kept.unionByName(latest.select(*TRIP_COLUMNS))
 
 
 def merge_feed_into_table(spark: SparkSession, table: str, feed_rows: DataFrame, staging_dir: str) -> DataFrame:
