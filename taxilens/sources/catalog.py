@@ -74,16 +74,18 @@ def write_trips_partitioned(trips: DataFrame, path: str, tasks: int | None = Non
     only the partitions present in `trips`. NULL starts go to the default
     partition of NULL year and month.
 
-    Rows are range-partitioned on (year, month, trip_id) into `tasks` tasks
-    (default: the session's shuffle partitions). The bounds come from a
-    sample, so a busy month is split over as many tasks as its size needs
-    and a quiet one shares a task; each task writes files for only a few
-    months, and a retried task rewrites exactly the same rows.
+    Rows are range-partitioned on (year, month, trip_id, row position) into
+    `tasks` tasks (default: the session's shuffle partitions). The bounds
+    come from a sample, so a busy month is split over as many tasks as its
+    size needs, and the row position (fixed by the input split, so a retried
+    task sees the same value) splits even a large group of identical rows.
+    Each task writes files for only a few months.
     """
-    rows = with_start_partitions(trips)
+    rows = with_start_partitions(trips).withColumn("_pos", F.monotonically_increasing_id())
     n = tasks or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(n, "year", "month", "trip_id")
+        rows.repartitionByRange(n, "year", "month", "trip_id", "_pos")
+        .drop("_pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

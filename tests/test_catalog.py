@@ -55,3 +55,15 @@ def test_wide_price_sheet_round_trip(spark, scratch_dir):
     assert back.columns == stored.columns
     a, b = unpivot_months(back), unpivot_months(stored)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_identical_rows_spread_over_write_tasks(spark, scratch_dir):
+    # Made-up trips: one row repeated many times inside one month.
+    path = os.path.join(scratch_dir, "copies")
+    row = _row("same", dt.datetime(2020, 3, 1, 8, 0))
+    df = spark.createDataFrame([row] * 4000, TRIP_SCHEMA).repartition(4)
+    catalog.write_trips_partitioned(df, path, tasks=4)
+    month = os.path.join(path, "year=2020", "month=3")
+    files = [f for f in os.listdir(month) if f.endswith(".parquet")]
+    assert len(files) >= 2
+    assert catalog.read_trips_partitioned(spark, path).count() == 4000
