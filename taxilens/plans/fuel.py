@@ -87,8 +87,9 @@ def fuel_price_yearly_stats(fuel_prices: DataFrame) -> DataFrame:
 FUEL_PRICE_YEARLY_STATS_SQL = f"""
 WITH p AS ({duck.MONTHLY_PRICES})
 SELECT year, CAST(count(price) AS INTEGER) AS months_priced, min(price) AS min_price, max(price) AS max_price,
-       CAST(CASE WHEN count(price) > 0 THEN
-         (2 * CAST(sum(price) * 1000 AS HUGEINT) + count(price)) // (2 * count(price)) END AS DECIMAL(18,0)) / 1000 AS avg_price
+       CAST(CAST(CASE WHEN count(price) > 0 THEN
+         (2 * CAST(sum(price) * 1000 AS HUGEINT) + count(price)) // (2 * count(price)) END AS DECIMAL(18,0)) / 1000
+         AS DECIMAL(9,3)) AS avg_price
 FROM p GROUP BY year
 """
 
