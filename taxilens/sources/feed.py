@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilens.schema import FEED_HEADER_FIRST_FIELD, LINEAGE_COLUMNS, TRIP_COLUMNS, TRIP_FIELDS
+from taxilens.schema import FEED_HEADER_FIRST_FIELD, LINEAGE_COLUMNS, TRIP_FIELDS
 
 N_FIELDS = len(TRIP_FIELDS)
 
