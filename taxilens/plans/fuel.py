@@ -18,6 +18,7 @@ from taxilens.operators.reshape import unpivot_months
 from taxilens.plans import duck
 from taxilens.plans.reports import DEFAULT_MPG, _fuel_sql, fuel_measures
 from taxilens.schema import PRICE
+from taxilens.sources.price_sheets import INGEST_PRICE_SHEETS_SQL
 
 
 def fuel_price_unpivot(fuel_prices: DataFrame) -> DataFrame:
@@ -108,6 +109,15 @@ def price_spread_by_month(sheet_prices: DataFrame, fuel_prices: DataFrame) -> Da
     )
 
 
+PRICE_SPREAD_BY_MONTH_SQL = f"""
+WITH s AS ({INGEST_PRICE_SHEETS_SQL}),
+p AS ({duck.MONTHLY_PRICES})
+SELECT s.sheet, s.year, s.month, s.price - p.price AS spread, CAST(s.price AS DOUBLE) / CAST(p.price AS DOUBLE) AS ratio
+FROM s JOIN p ON p.year = s.year AND p.month = s.month
+WHERE s.price IS NOT NULL AND p.price IS NOT NULL
+"""
+
+
 def fuel_price_month_over_month(fuel_prices: DataFrame) -> DataFrame:
     """Month-over-month change of the regular price; the month before
     January is December of the prior year."""

@@ -89,3 +89,25 @@ def read_wide_price_sheet(spark: SparkSession, path: str) -> DataFrame:
     more; the sheet has one line per year, so that pass is small."""
     raw = spark.read.csv(path, sep=";", header=True, inferSchema=True)
     return raw.select(*[F.col(f"`{c}`").alias(c.strip().lower()) for c in raw.columns])
+
+
+_MONTH_OF_NAME = "CASE lower(trim(name)) " + " ".join(
+    f"WHEN '{m}' THEN {i + 1}" for i, m in enumerate(MONTH_COLUMNS)
+) + " END"
+
+# DuckDB statement of ingest_price_sheets over a price_sheet_lines view.
+INGEST_PRICE_SHEETS_SQL = f"""
+WITH l AS (SELECT DISTINCT sheet, line_no, line FROM price_sheet_lines),
+h AS (SELECT sheet, line AS header FROM l QUALIFY row_number() OVER (PARTITION BY sheet ORDER BY line_no) = 1),
+hp AS (SELECT sheet, pos, {_MONTH_OF_NAME} AS month
+       FROM (SELECT sheet, unnest(generate_series(1, len(string_split(header, ';')))) AS pos,
+                    unnest(string_split(header, ';')) AS name FROM h)
+       WHERE pos > 1),
+y AS (SELECT sheet, line_no, string_split(line, ';') AS f FROM l
+      WHERE regexp_full_match(string_split(line, ';')[1], '\\d{{4}}')),
+c AS (SELECT y.sheet, CAST(y.f[1] AS INTEGER) AS year, hp.month, y.line_no, y.f[hp.pos] AS cell
+      FROM y JOIN hp ON hp.sheet = y.sheet WHERE hp.month IS NOT NULL)
+SELECT sheet, year, CAST(month AS INTEGER) AS month,
+       CASE WHEN regexp_full_match(cell, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') THEN CAST(cell AS DECIMAL(9,3)) END AS price
+FROM c QUALIFY row_number() OVER (PARTITION BY sheet, year, month ORDER BY line_no DESC) = 1
+"""

@@ -2,12 +2,13 @@ import pytest
 
 from taxilens import jobs
 from taxilens.plans import calendar, companies, fleet, fuel, quality, reports, routes
+from taxilens.sources import price_sheets
 from tests.conftest import assert_same_rows, sf_dir
 
 
 def _cases():
     out = []
-    for mod in (reports, calendar, routes, companies, fleet, quality, fuel):
+    for mod in (reports, calendar, routes, companies, fleet, quality, fuel, price_sheets):
         for attr in dir(mod):
             if attr.endswith("_SQL") and attr.isupper():
                 name = attr[: -len("_SQL")].lower()
