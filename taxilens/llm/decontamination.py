@@ -33,6 +33,9 @@ BLOCK_ITEMS = 20_000
 HALF_PASSAGE_WORDS = 16
 RANK, EXTRA, POWER_STEPS = 128, 16, 2
 MIN_COSINE = 0.5
+#: A passage whose benchmark words weigh less than this share of a benchmark passage
+#: can't hold enough of it, and isn't compared with it.
+MIN_WEIGHT = 0.6
 #: Shares of an item's words that a document has to hold in order: enough alone, and
 #: enough if as large a share of the last sentence is there as ``ANSWER_SHARE``.
 SHARE, SHARE_WITH_ANSWER, ANSWER_SHARE = 0.75, 0.55, 0.8
@@ -97,11 +100,13 @@ def benchmark_items(frame: pd.DataFrame) -> list[Item]:
 
 @dataclass
 class LatentSpace:
-    """Benchmark vocabulary, its projection, and the benchmark passages' directions and items."""
+    """Benchmark vocabulary and its projection; the benchmark passages' directions, squared weights and items."""
 
     terms: np.ndarray
+    weights: np.ndarray
     projection: np.ndarray
     passages: np.ndarray
+    passage_weights: np.ndarray
     owners: np.ndarray
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -141,7 +146,15 @@ def latent_space(items: list[Item], terms: np.ndarray, weights: np.ndarray) -> L
     folded = times(right, row, column, len(passages))
     folded /= np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-12)
     projection = np.vstack([right * weights[:, None], np.zeros((1, right.shape[1]))])
-    return LatentSpace(terms, projection.astype(np.float32), folded.astype(np.float32), owners)
+    heavy = np.array([(weights[np.searchsorted(terms, np.unique(p))] ** 2).sum() for p in passages])
+    return LatentSpace(
+        terms,
+        np.append(weights, 0) ** 2,
+        projection.astype(np.float32),
+        folded.astype(np.float32),
+        heavy,
+        owners,
+    )
 
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -174,20 +187,27 @@ def _found(words: Words, space: LatentSpace, items: list[Item]) -> set[tuple[int
         return set()
     place = np.arange(len(text)) - np.repeat(np.cumsum(halves) - halves, halves)
     start = words.firsts[text] + place * HALF_PASSAGE_WORDS
-    sums = np.add.reduceat(space.projection[space.term_numbers(hashes)], start, axis=0)
-    sums[:-1] += np.where((text[1:] == text[:-1])[:, None], sums[1:], 0)
-    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    tried, found = set(), set()
-    for first in range(0, len(sums), 4096):
-        near = np.argwhere(sums[first : first + 4096] @ space.passages.T >= MIN_COSINE)
-        for half, passage in zip((near[:, 0] + first).tolist(), space.owners[near[:, 1]].tolist()):
-            t = int(text[half])
-            if (t, passage) in found or (half, passage) in tried:
-                continue
-            tried.add((half, passage))
-            own = hashes[words.firsts[t] : words.firsts[t + 1]]
-            if items[passage].in_text(own, int(place[half]) * HALF_PASSAGE_WORDS):
-                found.add((t, passage))
+    end = np.minimum(start + 2 * HALF_PASSAGE_WORDS, words.firsts[text + 1])
+    term = space.term_numbers(hashes)
+    weight = np.concatenate([[0], np.cumsum(space.weights[term])])
+    weight = weight[end] - weight[start]
+    heavy = np.flatnonzero(weight >= MIN_WEIGHT * space.passage_weights.min())
+    found = set()
+    for first in range(0, len(heavy), 4096):
+        rows = heavy[first : first + 4096]
+        length = end[rows] - start[rows]
+        before = np.cumsum(length) - length
+        own = np.repeat(start[rows] - before, length) + np.arange(length.sum())
+        folded = np.add.reduceat(space.projection[term[own]], before, axis=0)
+        folded /= np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-12)
+        near = folded @ space.passages.T >= MIN_COSINE
+        near &= weight[rows, None] >= MIN_WEIGHT * space.passage_weights
+        for row, passage in np.argwhere(near).tolist():
+            t, item = int(text[rows[row]]), int(space.owners[passage])
+            if (t, item) not in found:
+                own_words = hashes[words.firsts[t] : words.firsts[t + 1]]
+                if items[item].in_text(own_words, int(start[rows[row]] - words.firsts[t])):
+                    found.add((t, item))
     return found
 
 
