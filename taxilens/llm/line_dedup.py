@@ -76,7 +76,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     steps = StepTables(docs.sparkSession, "line-dedup")
     row_key = F.xxhash64(F.col(id_col), F.col(text_col))
-    windows = (
+    windows = steps.put(
         docs.select(F.col(id_col).alias("doc"), row_key.alias("row_key"), F.split(text_col, LINE_ENDS).alias("lines"))
         .select("doc", "row_key", _filled(F.col("lines")).alias("filled"))
         .select("doc", "row_key", F.explode(_windows(F.col("filled"))).alias("window"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taxilens.llm.words import Words, slices
+from taxilens.llm.words import Words, merged, slices
 from taxilens.storage import StepTables
 
 SEQUENCE_TOKENS = 2048
@@ -33,10 +34,30 @@ GROUP_PIECES = 50_000
 CACHED_WORDS = 1_500_000
 
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b"!#$%&*,.:;?|")] = True
+
+
+def _room(x: np.ndarray, size: int) -> np.ndarray:
+    """``x``, or a copy twice as long as needed where it is shorter than ``size``."""
+    return x if len(x) >= size else np.concatenate([x, np.zeros(2 * size - len(x), dtype=x.dtype)])
+
+
+def _units(words: Words) -> Words:
+    """The words, cut before a punctuation mark that follows a letter, so that "word," is "word" and ","."""
+    data = words.data
+    cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+    starts, ends = merged(words.starts, cuts), merged(words.ends, cuts)
+    return Words(data, words.bounds, starts, ends, np.searchsorted(starts, words.bounds))
+
+
 class WordTokens:
-    """Token ids of white-space separated words, each different word being tokenised once.
+    """Token ids of words, each different word being tokenised once.
 
-    Right for tokenizers that never join characters across white space and drop it.
+    Right for lower-casing tokenizers that drop white space and never join characters
+    across it, nor letters with the punctuation marks after them.
     """
 
     def __init__(self, path: str):
@@ -62,14 +83,19 @@ class WordTokens:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             numbers[new] = np.arange(len(new)) + len(self.known)
             self.known.update(zip((keys[i] for i in new), numbers[new].tolist()))
-            ends = self.bounds[-1] + np.cumsum([len(x) for x in found])
-            self.bounds = np.concatenate([self.bounds, ends])
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype="<u4")])
+            sizes = np.fromiter((len(x) for x in found), dtype=np.int64, count=len(found))
+            ids = np.fromiter(chain.from_iterable(found), dtype="<u4", count=int(sizes.sum()))
+            first, used = len(self.known) - len(new), self.bounds[len(self.known) - len(new)]
+            self.bounds = _room(self.bounds, first + len(new) + 1)
+            self.ids = _room(self.ids, used + len(ids))
+            self.bounds[first + 1 : first + len(new) + 1] = used + np.cumsum(sizes)
+            self.ids[used : used + len(ids)] = ids
         return numbers
 
     def documents(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by ``END_TOKEN``, and the texts' bounds."""
-        different, first, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        words = _units(words)
+        different, first, back = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
         number = self.lookup(different, first, words)[back]
         length = self.bounds[number + 1] - self.bounds[number]
         before = np.concatenate([[0], np.cumsum(length)])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.words import Words, slices
+from taxilens.llm.words import Words, merged, slices
 
 #: n_words: words; word_chars: their code points; n_symbols: characters of
 #: ``#*$%&|<>``; n_dup_lines: lines with a word that equal an earlier line;
@@ -75,7 +75,7 @@ def measure(words: Words) -> dict[str, np.ndarray]:
     np.maximum.at(out["longest_word"], texts, words.ends - words.starts)
 
     breaks = np.flatnonzero(data == 0x0A)
-    starts = np.union1d(words.bounds[:-1], breaks + 1)
+    starts = merged(words.bounds[:-1], breaks + 1)
     starts = starts[starts < len(data)]
     ends = np.append(starts[1:], len(data))
     ends = ends - (data[ends - 1] == 0x0A)

@@ -36,6 +36,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The different values of two ascending arrays, ascending."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    return both[np.concatenate([[True], both[1:] != both[:-1]])] if len(both) else both
+
+
 class _Powers:
     """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
 
