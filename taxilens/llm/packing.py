@@ -13,7 +13,6 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -80,11 +79,14 @@ class WordTokens:
         if len(new):
             data = words.data.tobytes()
             texts = [data[a:b].decode() for a, b in zip(words.starts[first[new]], words.ends[first[new]])]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            # As one text, whose tokens' places tell the words apart: a call for each word costs more.
+            all_found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ids = np.array(all_found.ids, dtype="<u4")
+            places = np.fromiter((a for a, _ in all_found.offsets), dtype=np.int64, count=len(ids))
+            ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1)
+            sizes = np.bincount(np.searchsorted(ends, places, "right"), minlength=len(texts))
             numbers[new] = np.arange(len(new)) + len(self.known)
             self.known.update(zip((keys[i] for i in new), numbers[new].tolist()))
-            sizes = np.fromiter((len(x) for x in found), dtype=np.int64, count=len(found))
-            ids = np.fromiter(chain.from_iterable(found), dtype="<u4", count=int(sizes.sum()))
             first, used = len(self.known) - len(new), self.bounds[len(self.known) - len(new)]
             self.bounds = _room(self.bounds, first + len(new) + 1)
             self.ids = _room(self.ids, used + len(ids))
