@@ -11,6 +11,8 @@ removed when the algorithm ends.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def graph_nodes(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     return edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_steps: int = 1000) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id connected to each node by an
     undirected path; self-loops connect nothing.
 
@@ -52,7 +54,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_steps: int =
     )
     labels = steps.put(graph_nodes(edges).select("node", F.col("node").alias("component")))
     side = _node_side(labels.count())
-    for _ in range(max_steps):
+    while True:
         offered = (
             undirected.join(side(labels.withColumnRenamed("node", "src")), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -80,7 +82,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_steps: int =
     return labels
 
 
-def bfs_hops(spark: SparkSession, edges: DataFrame, source: DataFrame, max_steps: int = 100_000) -> DataFrame:
+def bfs_hops(spark: SparkSession, edges: DataFrame, source: DataFrame) -> DataFrame:
     """(node, hops): fewest directed edges from the one-row `source` (column
     `node`) to every reachable node; the source has 0."""
     steps = StepTables(spark, "hops")
@@ -88,7 +90,7 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: DataFrame, max_steps
     side = _node_side(graph_nodes(links).count())
     visited = steps.put(source.select("node", F.lit(0).alias("hops")))
     frontier = visited
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         reached = steps.put(
             links.join(side(frontier.select(F.col("node").alias("src"))), "src")
             .select(F.col("dst").alias("node"))
@@ -149,7 +151,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-6,
-    max_steps: int = 1000,
     check_every: int = 3,
 ) -> DataFrame:
     """(node, rank): stationary PageRank of the weighted directed graph
@@ -187,7 +188,7 @@ def pagerank(
     ranks = steps.put(nodes.select("node", "dangling", (F.lit(1.0) / n).alias("rank")))
     d = F.lit(float(damping))
     side = _node_side(n_nodes)
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         spread = (
             norm.join(side(ranks.select(F.col("node").alias("src"), "rank")), "src")
             .groupBy(F.col("dst").alias("node"))

@@ -89,12 +89,12 @@ def trip_sample_by_year(trips: DataFrame, fraction: float = 0.01, seed: int = 42
     """A reproducible Bernoulli sample of about `fraction` of the trips of
     every start year (NULL starts are their own stratum).
 
-    Every row is kept when a seeded 64-bit hash of its values, scaled to
-    [0, 1), falls below `fraction`. With one fraction for all strata this is
-    stratified sampling; it needs no pass to find the strata and gives the
-    same rows however the input is split into partitions. Exact repeats of a
-    row share one draw.
+    Every row is kept when a seeded 64-bit hash of its place in the stored
+    table (file and row number), scaled to [0, 1), falls below `fraction`, so
+    repeated rows are drawn independently. With one fraction for all strata
+    this is stratified sampling; it needs no pass to find the strata and gives
+    the same rows however the input is split. `trips` must be read from files.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in TRIP_COLUMNS])
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     u = (h.bitwiseAND(F.lit((1 << _UNIT_BITS) - 1))).cast("double") / F.lit(float(1 << _UNIT_BITS))
     return trips.where(u < F.lit(fraction)).select(*TRIP_COLUMNS)

@@ -3,7 +3,7 @@ same month a year earlier, and the per-trip calendar labels the reports use."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions import hour_label, month_key, month_number, rounded_mean
@@ -45,14 +45,12 @@ FROM taxi_trips WHERE start_ts IS NOT NULL GROUP BY 1, 2
 def year_over_year_trip_growth(trips: DataFrame) -> DataFrame:
     """Monthly trips against the same month one year earlier.
 
-    The self-join runs on the monthly aggregate, a few hundred rows however
-    many trips there are, so it never touches the trip table twice.
+    The year before is looked up by a window over the monthly aggregate, a few
+    hundred rows however many trips there are, so the trips are read once.
     """
     monthly = trips_per_year_month(trips.where(F.col("start_ts").isNotNull()))
-    prior = monthly.select(
-        (F.col("year") + F.lit(1)).alias("year"), "month", F.col("trips").alias("prior_trips")
-    )
-    return monthly.join(prior, ["year", "month"], "left").select(
+    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
+    return monthly.withColumn("prior_trips", F.max("trips").over(year_before)).select(
         "year",
         "month",
         "trips",

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.schema import LINEAGE_COLUMNS, TRIP_COLUMNS
+from taxilens.schema import LINEAGE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from taxilens.sources import feed
 from taxilens.storage import fresh_dir
 
@@ -40,12 +40,22 @@ def ingest_feed(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     return f"{out_dir}/kind={TRIP_KIND}", f"{out_dir}/kind={QUARANTINE_KIND}"
 
 
+def read_kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The rows of one kind under an ingest's output folder; none where the feed had no such line."""
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA]
+    lineage = ["feed_file string", "line_no bigint", "received_at timestamp_ntz"]
+    schema = ", ".join([*columns, *lineage, "line string", "reason string", "kind string"])
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("kind") == kind)
+
+
 def read_ingested_trips(spark: SparkSession, trips_dir: str) -> DataFrame:
-    return spark.read.parquet(trips_dir).select(*TRIP_COLUMNS, *LINEAGE_COLUMNS)
+    rows = read_kind(spark, trips_dir.rsplit("/", 1)[0], TRIP_KIND)
+    return rows.select(*TRIP_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.parquet(quarantine_dir).select(*LINEAGE_COLUMNS, "line", "reason")
+    rows = read_kind(spark, quarantine_dir.rsplit("/", 1)[0], QUARANTINE_KIND)
+    return rows.select(*LINEAGE_COLUMNS, "line", "reason")
 
 
 def ingest_trip_feed(spark: SparkSession, lines: DataFrame, out_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,8 @@ a folder that receives one file per delivery.
 
 Common shape of every job:
 
-* Repeated rows of one line are dropped with `dropDuplicatesWithinWatermark`
-  on (feed_file, line_no), watermarked on `received_at`: copies of a line
-  arrive together, so the dedup state only has to live for `dedup_delay`.
+* Repeated rows of one line are dropped by (feed_file, line_no), whenever they
+  come; no delivery is too late to be counted.
 * Each micro-batch is parsed with the same JVM expressions as the batch
   ingest and handed to a `foreachBatch` writer.
 * Writers are idempotent per batch id: a batch writes only into folders
@@ -28,28 +27,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxilens.functions import floor_minutes, present
-from taxilens.plans.feeds import QUARANTINE_KIND, TRIP_KIND
+from taxilens.plans.feeds import QUARANTINE_KIND, TRIP_KIND, read_kind
 from taxilens.schema import LINEAGE_COLUMNS, TRIP_COLUMNS
 from taxilens.sources import feed
 
 BATCH = "batch_id"
-DEFAULT_DEDUP_DELAY = "1 day"
 DEFAULT_LATENESS = timedelta(days=7)
 
 
-def distinct_lines(lines: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """The stream with repeated (feed_file, line_no) rows dropped.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The stream with repeated (feed_file, line_no) rows dropped, in whatever order deliveries come.
 
-    Watermarks need a zone-aware timestamp, so the watermark runs on the
-    arrival time cast to one; the cast only shifts within a daylight-saving
-    fold, far inside `dedup_delay`.
+    There is no watermark: it would make Spark discard whole deliveries that arrive
+    long after newer ones. The state holds one key per line instead, and belongs in
+    the RocksDB state store.
     """
-    return (
-        lines.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", dedup_delay)
-        .dropDuplicatesWithinWatermark(["feed_file", "line_no"])
-        .drop("_arrival")
-    )
+    return lines.dropDuplicates(["feed_file", "line_no"])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -84,7 +77,6 @@ def _typed(classified: DataFrame) -> DataFrame:
 
 def start_feed_ingest(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Appends parsed trips to `out_dir/kind=trip` and rejected lines with
     their reason to `out_dir/kind=quarantine` as the stream advances."""
@@ -101,15 +93,15 @@ def start_feed_ingest(
         )
         write_batch(out, out_dir, batch_id, ["kind"])
 
-    return _start(distinct_lines(lines, dedup_delay), handle, checkpoint_dir, trigger)
+    return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
 def read_ingested_trips(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/kind={TRIP_KIND}").select(*TRIP_COLUMNS, *LINEAGE_COLUMNS)
+    return read_kind(spark, out_dir, TRIP_KIND).select(*TRIP_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/kind={QUARANTINE_KIND}").select(*LINEAGE_COLUMNS, "line", "reason")
+    return read_kind(spark, out_dir, QUARANTINE_KIND).select(*LINEAGE_COLUMNS, "line", "reason")
 
 
 # Windowed counts with a lateness limit -----------------------------------------
@@ -130,7 +122,7 @@ def slot_start(ts: str = "start_ts", minutes: int = 15):
 
 def start_trip_counts_by_slot(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-    allowed_lateness: timedelta = DEFAULT_LATENESS, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    allowed_lateness: timedelta = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Per micro-batch trip counts per (pickup_region, 15-minute slot) go to
     `out_dir/counts`; too-late rows go to `out_dir/late`."""
@@ -146,7 +138,7 @@ def start_trip_counts_by_slot(
         write_batch(counts, f"{out_dir}/counts", batch_id)
         write_batch(late, f"{out_dir}/late", batch_id)
 
-    return _start(distinct_lines(lines, dedup_delay), handle, checkpoint_dir, trigger)
+    return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
 def read_trip_counts_by_slot(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -164,7 +156,7 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_hourly_revenue_by_company(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-    allowed_lateness: timedelta = DEFAULT_LATENESS, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    allowed_lateness: timedelta = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Per micro-batch trips and revenue per (company, start hour)."""
 
@@ -179,7 +171,7 @@ def start_hourly_revenue_by_company(
         write_batch(totals, f"{out_dir}/totals", batch_id)
         write_batch(late, f"{out_dir}/late", batch_id)
 
-    return _start(distinct_lines(lines, dedup_delay), handle, checkpoint_dir, trigger)
+    return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
 def read_hourly_revenue_by_company(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -195,7 +187,6 @@ def read_hourly_revenue_by_company(spark: SparkSession, out_dir: str) -> DataFra
 
 def start_first_arrivals(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Appends each trip id's first accepted row (least received_at, then
     feed_file, then line_no) the first time the id is seen.
@@ -216,7 +207,7 @@ def start_first_arrivals(
             first = first.join(seen, "trip_id", "left_anti")
         write_batch(first, out_dir, batch_id)
 
-    return _start(distinct_lines(lines, dedup_delay), handle, checkpoint_dir, trigger)
+    return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
 def read_first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -272,7 +263,6 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_region_running_counts(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Keeps the full (pickup_region, trips, last_received) table over
     everything delivered so far; batch k writes version k+1 from version k."""
@@ -293,7 +283,7 @@ def start_region_running_counts(
             )
         inc.write.mode("overwrite").parquet(version_dir(table_dir, batch_id + 1))
 
-    return _start(distinct_lines(lines, dedup_delay), handle, checkpoint_dir, trigger)
+    return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
 _FEED_VERSION = "_feed_version"
@@ -328,7 +318,6 @@ def upsert_versions(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 def start_trip_upsert(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Merges each micro-batch into the versioned stored trip table: batch k
     reads version k (or the latest complete one below it) and writes version
@@ -341,7 +330,7 @@ def start_trip_upsert(
         stored = spark.read.parquet(version_dir(table_dir, prev_v))
         upsert_versions(stored, rows).write.mode("overwrite").parquet(version_dir(table_dir, batch_id + 1))
 
-    return _start(distinct_lines(lines, dedup_delay), handle, checkpoint_dir, trigger)
+    return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
 def read_stored_trips(spark: SparkSession, table_dir: str) -> DataFrame:
