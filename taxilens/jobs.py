@@ -187,7 +187,16 @@ def fuel_price_yearly_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_price_sheets(spark: SparkSession, root: str) -> DataFrame:
-    return price_sheets.ingest_price_sheets(tables.price_sheet_lines(spark, root))
+    return price_sheets.store_price_sheets(tables.price_sheet_lines(spark, root), fresh_dir(spark, "price-sheets"))
+
+
+def price_sheet_validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return price_sheets.price_sheet_validation_summary(tables.price_sheet_lines(spark, root))
+
+
+def infer_price_sheet_tables(spark: SparkSession, root: str) -> DataFrame:
+    lines, out = tables.price_sheet_lines(spark, root), fresh_dir(spark, "sheet-tables")
+    return price_sheets.infer_price_sheet_tables(lines, out).drop("path")
 
 
 def price_spread_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +309,8 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_sql_views(spark: SparkSession, root: str) -> DataFrame:
-    return publish.report_sql_views(spark, tables.trips(spark, root), tables.fuel_prices(spark, root))
+    paths = (tables.table_path(root, name) for name in (tables.TRIPS, tables.FUEL_PRICES))
+    return publish.report_sql_views(spark, *paths)
 
 
 def merge_feed_into_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -310,11 +320,9 @@ def merge_feed_into_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def write_trips_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Writes the trip table partitioned by start year and month into a new
-    folder under the shared folder, twice, and reads it back."""
+    folder under the shared folder, and reads it back."""
     path = fresh_dir(spark, "trips-by-month")
-    trips = tables.trips(spark, root)
-    catalog.write_trips_partitioned(trips, path)
-    catalog.write_trips_partitioned(trips, path)
+    catalog.write_trips_partitioned(tables.trips(spark, root), path)
     return catalog.read_trips_partitioned(spark, path)
 
 

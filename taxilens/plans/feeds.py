@@ -112,16 +112,15 @@ def merge_feed(trips: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return kept.unionByName(latest.select(*TRIP_COLUMNS))
 
 
-def merge_feed_into_table(spark: SparkSession, table: str, feed_rows: DataFrame, staging_dir: str) -> DataFrame:
-    """Upserts the feed into the catalog table `table` in place.
+def merge_feed_into_table(spark: SparkSession, table: str, feed_rows: DataFrame, version_dir: str) -> DataFrame:
+    """Upserts the feed into the catalog table `table`.
 
-    The merged rows are first written to `staging_dir`, which cuts the
-    lineage back to the table being replaced, then the table is overwritten
-    from there; the staging folder belongs to this run.
+    The merged rows are written once, to the new folder `version_dir`, and the
+    table is then pointed at it. A run that fails before that leaves the table
+    as it was; the files of the version before stay where they are.
     """
-    merged = merge_feed(spark.table(table), feed_rows)
-    merged.write.mode("overwrite").parquet(staging_dir)
-    spark.read.parquet(staging_dir).write.mode("overwrite").insertInto(table, overwrite=True)
+    merge_feed(spark.table(table), feed_rows).write.parquet(version_dir)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_dir}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from taxilens.functions import present
 from taxilens.operators import graph
 from taxilens.operators.ranking import top_k
+from taxilens.storage import StepTables
 
 
 def route_graph(trips: DataFrame) -> DataFrame:
@@ -26,17 +27,22 @@ def route_graph(trips: DataFrame) -> DataFrame:
     )
 
 
+def stored_route_graph(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    """The route graph, written once so that no later step reads the trips again."""
+    return StepTables(spark, "route-graph").put(route_graph(trips))
+
+
 def region_components(spark: SparkSession, trips: DataFrame) -> DataFrame:
     """Each region's undirected connected component, named by its smallest
     region id, with the component's size."""
-    labels = graph.connected_components(spark, route_graph(trips))
+    labels = graph.connected_components(spark, stored_route_graph(spark, trips))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(F.col("node").alias("region"), "component", "component_size")
 
 
 def region_pagerank(spark: SparkSession, trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every region on the trip-weighted route graph."""
-    ranks = graph.pagerank(spark, route_graph(trips), damping)
+    ranks = graph.pagerank(spark, stored_route_graph(spark, trips), damping)
     return ranks.select(F.col("node").alias("region"), "rank")
 
 
@@ -49,7 +55,7 @@ def busiest_pickup(edges: DataFrame) -> DataFrame:
 def hop_distance_from_region(spark: SparkSession, trips: DataFrame, source: str | None = None) -> DataFrame:
     """Fewest directed trip hops from `source` (default: the busiest pickup
     region) to every region reachable from it."""
-    edges = route_graph(trips)
+    edges = stored_route_graph(spark, trips)
     start = busiest_pickup(edges) if source is None else spark.createDataFrame([(source,)], "node string")
     hops = graph.bfs_hops(spark, edges, start)
     return hops.select(F.col("node").alias("region"), F.col("hops").cast("int").alias("hops"))
@@ -57,5 +63,5 @@ def hop_distance_from_region(spark: SparkSession, trips: DataFrame, source: str
 
 def region_reach_counts(spark: SparkSession, trips: DataFrame, k: int = 2) -> DataFrame:
     """Per region: other regions one hop away and within k hops."""
-    r = graph.reach_within(spark, route_graph(trips), k)
+    r = graph.reach_within(spark, stored_route_graph(spark, trips), k)
     return r.select(F.col("node").alias("region"), "reach_1", "reach_k")

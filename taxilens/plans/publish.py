@@ -1,8 +1,8 @@
 """Publishing the ten trip reports: as written output tables, and as SQL
 views over the current trip and price tables.
 
-Both paths call the same report functions, so a report has one definition
-whether it is read from Python, from SQL or from its output table.
+Output tables come from the report functions; the views have SQL texts of their
+own, because only a text is planned anew over the tables' current files.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.plans import reports
+from taxilens.plans.feeds import ingest_feed, merge_feed_into_table, read_ingested_trips, read_quarantine
+from taxilens.plans.report_views import report_view_texts
+from taxilens.storage import fresh_dir
 
-TRIP_VIEW = "taxi_trips"
-PRICE_VIEW = "fuel_prices"
+REPORTS = "trip_reports"
+TRIP_TABLE = "taxi_trips"
+PRICE_TABLE = "fuel_prices"
 WEEKDAY_FUNCTION = "day_of_week"
 
 
@@ -50,28 +54,87 @@ def run_all_reports(
     return reduce(DataFrame.unionAll, counts)
 
 
-def register_report_views(spark: SparkSession, trips: DataFrame, fuel_prices: DataFrame) -> list[str]:
-    """Registers the trip and price tables, the ten reports and the SQL
-    function `day_of_week(ts)` (0 = Monday) as session views and functions.
+def attach_table(spark: SparkSession, table: str, path: str) -> None:
+    """Names the Parquet files under ``path`` as the catalog table ``table``.
 
-    The function is SQL-bodied, so Spark inlines it into the query plan
-    rather than calling out to Python for each row.
+    A table of that name from an earlier call is pointed at ``path``; no data is moved or removed.
     """
-    trips.createOrReplaceTempView(TRIP_VIEW)
-    fuel_prices.createOrReplaceTempView(PRICE_VIEW)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def publish_report_views(spark: SparkSession, database: str, trips: str, fuel_prices: str) -> list[str]:
+    """Publishes the ten reports over the named catalog tables as views in ``database``.
+
+    The views and the SQL function ``day_of_week(ts)`` (0 = Monday) are permanent, so
+    other sessions of the catalog can use them, and each query of a view reads the
+    tables as they are then. Files that something other than Spark SQL adds to a
+    table are seen after ``REFRESH TABLE``. Returns the views' full names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {WEEKDAY_FUNCTION}(ts TIMESTAMP_NTZ) RETURNS INT RETURN weekday(ts)"
+        f"CREATE OR REPLACE FUNCTION {database}.{WEEKDAY_FUNCTION}(ts TIMESTAMP_NTZ) RETURNS INT RETURN weekday(ts)"
     )
     names = []
-    for name, build in report_builders(spark.table(TRIP_VIEW), spark.table(PRICE_VIEW)).items():
-        build().createOrReplaceTempView(name)
-        names.append(name)
+    for report, text in report_view_texts(trips, fuel_prices).items():
+        names.append(f"{database}.{report}")
+        spark.sql(f"CREATE OR REPLACE VIEW {names[-1]} AS {text}")
     return names
 
 
-def report_sql_views(spark: SparkSession, trips: DataFrame, fuel_prices: DataFrame) -> DataFrame:
-    """Publishes the report views and returns (view_name, row_count), itself
-    computed in SQL over the views."""
-    names = register_report_views(spark, trips, fuel_prices)
-    sql = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names)
-    return spark.sql(sql)
+def report_sql_views(spark: SparkSession, trips_path: str, prices_path: str, database: str = REPORTS) -> DataFrame:
+    """Publishes the report views over the stored tables and returns (view_name, row_count), in SQL over the views."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    trips, prices = f"{database}.{TRIP_TABLE}", f"{database}.{PRICE_TABLE}"
+    attach_table(spark, trips, trips_path)
+    attach_table(spark, prices, prices_path)
+    names = publish_report_views(spark, database, trips, prices)
+    counts = (f"SELECT '{n.split('.')[-1]}' AS view_name, count(*) AS row_count FROM {n}" for n in names)
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows after, rows without an equal row before, and rows before without an equal row after.
+
+    Equal rows of both sides are summed in one grouping, +1 after and -1 before.
+    """
+    both = after.withColumn("_side", F.lit(1)).unionByName(before.withColumn("_side", F.lit(-1)))
+    surplus = both.groupBy(*after.columns).agg(
+        F.count_if(F.col("_side") == 1).alias("_after"), F.sum("_side").alias("_more")
+    )
+    return surplus.agg(
+        F.coalesce(F.sum("_after"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.greatest("_more", F.lit(0))), F.lit(0)).alias("added_rows"),
+        F.coalesce(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.lit(0)).alias("removed_rows"),
+    )
+
+
+def refresh_reports_from_feed(
+    spark: SparkSession, trip_table: str, feed_lines: DataFrame, fuel_prices: DataFrame, table_prefix: str
+) -> DataFrame:
+    """Takes a delivered feed into ``trip_table`` and brings the stored reports up to date.
+
+    Lines that aren't trip records go to the table ``<prefix>quarantine``. Each report
+    is written as the next version beside the current one, and the table
+    ``<prefix><report>`` is then pointed at it, so readers never see half a report.
+    Returns per report its rows and how many were added and removed; a second run
+    with the same feed changes nothing.
+    """
+    folder = fresh_dir(spark, "report-versions")
+    earlier = {}
+    for name, build in report_builders(spark.table(trip_table), fuel_prices).items():
+        build().write.parquet(f"{folder}/before/{name}")
+        earlier[name] = spark.read.parquet(f"{folder}/before/{name}")
+    ingest_feed(feed_lines, f"{folder}/feed")
+    read_quarantine(spark, f"{folder}/feed/kind=quarantine").write.parquet(f"{folder}/quarantine")
+    attach_table(spark, f"{table_prefix}quarantine", f"{folder}/quarantine")
+    delivered = read_ingested_trips(spark, f"{folder}/feed/kind=trip")
+    merged = merge_feed_into_table(spark, trip_table, delivered, f"{folder}/trips")
+    changes = []
+    for name, build in report_builders(merged, fuel_prices).items():
+        build().write.parquet(f"{folder}/after/{name}")
+        attach_table(spark, f"{table_prefix}{name}", f"{folder}/after/{name}")
+        found = _changes(earlier[name], spark.read.parquet(f"{folder}/after/{name}"))
+        changes.append(found.select(F.lit(name).alias("report"), "row_count", "added_rows", "removed_rows"))
+    return reduce(DataFrame.unionAll, changes)

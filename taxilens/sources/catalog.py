@@ -2,8 +2,8 @@
 
 `load_trip_table` keeps the trip table as a managed catalog table over
 ';'-separated text: it is dropped (which deletes its files), recreated,
-given the 12-hour AM/PM timestamp pattern, and every delivered file is
-appended by reading it permissively with the table's own options. A rerun
+given the 12-hour AM/PM timestamp pattern, and the rows of every delivered
+file are appended, typed by the same parser as the feed ingest. A rerun
 therefore yields the same table.
 
 `write_trips_partitioned` stores trips as Parquet under year=/month=
@@ -16,7 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.schema import TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
+from taxilens.schema import TRIP_COLUMNS, TRIP_FIELDS
+from taxilens.sources import feed
+
+#: About 200 MB of stored trips.
+ROWS_PER_TASK = 2_000_000
 
 TIMESTAMP_PATTERN = "M/d/yyyy h:mm:ss a"
 
@@ -31,6 +35,7 @@ TEXT_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
 
 
@@ -43,12 +48,8 @@ def _options_sql(options: dict[str, str]) -> str:
 
 
 def read_trip_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Delivered trip files read permissively into the typed trip schema."""
-    return (
-        spark.read.schema(TRIP_SCHEMA)
-        .options(**TEXT_OPTIONS, timestampNTZFormat=TIMESTAMP_PATTERN)
-        .csv(paths)
-    )
+    """Delivered trip files, every line that isn't blank as one typed trip row."""
+    return feed.permissive_rows(spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line"))
 
 
 def load_trip_table(spark: SparkSession, table: str, files: str | list[str]) -> DataFrame:
@@ -75,19 +76,20 @@ def write_trips_partitioned(trips: DataFrame, path: str, tasks: int | None = Non
     partition of NULL year and month.
 
     Rows are range-partitioned on (year, month, trip_id, row position) into
-    `tasks` tasks (default: the session's shuffle partitions). The bounds
+    `tasks` tasks (default: one for every `ROWS_PER_TASK` rows). The bounds
     come from a sample, so a busy month is split over as many tasks as its
     size needs, and the row position (fixed by the input split, so a retried
     task sees the same value) splits even a large group of identical rows.
     Each task writes files for only a few months.
     """
     rows = with_start_partitions(trips).withColumn("_pos", F.monotonically_increasing_id())
-    n = tasks or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = tasks or -(-trips.count() // ROWS_PER_TASK) or 1
     (
         rows.repartitionByRange(n, "year", "month", "trip_id", "_pos")
         .drop("_pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", ROWS_PER_TASK)
         .partitionBy("year", "month")
         .parquet(path)
     )

@@ -192,18 +192,15 @@ def quarantine_feed(lines: DataFrame) -> DataFrame:
 
 
 def permissive_rows(lines: DataFrame) -> DataFrame:
-    """Every line that is not blank as a typed 23-column row, nothing rejected.
+    """Every row of `lines` that is not blank as a typed 23-column row, nothing rejected.
 
     Missing fields are NULL, extra fields are ignored, an unclosed quote runs
     to the end of the line and a header line becomes a row of its words.
-    Lines with equal text from different places all stay.
     """
-    distinct = lines.dropDuplicates(["feed_file", "line_no"])
     text = strip_carriage_return(F.col("line"))
     values = F.transform(split_fields(text), field_value)
     return (
-        distinct.where(text != F.lit(""))
+        lines.where(text != F.lit(""))
         .select(values.alias("_values"))
         .select(*typed_trip_columns(F.col("_values")))
     )
-

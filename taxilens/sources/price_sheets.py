@@ -69,17 +69,91 @@ def ingest_price_sheets(lines: DataFrame) -> DataFrame:
     )
 
 
-def skipped_sheet_lines(lines: DataFrame) -> DataFrame:
-    """Per sheet, the count of lines after the header that are not year rows."""
-    d = _distinct(lines)
-    first = d.groupBy("sheet").agg(F.min("line_no").alias("_first"))
+def price_sheet_validation_summary(lines: DataFrame) -> DataFrame:
+    """Per sheet, its lines by kind, the years given more than once, and the monthly cells by what they hold."""
+    rows = _distinct(lines)
+    months = sheet_header_months(lines).groupBy("sheet").agg(F.collect_list("pos").alias("months"))
+    first = rows.groupBy("sheet").agg(F.min("line_no").alias("header_no"))
     fields = F.split("line", ";")
-    return (
-        d.join(first, "sheet")
-        .where((F.col("line_no") != F.col("_first")) & ~F.get(fields, 0).rlike(_YEAR))
-        .groupBy("sheet")
-        .agg(F.count(F.lit(1)).alias("skipped_lines"))
+    is_year = (F.col("line_no") != F.col("header_no")) & F.get(fields, 0).rlike(_YEAR)
+    is_blank = (F.col("line_no") != F.col("header_no")) & (F.col("line") == "")
+    cells = F.transform("months", lambda pos: F.coalesce(F.get(fields, pos), F.lit("")))
+    priced = F.when(is_year, F.size(F.filter(cells, lambda c: c.rlike(_CELL))))
+    # A month that the header doesn't name has no cell.
+    empty = F.when(is_year, F.size(F.filter(cells, lambda c: c == "")) + 12 - F.size(cells))
+    months = months.join(first, "sheet", "right").withColumn("months", F.coalesce("months", F.array().cast("array<int>")))
+    counts = rows.join(bounded_broadcast(months), "sheet").groupBy("sheet").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_year).alias("year_lines"),
+        F.count_if(is_blank).alias("blank_lines"),
+        F.count_distinct(F.when(is_year, F.get(fields, 0))).alias("years"),
+        F.coalesce(F.sum(priced), F.lit(0)).alias("priced_cells"),
+        F.coalesce(F.sum(empty), F.lit(0)).alias("empty_cells"),
+    )
+    return counts.select(
+        "sheet",
+        "lines",
+        "year_lines",
+        "blank_lines",
+        (F.col("lines") - 1 - F.col("year_lines") - F.col("blank_lines")).alias("other_lines"),
+        (F.col("year_lines") - F.col("years")).alias("repeated_years"),
+        "priced_cells",
+        "empty_cells",
+        (12 * F.col("year_lines") - F.col("priced_cells") - F.col("empty_cells")).alias("unparsed_cells"),
+    )
+
+
+def store_price_sheets(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the sheets' prices to ``<out_dir>/prices`` and the counts of read and
+    skipped lines to ``<out_dir>/line_counts``, and returns the prices."""
+    price_sheet_validation_summary(lines).write.parquet(f"{out_dir}/line_counts")
+    ingest_price_sheets(lines).write.parquet(f"{out_dir}/prices")
+    return lines.sparkSession.read.parquet(f"{out_dir}/prices")
+
+
+def infer_price_sheet_tables(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Writes each sheet as a table of its own under ``<out_dir>/<number>`` and lists all columns.
+
+    The first line that isn't empty names the columns; all later ones are rows. A
+    column is int if all its values are whole numbers within 32 bits, double if all
+    are plain decimal numbers, else string. A name that is empty or taken gets its
+    position added in the table; the list has it as written. Returns sheet,
+    position, column_name, data_type, filled (cells with a value) and path.
+    """
+    filled = _distinct(lines).where("line <> ''")
+    headers = filled.groupBy("sheet").agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
+    names = headers.select("sheet", "header_no", F.posexplode(F.split("header", ";")).alias("pos", "column_name"))
+    body = filled.join(bounded_broadcast(headers.select("sheet", "header_no")), "sheet").where("line_no > header_no")
+    body = body.select("sheet", "line_no", F.split("line", ";").alias("cells"))
+    cells = body.select("sheet", F.posexplode("cells").alias("pos", "cell")).where("cell <> ''")
+    whole = F.col("cell").rlike(r"^[+-]?\d+\z") & F.col("cell").try_cast("int").isNotNull()
+    kinds = cells.groupBy("sheet", "pos").agg(
+        F.count(F.lit(1)).alias("filled"), F.every(whole).alias("whole"), F.every(F.col("cell").rlike(_CELL)).alias("plain")
+    )
+    kind = F.when(F.col("whole"), "int").when(F.col("plain"), "double").otherwise("string")
+    columns = names.join(kinds, ["sheet", "pos"], "left").select(
+        "sheet",
+        (F.col("pos") + 1).alias("position"),
+        "column_name",
+        kind.alias("data_type"),
+        F.coalesce("filled", F.lit(0)).alias("filled"),
+        F.concat(F.lit(f"{out_dir}/"), F.dense_rank().over(Window.orderBy("sheet"))).alias("path"),
     )
+    sheets: dict[tuple[str, str], list] = {}
+    for c in columns.orderBy("sheet", "position").collect():  # one row per header field
+        sheets.setdefault((c["sheet"], c["path"]), []).append(c)
+    for (sheet, path), fields in sheets.items():
+        taken: set[str] = set()
+        typed = []
+        for c in fields:
+            name = c["column_name"]
+            if not name or name.lower() in taken:
+                name = f"{name}_{c['position']}"
+            taken.add(name.lower())
+            cell = F.get("cells", F.lit(c["position"] - 1))
+            typed.append(F.when(cell != "", cell).cast(c["data_type"]).alias(name))
+        body.where(F.col("sheet") == sheet).select(*typed).write.parquet(path)
+    return columns
 
 
 def read_wide_price_sheet(spark: SparkSession, path: str) -> DataFrame:

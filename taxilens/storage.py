@@ -24,11 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     When the session names none, the work goes to a folder inside the
     session's warehouse, the other location a Spark deployment configures
-    for data every executor can reach.
+    for data every executor can reach. On a cluster that folder must not be a
+    local one, which other machines can't read: ValueError.
     """
     d = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/{WAREHOUSE_SUBDIR}"
+        warehouse = spark.conf.get(WAREHOUSE_SETTING)
+        if urlparse(warehouse).scheme == "file" and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        d = f"{warehouse.rstrip('/')}/{WAREHOUSE_SUBDIR}"
     return d.rstrip("/")
 
 

@@ -29,8 +29,10 @@ def test_text_table_keeps_quotes_padding_and_grouped_numbers(spark, scratch_dir)
     # Made-up delivered lines for the test.
     fields = ["t1", "x", "03/04/2019 12:15:00 AM", "", "1,345", "2.50", " Q7 ", "", "", "", "", "", "", "", "1,345.98",
               "Cash", '"Sun; ""Moon"" Cab"', "", "", "", "", "", ""]
+    # Numbers and a time in forms that the feed doesn't use, and a community above 999.
+    odd = "t2;x;03/04/2019 12:15:00 am;;8d;1e2;;;1,008;1,2"
     src = os.path.join(scratch_dir, "files")
-    spark.createDataFrame([(";".join(fields) + "\r",), ("",), ("Trip ID;Taxi ID",)], "value string").coalesce(1).write.text(src)
+    spark.createDataFrame([(";".join(fields) + "\r",), ("",), ("Trip ID;Taxi ID",), ("   ",), (odd,)], "value string").coalesce(1).write.text(src)
     t = catalog.load_trip_table(spark, "text_table_check", src)
     rows = {r["trip_id"]: r for r in t.collect()}
     r = rows["t1"]
@@ -38,7 +40,11 @@ def test_text_table_keeps_quotes_padding_and_grouped_numbers(spark, scratch_dir)
     assert r["trip_seconds"] == Decimal("1345.00") and r["trip_total"] == Decimal("1345.98")
     assert r["pickup_region"] == " Q7 " and r["company"] == 'Sun; "Moon" Cab'
     assert rows["Trip ID"]["taxi_id"] == "Taxi ID" and rows["Trip ID"]["start_ts"] is None
-    assert len(rows) == 2
+    assert rows["   "]["taxi_id"] is None
+    odd = rows["t2"]
+    assert odd["pickup_community"] == 1008
+    assert [odd[c] for c in ("start_ts", "trip_seconds", "trip_miles", "dropoff_community")] == [None] * 4
+    assert len(rows) == 4
 
 
 def test_wide_price_sheet_round_trip(spark, scratch_dir):

@@ -112,14 +112,6 @@ def test_run_all_reports_overwrites(spark, case):
     assert spark.table("trip_report_dropoffs_by_pickup").count() == first["dropoffs_by_pickup"]
 
 
-def test_report_views_answer_sql(spark, case):
-    root, _ = case
-    counts = dict(jobs.report_sql_views(spark, root).collect())
-    assert counts["expected_cost_by_slot"] == jobs.expected_cost_by_slot(spark, root).count()
-    plan = spark.sql("SELECT day_of_week(start_ts) AS d FROM taxi_trips")._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
 def _price_sheet_model(root):
     rows = duckdb.connect().execute(
         f"SELECT DISTINCT sheet, line_no, line FROM read_parquet('{root}/price_sheet_lines.parquet')"

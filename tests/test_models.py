@@ -1,10 +1,13 @@
+import datetime as dt
 import math
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from taxilens import jobs
+from taxilens.plans import models
 from tests.conftest import sf_dir
 
 
@@ -27,13 +30,13 @@ def test_linear_fit_matches_lstsq(spark, sf):
         coef, _, rank, _ = np.linalg.lstsq(x, g["y"].to_numpy(), rcond=None)
         r = got[year]
         assert r["rows"] == len(g)
-        if rank < 3:
-            assert r["per_mile"] is None
-            continue
         for want, name in zip(coef, ["intercept", "per_mile", "per_second"]):
-            assert math.isclose(r[name], want, rel_tol=1e-6, abs_tol=1e-9)
+            assert r[name] is None if rank < 3 else math.isclose(r[name], want, rel_tol=1e-6, abs_tol=1e-9)
         resid = g["y"].to_numpy() - x @ coef
         tss = ((g["y"] - g["y"].mean()) ** 2).sum()
+        if tss == 0:
+            assert r["r2"] is None
+            continue
         assert math.isclose(r["r2"], 1 - (resid ** 2).sum() / tss, rel_tol=1e-6, abs_tol=1e-9)
 
 
@@ -65,14 +68,18 @@ def test_outliers_match_brute_force(spark, sf):
         assert (g[5] is None and w[5] is None) or math.isclose(g[5], w[5], rel_tol=1e-9)
 
 
-def test_fare_model_beats_mean_on_held_out_trips(spark):
+def test_fare_model_beats_a_median_lookup_on_held_out_trips(spark):
     root = sf_dir("sf0.1")
-    scored = jobs.fare_prediction_model(spark, root).toPandas()
-    y = scored["trip_total"].astype(float)
-    model_err = np.median(np.abs(y - scored["prediction"]))
-    naive_err = np.median(np.abs(y - y.mean()))
+    scored = jobs.fare_prediction_model(spark, root).toPandas().set_index("trip_id")
+    trips = _df(root, "SELECT trip_id, floor(trip_miles) AS m, floor(trip_seconds / 300) AS s, CAST(trip_total AS DOUBLE) AS y "
+                      "FROM taxi_trips WHERE trip_total IS NOT NULL AND trip_miles IS NOT NULL AND trip_seconds IS NOT NULL")
+    held_out = trips["trip_id"].isin(scored.index)
+    lookup = trips[~held_out].groupby(["m", "s"])["y"].median().rename("typical")
+    tested = trips[held_out].join(lookup, on=["m", "s"])
+    tested["typical"] = tested["typical"].fillna(trips[~held_out]["y"].median())
+    error = (scored["trip_total"].astype(float) - scored["prediction"]).abs()
     assert len(scored) > 1000
-    assert model_err < 0.6 * naive_err
+    assert error.mean() < (tested["y"] - tested["typical"]).abs().mean()
 
 
 def test_tip_model_beats_base_rate_on_held_out_trips(spark):
@@ -86,16 +93,56 @@ def test_tip_model_beats_base_rate_on_held_out_trips(spark):
     assert model_ll <= base_ll + 1e-3
 
 
-def test_clusters_cover_every_weighted_centroid(spark):
-    root = sf_dir("sf0.01")
-    got = jobs.pickup_centroid_clusters(spark, root).collect()
-    total = _df(root, "SELECT count(*) AS n FROM taxi_trips WHERE pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL")["n"][0]
-    assert len(got) == 8 and sum(r["trips"] for r in got) == total
+def test_tip_model_finds_a_planted_signal(spark):
+    # Made-up trips: riders from region "north" tip nine times in ten, the others once in ten.
+    trips = spark.range(4000).selectExpr(
+        "concat('t', id) AS trip_id", "'Credit Card' AS payment_type", "'c' AS company", "'x' AS dropoff_region",
+        "if(id % 2 = 0, 'north', 'south') AS pickup_region", "CAST(1 + id % 7 AS DECIMAL(18,2)) AS trip_miles",
+        "make_timestamp_ntz(2020, 1, CAST(1 + id % 28 AS INT), CAST(id % 24 AS INT), 0, 0) AS start_ts",
+        "CAST(if((id % 2 = 0) = (xxhash64(id) % 10 <> 0), 1, 0) AS DECIMAL(18,2)) AS tips",
+    )
+    mean = {r[0]: r[1] for r in models.tip_likelihood_model(trips).groupBy("tipped").avg("tip_probability").collect()}
+    assert mean[True] - mean[False] > 0.4
 
 
-def test_forecast_covers_next_week_for_every_region(spark):
+def test_clusters_are_as_tight_as_an_independent_k_means(spark):
     root = sf_dir("sf0.01")
-    f = jobs.demand_forecast_by_region_hour(spark, root)
-    regions = _df(root, "SELECT count(DISTINCT pickup_region) AS n FROM taxi_trips WHERE start_ts IS NOT NULL AND pickup_region <> ''")["n"][0]
-    assert f.count() == 168 * regions
-    assert f.where("forecast_trips < 0").count() == 0
+    points = _df(root, "SELECT pickup_lat AS lat, pickup_lon AS lon, count(*) AS n FROM taxi_trips "
+                       "WHERE pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL GROUP BY ALL")
+    zones = jobs.pickup_centroid_clusters(spark, root).toPandas()
+    assert len(zones) == 8 and zones["trips"].sum() == points["n"].sum() and zones["centroids"].sum() == len(points)
+    scale = np.array([1.0, math.cos(math.radians(points["lat"].mean()))])
+    at, weight = points[["lat", "lon"]].to_numpy() * scale, points["n"].to_numpy()
+
+    def cost(centers):
+        return (((at[:, None] - centers) ** 2).sum(axis=2).min(axis=1) * weight).sum()
+
+    best, random = math.inf, np.random.default_rng(1)
+    for _ in range(10):
+        centers = at[random.choice(len(at), 8, replace=False, p=weight / weight.sum())]
+        for _ in range(50):
+            nearest = ((at[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+            centers = np.array([
+                np.average(at[nearest == c], axis=0, weights=weight[nearest == c]) if (nearest == c).any() else centers[c]
+                for c in range(8)
+            ])
+        best = min(best, cost(centers))
+    assert cost(zones[["center_lat", "center_lon"]].to_numpy() * scale) <= 1.15 * best
+
+
+def test_forecast_beats_zeros_and_the_mean_rate_on_later_weeks(spark):
+    trips = spark.read.parquet(f"{sf_dir('sf0.1')}/taxi_trips.parquet").where("pickup_region <> '' AND start_ts IS NOT NULL")
+    last = trips.agg({"start_ts": "max"}).first()[0]
+    errors = np.zeros(3)
+    for weeks in (3, 6, 9, 12):
+        cut = last - dt.timedelta(weeks=weeks)
+        forecast = models.demand_forecast_by_region_hour(trips.where(trips.start_ts < cut)).toPandas()
+        assert len(forecast) == 168 * forecast["pickup_region"].nunique()
+        seen = trips.where((trips.start_ts >= cut) & (trips.start_ts < cut + dt.timedelta(weeks=1)))
+        seen = seen.selectExpr("pickup_region", "CAST(start_ts AS STRING) AS at").toPandas()
+        seen["hour_start"] = pd.to_datetime(seen["at"]).dt.floor("h")
+        n = seen.groupby(["pickup_region", "hour_start"]).size().rename("n")
+        both = forecast.join(n, on=["pickup_region", "hour_start"]).fillna({"n": 0})
+        rate = both.groupby("pickup_region")["forecast_trips"].transform("mean")
+        errors += [((both["n"] - guess) ** 2).sum() for guess in (both["forecast_trips"], 0, rate)]
+    assert errors[0] < errors[1] and errors[0] < errors[2], errors
