@@ -16,13 +16,14 @@ is whatever links connect.
 4. The joint likelihood of both sketches discards pairs that are far below the
    threshold, and the full sets decide about the rest.
 5. Buckets that still span several groups choose other leaders and go through
-   steps 3 and 4 again, until a round finds no new link.
+   steps 3 and 4 again, until ``QUIET_ROUNDS`` rounds in a row find no new link.
 
 Two sets at a similarity of 0.8 share no band with a probability of 5e-8.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,8 @@ RATE = 20.0
 DISCARD_MARGIN = 8.0
 #: Leaders of a bucket in the second round and later.
 LATER_LEADERS = 4
+#: Each round draws new leaders, so one that finds nothing may just have drawn badly.
+QUIET_ROUNDS = 2
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -188,12 +191,19 @@ def near_duplicates(
     )
     buckets = steps.put(nodes.select("node", F.explode(bands).alias("band")))
     links, groups = None, None
-    for turn in range(1 << 30):
+    quiet = 0
+    for turn in itertools.count():
         buckets = steps.put(_undecided(buckets, groups))
+        if buckets.isEmpty():
+            break
         pairs = _leader_pairs(buckets, turn)
         found = steps.put(_confirmed(steps, pairs, nodes, texts, shingle_words, similarity_percent))
         if found.isEmpty():
-            break
+            quiet += 1
+            if quiet == QUIET_ROUNDS:
+                break
+            continue
+        quiet = 0
         links = found if links is None else links.union(found)
         groups = connected_components(spark, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     if groups is None:
