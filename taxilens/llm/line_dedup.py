@@ -1,9 +1,13 @@
-"""Removal of passages that repeat across documents, by windows of three lines.
+"""Removal of passages that repeat across documents, by windows of lines and of words.
 
-A line here ends at a line break or at the end of a sentence, so that a repeated
-passage is found whether it stands on lines of its own or inside a longer one.
-Every three consecutive lines are hashed; where a window occurs more than once
-in all documents, its first occurrence stays and the lines of the others go.
+A line here ends at a line break or at the end of a sentence. Every three consecutive
+lines are hashed, which finds repeated sentences however short they are. A passage may
+also start and end in mid-sentence: ``WINDOW_WORDS`` words are hashed from each word
+that its own hash, or a long stretch without such a word, marks as a start. The marks
+depend on nothing but the words just before, so copies of a passage have the same ones,
+and every repeated run of ``WINDOW_WORDS + MOST_UNMARKED`` words holds a common window.
+Where a window occurs more than once in all documents, its first occurrence stays and
+the words of the others go. Up to ``MOST_UNMARKED`` words may stay at a passage's ends.
 
 All steps are DataFrame expressions. Windows are counted after a partial count in
 each task, so a passage in a third of all documents costs no task more than others.
@@ -11,6 +15,8 @@ each task, so a passage in a third of all documents costs no task more than othe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,35 +26,77 @@ from taxilens.storage import StepTables
 WINDOW_LINES = 3
 #: Windows with fewer characters, such as three one-word sentences, repeat by chance.
 MIN_WINDOW_CHARS = 60
-#: Cuts after a line break, and after the space that follows the end of a sentence;
-#: the pieces put together are the text.
+WINDOW_WORDS = 25
+#: One word in so many starts a window by its hash, and so does every word after
+#: ``MOST_UNMARKED`` others that don't.
+MARKED_ONE_IN = 6
+MOST_UNMARKED = 24
+LINE_END = r"\n|[.!?] "
+#: Cuts after a line break, and after the space that follows the end of a sentence.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+#: Cuts before each word; the pieces put together are the text.
+WORD_STARTS = r"(?<=\s)(?=\S)"
+SPACES = " \t\n\x0b\f\r"
+
+
+def _line_windows(lines: Column) -> Column:
+    """(hash, by_line, first, last) of every three lines, counted without blank ones."""
+    size = F.greatest(F.size(lines) - WINDOW_LINES + 1, F.lit(0))
+    side_by_side = F.arrays_zip(*(F.slice(lines, k + 1, size).alias(f"line{k}") for k in range(WINDOW_LINES)))
+
+    def window(x: Column, at: Column) -> Column:
+        rows = [x[f"line{k}"] for k in range(WINDOW_LINES)]
+        chars = sum((F.length(r) for r in rows), F.lit(0))
+        return F.when(chars >= MIN_WINDOW_CHARS, _window(F.xxhash64(*rows), True, at, at + WINDOW_LINES - 1))
+
+    return F.filter(F.transform(side_by_side, window), lambda w: w.isNotNull())
+
 
+def _window(key: Column, by_line: bool, first: Column, last: Column) -> Column:
+    return F.struct(key.alias("hash"), F.lit(by_line).alias("by_line"), first.alias("first"), last.alias("last"))
 
-def _filled(lines: Column) -> Column:
-    """(at, line) of each line that isn't blank, at being its position among all lines."""
-    marked = F.transform(
-        lines, lambda line, i: F.struct(i.alias("at"), F.trim(F.translate(line, "\r\n\t", "   ")).alias("line"))
+
+def _marked(hashes: Column) -> Column:
+    """The positions of the words that start a window by their own hash."""
+    return F.filter(F.transform(hashes, lambda h, i: F.when(h % MARKED_ONE_IN == 0, i)), lambda i: i.isNotNull())
+
+
+def _word_windows(hashes: Column, marked: Column) -> Column:
+    """(hash, by_line, first, last) of the windows from marked words and from those after too many unmarked ones."""
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(-1)), marked), F.concat(marked, F.array(F.size(hashes))), lambda a, b: _span(a, b)
     )
-    return F.filter(marked, lambda x: x["line"] != "")
+    long = F.filter(gaps, lambda g: g["last"] - g["first"] > MOST_UNMARKED + 1)
+    more = F.flatten(F.transform(long, lambda g: F.sequence(g["first"] + MOST_UNMARKED + 1, g["last"] - 1)))
+    starts = F.filter(F.concat(marked, more), lambda i: i + WINDOW_WORDS <= F.size(hashes))
 
+    def window(i: Column) -> Column:
+        # Single elements, as a slice within a lambda copies the whole array.
+        key = F.xxhash64(*(F.get(hashes, i + k) for k in range(WINDOW_WORDS)))
+        return _window(key, False, i, i + WINDOW_WORDS - 1)
 
-def _windows(filled: Column) -> Column:
-    """(hash, first, last) of each window over the lines of ``_filled``."""
-    several = F.size(filled) >= WINDOW_LINES
-    size = F.when(several, F.size(filled) - WINDOW_LINES + 1).otherwise(0)
-    side_by_side = F.arrays_zip(*(F.slice(filled, k + 1, size).alias(f"line{k}") for k in range(WINDOW_LINES)))
+    return F.transform(starts, window)
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
 
-    def window(x: Column) -> Column:
-        rows = [x[f"line{k}"] for k in range(WINDOW_LINES)]
-        chars = sum((F.length(r["line"]) for r in rows), F.lit(0))
-        return F.struct(
-            F.when(chars >= MIN_WINDOW_CHARS, F.xxhash64(*(r["line"] for r in rows))).alias("hash"),
-            rows[0]["at"].alias("first"),
-            rows[-1]["at"].alias("last"),
-        )
 
-    return F.filter(F.transform(side_by_side, window), lambda w: w["hash"].isNotNull())
+def _between(words: Column, first: Column, last: Column) -> Column:
+    return F.array_join(F.slice(words, first + 1, last - first + 1), "")
+
+
+def _line_bounds(words: Column) -> Column:
+    """The last word of each line that isn't blank, after the position before the first line."""
+    blank = F.rtrim(F.get(words, F.lit(0)), F.lit(SPACES)) == ""
+    before = F.when(blank, 0).otherwise(-1)
+    last = F.size(words) - 1
+
+    def end(word: Column, i: Column) -> Column:
+        ends = (i == last) | word.contains("\n") | word.contains(". ") | word.contains("! ") | word.contains("? ")
+        return F.when(ends & ((i > 0) | ~blank), i)
+
+    return F.concat(F.array(before), F.filter(F.transform(words, end), lambda i: i.isNotNull()))
 
 
 def _merged(spans: Column) -> Column:
@@ -70,42 +118,82 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """``docs`` with repeated passages cut from the text, and ``n_lines`` and ``n_removed`` besides.
 
     The first occurrence is the one in the document with the smallest id, and in
-    it the earliest. Texts without three lines stay as they are, and so do null and
-    empty ones. Rows that repeat both id and text count as one document, and keep
-    or lose the same lines. A null id comes before all others.
+    it the earliest. ``n_removed`` counts the lines that each cut takes words from.
+    Null and empty texts stay as they are. Rows that repeat both id and text count
+    as one document, and keep or lose the same words. A null id comes before all others.
     """
     steps = StepTables(docs.sparkSession, "line-dedup")
     row_key = F.xxhash64(F.col(id_col), F.col(text_col))
+    text_lines = F.transform(F.split(text_col, LINE_ENDS), lambda line: F.trim(F.translate(line, SPACES, " " * 6)))
+    text_words = F.split(F.rtrim(F.col(text_col), F.lit(SPACES)), r"\s+")
     windows = steps.put(
-        docs.select(F.col(id_col).alias("doc"), row_key.alias("row_key"), F.split(text_col, LINE_ENDS).alias("lines"))
-        .select("doc", "row_key", _filled(F.col("lines")).alias("filled"))
-        .select("doc", "row_key", F.explode(_windows(F.col("filled"))).alias("window"))
+        docs.where(F.col(text_col).isNotNull())
+        .select(
+            F.col(id_col).alias("doc"),
+            row_key.alias("row_key"),
+            F.filter(text_lines, lambda line: line != "").alias("lines"),
+            F.transform(text_words, lambda w: F.xxhash64(w)).alias("hashes"),
+        )
+        .withColumn("marked", _marked(F.col("hashes")))
+        .select(
+            "doc",
+            "row_key",
+            # Not explode, whose filter on empty arrays would work out the windows once more for each reference.
+            F.explode_outer(
+                F.concat(_line_windows(F.col("lines")), _word_windows(F.col("hashes"), F.col("marked")))
+            ).alias("window"),
+        )
+        .where("window IS NOT NULL")
         .select("doc", "row_key", "window.*")
     )
     repeated = steps.put(windows.groupBy("hash").count().where("count > 1").select("hash"))
     copies = steps.put(windows.join(bounded_broadcast(repeated), "hash"))
     place = F.struct("doc", "row_key", "first")
-    originals = copies.groupBy("hash").agg(F.min(place).alias("original"))
+    # Stored, so that a join with one very common window can be split over tasks.
+    originals = steps.put(copies.groupBy("hash").agg(F.min(place).alias("original")))
     surplus = (
-        copies.join(originals, "hash")
+        copies.join(bounded_broadcast(originals), "hash")
         .where(~place.eqNullSafe(F.col("original")))
         .groupBy(F.col("row_key").alias("_row_key"))
-        .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"))
-        .select("_row_key", _merged(F.col("spans")).alias("_surplus"))
+        .agg(F.collect_set(F.struct("by_line", "first", "last")).alias("_surplus"))
     )
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    kept = F.filter(
-        "_lines", lambda line, i: ~F.exists("_surplus", lambda span: i.between(span["first"], span["last"]))
+    words, bounds, cuts = F.col("_words"), F.col("_bounds"), F.col("_cuts")
+
+    def in_words(s: Column) -> Column:
+        by_line = _span(F.get(bounds, s["first"]) + 1, F.get(bounds, s["last"] + 1))
+        return F.when(s["by_line"], by_line).otherwise(_span(s["first"], s["last"]))
+
+    kept = F.zip_with(
+        F.concat(F.array(F.lit(-1)), cuts["last"]),
+        F.concat(cuts["first"], F.array(F.size(words))),
+        lambda last, first: _between(words, last + 1, first - 1),
+    )
+
+    def lines_cut(n: Column, cut: Column) -> Column:
+        gone = F.rtrim(_between(words, cut["first"], cut["last"]), F.lit(SPACES))
+        return n + F.regexp_count(gone, F.lit(LINE_END)) + 1
+
+    # Stored, so that filters on the result don't repeat the cuts.
+    cut_texts = steps.put(
+        docs.select(row_key.alias("_row_key"), F.col(text_col).alias("_text"))
+        .join(surplus, "_row_key")
+        .withColumn("_words", F.split("_text", WORD_STARTS))
+        .withColumn("_bounds", _line_bounds(words))
+        .withColumn("_spans", F.array_sort(F.transform("_surplus", in_words)))
+        .withColumn("_cuts", _merged(F.col("_spans")))
+        .select(
+            "_row_key", F.array_join(kept, "").alias("_kept"), F.aggregate(cuts, F.lit(0), lines_cut).alias("_removed")
+        )
+        .dropDuplicates(["_row_key"])
     )
-    text = F.when(F.col("_surplus").isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))
-    removed = F.aggregate("_surplus", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
+    text = F.coalesce("_kept", text_col)
     return (
         docs.select(*columns, row_key.alias("_row_key"))
-        .join(surplus, "_row_key", "left")
-        .withColumn("_lines", F.split(text_col, LINE_ENDS))
+        .join(cut_texts, "_row_key", "left")
         .select(
             *(text.alias(c) if c == text_col else F.col(c) for c in columns),
-            F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
-            F.coalesce(removed, F.lit(0)).alias("n_removed"),
+            F.coalesce(F.regexp_count(text_col, F.lit(LINE_END)) + 1, F.lit(0)).alias("n_lines"),
+            F.coalesce("_removed", F.lit(0)).alias("n_removed"),
         )
     )

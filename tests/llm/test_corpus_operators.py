@@ -81,6 +81,29 @@ def test_repeated_passage_stays_once(spark):
     assert [found[k].text for k in (9, 10, 11)] == [None, "", "short"]
 
 
+@pytest.mark.parametrize("sentences", [0, 1, 2])
+def test_repeated_run_of_50_words_is_cut_in_mid_sentence(spark, sentences):
+    rows, runs = [], []
+    for k in range(30):
+        run = made_up(300 + k, 50).replace(".", "").split()
+        for i in range(sentences):
+            run[20 * i + 12] += "."
+        runs.append(" ".join(run))
+        for copy in range(2):
+            around = [made_up(1000 + 10 * k + 2 * copy + side, 8) for side in range(2)]
+            rows.append((100 * copy + k, f"{around[0]} {runs[k]} {around[1]}"))
+    # One word over and over has no marks of its own, or only marks.
+    rows += [(k, f"{made_up(k, 8)} {' '.join([word] * 60)} {made_up(k + 1, 8)}") for k, word in ((50, "la"), (150, "la"), (60, "so"), (160, "so"))]
+    found = {r.doc_id: r for r in without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        if k < 100:
+            assert k in (50, 60) or found[k].text == text
+        else:
+            left = found[k].text.split()
+            assert found[k].n_removed > 0 and len(left) <= len(text.split()) - 25
+            assert left[:8] == text.split()[:8] and left[-8:] == text.split()[-8:]
+
+
 def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     items = [(k, made_up(200 + k, 40)) for k in range(8)]
     reworded = " ".join("other" if i % 8 == 3 else w for i, w in enumerate(items[1][1].split()))
