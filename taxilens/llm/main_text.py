@@ -29,11 +29,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-#: Words of a class, id or role that mark advertising, notices, menus and reader comments.
+#: Whole classes, ids and roles that mark advertising, notices, menus and reader comments.
 UNRELATED = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|"
+    r"(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?![a-z])",
+    r"subscribe|toolbar|widget)",
     re.I,
 )
 CLOSED_BY_BLOCK = frozenset(
@@ -45,10 +45,10 @@ SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "unrelated", "plain", "named", "top", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, unrelated: bool = False):
+        self.tag, self.parent, self.skipped, self.unrelated = tag, parent, skipped, unrelated
         self.parts: list[Node | str] = []
 
 
@@ -61,6 +61,7 @@ class Tree(HTMLParser):
         self.order = [self.root]
         self.feed(html)
         self.close()
+        self._skip_unrelated()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in CLOSED_BY_BLOCK:
@@ -69,10 +70,10 @@ class Tree(HTMLParser):
             self._end(CLOSES_LIKE[tag], {"ul", "ol", "dl", "table"})
         if tag == "body":
             self.at = self.root
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
         hidden = any(k == "hidden" for k, _ in attrs)
-        unrelated = tag not in ("html", "body", "article", "main") and bool(marks) and bool(UNRELATED.search(marks))
-        node = Node(tag, self.at, self.at.skipped or hidden or unrelated or tag in SKIPPED)
+        unrelated = tag not in ("html", "body", "article", "main") and any(map(UNRELATED.fullmatch, marks))
+        node = Node(tag, self.at, self.at.skipped or hidden or tag in SKIPPED, unrelated)
         self.at.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -99,6 +100,17 @@ class Tree(HTMLParser):
         if not self.at.skipped:
             self.at.parts.append(data)
 
+    def _skip_unrelated(self) -> None:
+        """Skip what is named unrelated, unless it holds an article or, on pages without one, most of the text outside links."""
+        for node in reversed(self.order):
+            inside = [p for p in node.parts if isinstance(p, Node) and not p.skipped]
+            own = sum(len(p) - p.count(" ") for p in node.parts if isinstance(p, str))
+            node.plain = 0 if node.tag == "a" else own + sum(p.plain for p in inside)
+            node.named = (node.tag in ("article", "main") and node.plain > 0) or any(p.named for p in inside)
+        for node in self.order[1:]:
+            unrelated = node.unrelated and not node.named and (self.root.named or 2 * node.plain <= self.root.plain)
+            node.skipped = node.skipped or node.parent.skipped or unrelated
+
 
 def _measure(order: list[Node]) -> None:
     """Densities of all nodes, children before parents."""

@@ -195,6 +195,14 @@ def test_main_text_leaves_out_everything_else():
     assert [main_text.main_text(x) for x in (None, "", "<p>")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "post no-comments", "widget"])
+def test_main_text_keeps_wrappers_named_after_what_surrounds_them(name):
+    text = made_up(410, 60)
+    for tag in ("article", "div"):
+        page = f"<body><div class='{name}'><{tag}><p>{text}</p></{tag}></div><div class=sidebar>Some words.</div></body>"
+        assert main_text.main_text(page) == text
+
+
 def test_archives_return_every_payload(spark, scratch_dir):
     tricky = "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né" + "WARC/1.1\r\n" * 3
     html = {1: "é" * 900, 2: tricky, 3: None, 4: "", 5: tricky, 6: "plain"}
