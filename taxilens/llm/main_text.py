@@ -3,8 +3,9 @@
 Text of an article is dense: many characters to a tag, few of them in links.
 Every node of a page gets its characters per tag, adjusted for links, and the sum
 of its children's densities. The node with the largest sum holds the article, and
-the least density on the path from the body to it is the threshold that its parts
-have to reach. Elements that never hold article text are left out beforehand.
+the least density on the path from the body to it is the threshold that all
+parts of the text have to reach, wherever they stand and whatever their element is.
+Elements that never hold article text are left out beforehand.
 """
 
 from __future__ import annotations
@@ -132,8 +133,10 @@ def _measure(order: list[Node]) -> None:
             ratio = own / links * max(node.tags, 1) / max(node.link_tags, 1)
             density *= min(1.0, math.log(max(ratio, 1.0)) / math.log(math.log(base) + 1))
         node.density = density
-    for node in order:
-        node.total = sum(p.density for p in node.parts if isinstance(p, Node) and not p.skipped)
+    for node in reversed(order):
+        inside = [p for p in node.parts if isinstance(p, Node) and not p.skipped]
+        node.total = sum(p.density for p in inside)
+        node.top = max([node, *(p.top for p in inside)], key=lambda n: n.total)
 
 
 def main_text(html: str | None) -> str:
@@ -145,9 +148,8 @@ def main_text(html: str | None) -> str:
     usable = [n for n in tree.order if not n.skipped and n.chars]
     if not usable:
         return ""
-    named = [n for n in usable if n.tag in ("article", "main")]
-    best = max(named or usable, key=lambda n: n.total)
-    if not named and best.total == 0:
+    best = max(usable, key=lambda n: n.total)
+    if best.total == 0:
         best = tree.root
     path, node = [best.density], best
     while node.parent is not None and node.tag != "body":
@@ -155,20 +157,21 @@ def main_text(html: str | None) -> str:
         if node.chars:
             path.append(node.density)
     threshold = min(path)
+    # Of every element that is dense enough, the part with the largest sum is text.
+    chosen = {best} | {n.top for n in usable if n.density >= threshold and n.tag not in INLINE}
     pieces: list[str] = []
-    stack: list[Node | str] = [best]
+    stack: list[tuple[Node | str, bool]] = [(tree.root, False)]
     while stack:
-        part = stack.pop()
+        part, within = stack.pop()
         if isinstance(part, str):
-            pieces.append(part)
+            pieces.append(part if within else " ")
             continue
         # A part that is mostly links and thinner than the article's surroundings is a list of links.
         if part.skipped or (part is not best and 2 * part.link_chars > part.chars and part.density < threshold):
             continue
-        if part.tag in INLINE:
-            stack.extend(reversed(part.parts))
-        else:
-            stack.extend([" ", *reversed(part.parts), " "])
+        within = within or part in chosen
+        inside = [(p, within) for p in reversed(part.parts)]
+        stack.extend(inside if part.tag in INLINE else [(" ", True), *inside, (" ", True)])
     return SPACE.sub(" ", "".join(pieces)).strip()
 
 

@@ -195,6 +195,16 @@ def test_main_text_leaves_out_everything_else():
     assert [main_text.main_text(x) for x in (None, "", "<p>")] == ["", "", ""]
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    parts = [made_up(400 + k, 60) for k in range(4)]
+    nested = "".join(f"<section><p>{a}</p><p>{b}</p></section>" for a, b in (parts[:2], parts[2:]))
+    several = "".join(f"<article><p>{a}</p></article>" for a in parts)
+    teaser = "<article><a href=1>Read this too</a></article>"
+    menu = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul>"
+    for body in (f"<div>{nested}</div>", several, f"<div>{nested}</div>{teaser}"):
+        assert main_text.main_text(f"<body>{menu}{body}</body>") == " ".join(parts)
+
+
 @pytest.mark.parametrize("name", ["content has-sidebar", "post no-comments", "widget"])
 def test_main_text_keeps_wrappers_named_after_what_surrounds_them(name):
     text = made_up(410, 60)
