@@ -18,6 +18,7 @@ from taxilens.llm import (
     quality_rules,
     sharding,
     warc,
+    whitening,
 )
 from taxilens.tables import read_table
 
@@ -102,3 +103,8 @@ def quality_predictions(spark: SparkSession, root: str) -> DataFrame:
     return quality_gam.quality_scores(read_table(spark, root, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding's whitened coordinates along the four leading principal components."""
+    return whitening.whitened(read_table(spark, root, "embeddings"))
