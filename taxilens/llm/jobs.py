@@ -16,6 +16,7 @@ from taxilens.llm import (
     packing,
     quality_gam,
     quality_rules,
+    secret_scan,
     sharding,
     warc,
     whitening,
@@ -108,3 +109,8 @@ def quality_predictions(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every usable embedding's whitened coordinates along the four leading principal components."""
     return whitening.whitened(read_table(spark, root, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, tokens, keys or the like."""
+    return secret_scan.secret_spans(read_table(spark, root, "documents"))
