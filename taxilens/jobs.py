@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens import tables
-from taxilens.plans import approx, calendar, companies, feeds, fleet, fuel, graphs, models, publish, quality, reports, routes
+from taxilens.plans import (
+    approx,
+    calendar,
+    cleaning,
+    companies,
+    feeds,
+    fleet,
+    fuel,
+    graphs,
+    history,
+    models,
+    publish,
+    quality,
+    reports,
+    routes,
+)
 from taxilens.sources import catalog, feed, price_sheets
 from taxilens.storage import fresh_dir
 
@@ -336,3 +351,23 @@ def fuel_cost_impact_by_pickup_region(spark: SparkSession, root: str) -> DataFra
 
 def trip_total_histogram(spark: SparkSession, root: str) -> DataFrame:
     return quality.trip_total_histogram(tables.trips(spark, root))
+
+
+def trip_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.trip_version_history(feed.parse_feed(tables.feed_lines(spark, root)))
+
+
+def revenue_restatement_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.revenue_restatement_history(tables.trips(spark, root), feed.parse_feed(tables.feed_lines(spark, root)))
+
+
+def build_clean_trip_table(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.build_clean_trip_table(tables.trips(spark, root), fresh_dir(spark, "clean-trips"))
+
+
+def net_earnings_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    return fuel.net_earnings_by_slot(tables.trips(spark, root), tables.fuel_prices(spark, root))
+
+
+def double_booked_taxis(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.double_booked_taxis(tables.trips(spark, root))

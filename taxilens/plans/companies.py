@@ -134,7 +134,7 @@ def normal_company_name(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).split()).lower()
 
 
-def _normal_names_udf():
+def normal_names_udf():
     """The normal form as a pandas UDF. The function is nested and uses only
     the standard library, so it ships to Python workers by value and needs no
     installed copy of this package there."""
@@ -159,7 +159,7 @@ def company_name_variants(trips: DataFrame) -> DataFrame:
         trips.where(present("company"))
         .groupBy("company")
         .agg(F.count(F.lit(1)).alias("trips"))
-        .withColumn("normal_name", _normal_names_udf()(F.col("company")))
+        .withColumn("normal_name", normal_names_udf()(F.col("company")))
     )
     return (
         spellings.groupBy("normal_name")

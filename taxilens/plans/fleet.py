@@ -211,3 +211,41 @@ SELECT CAST(hour(start_ts) AS INTEGER) AS hour, count(*) AS trips, sum(trip_tota
        {duck.ratio('sum(trip_total) * 100 * 100', 'sum(trip_miles) * 100')} AS dollars_per_mile
 FROM taxi_trips WHERE start_ts IS NOT NULL AND trip_total IS NOT NULL AND trip_miles IS NOT NULL GROUP BY 1
 """
+
+
+def double_booked_taxis(trips: DataFrame) -> DataFrame:
+    """Trips during which the same taxi was on another trip, with the number of those trips.
+
+    Two trips clash if each starts before the other ends. A taxi's trips are first cut
+    into stretches that no trip reaches across, so a trip is only compared with those of
+    its own stretch, and most trips, alone in theirs, with none. Repeated rows count once
+    and versions of one trip never clash.
+    """
+    spans = trips.where(F.col("end_ts") >= F.col("start_ts")).select("taxi_id", "trip_id", "start_ts", "end_ts").distinct()
+    in_order = Window.partitionBy("taxi_id").orderBy("start_ts", "end_ts", "trip_id")
+    latest_end = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_ts") >= latest_end, F.lit(True)).cast("int")
+    stretches = spans.withColumn("_opens", opens).withColumn("_stretch", F.sum("_opens").over(in_order))
+    several = F.count(F.lit(1)).over(Window.partitionBy("taxi_id", "_stretch")) > 1
+    busy = stretches.withColumn("_several", several).where("_several")
+    a, b = busy.alias("a"), busy.alias("b")
+    clash = (
+        (F.col("a.taxi_id") == F.col("b.taxi_id"))
+        & (F.col("a._stretch") == F.col("b._stretch"))
+        & (F.col("a.trip_id") != F.col("b.trip_id"))
+        & (F.col("a.start_ts") < F.col("b.end_ts"))
+        & (F.col("b.start_ts") < F.col("a.end_ts"))
+    )
+    return (
+        a.join(b, clash)
+        .groupBy("a.taxi_id", "a.trip_id", "a.start_ts", "a.end_ts")
+        .agg(F.count_distinct("b.trip_id").alias("clashes"))
+    )
+
+
+DOUBLE_BOOKED_TAXIS_SQL = """
+WITH s AS (SELECT DISTINCT taxi_id, trip_id, start_ts, end_ts FROM taxi_trips WHERE end_ts >= start_ts)
+SELECT a.taxi_id, a.trip_id, a.start_ts, a.end_ts, count(DISTINCT b.trip_id) AS clashes
+FROM s a JOIN s b ON a.taxi_id = b.taxi_id AND a.trip_id <> b.trip_id AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts
+GROUP BY ALL
+"""

@@ -47,6 +47,42 @@ FROM taxi_trips t JOIN p ON p.year = year(t.start_ts) AND p.month = month(t.star
 """
 
 
+def net_earnings_by_slot(trips: DataFrame, fuel_prices: DataFrame, mpg: float = DEFAULT_MPG) -> DataFrame:
+    """Income after fuel, in all and per hour driven, by pickup region, weekday (0 = Monday) and hour.
+
+    Trips count if their region, start, total, miles and month's price are known and they
+    took any time. Sums are exact; only the final quotients are doubles.
+    """
+    known = trips.select("pickup_region", "start_ts", "trip_total", "trip_miles", "trip_seconds").where(
+        present("pickup_region") & (F.col("trip_seconds") > 0)
+    )
+    priced = join_month_price(known.dropna(), unpivot_months(fuel_prices).dropna())
+    sums = priced.groupBy("pickup_region", F.weekday("start_ts").alias("weekday"), F.hour("start_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_total").alias("_total"),
+        F.sum(F.col("trip_miles") * F.col("price")).alias("_fuel"),
+        F.sum("trip_seconds").cast("double").alias("_seconds"),
+    )
+    net = F.col("_total").cast("double") - F.col("_fuel").cast("double") / F.lit(float(mpg))
+    return sums.withColumn("net_income", net).select(
+        "pickup_region", "weekday", "hour", "trips", "net_income",
+        (F.col("net_income") * 3600 / F.col("_seconds")).alias("net_per_hour"),
+    )
+
+
+NET_EARNINGS_BY_SLOT_SQL = f"""
+WITH p AS ({duck.MONTHLY_PRICES}),
+s AS (SELECT pickup_region, CAST(isodow(start_ts) - 1 AS INTEGER) AS weekday, CAST(hour(start_ts) AS INTEGER) AS hour,
+             count(*) AS trips, CAST(sum(trip_total) AS DOUBLE) - CAST(sum(trip_miles * price) AS DOUBLE) / 26.3 AS net_income,
+             CAST(sum(trip_seconds) AS DOUBLE) AS seconds
+      FROM taxi_trips JOIN p ON p.year = year(start_ts) AND p.month = month(start_ts)
+      WHERE {duck.present('pickup_region')} AND trip_total IS NOT NULL AND trip_miles IS NOT NULL
+        AND price IS NOT NULL AND trip_seconds > 0
+      GROUP BY 1, 2, 3)
+SELECT pickup_region, weekday, hour, trips, net_income, net_income * 3600 / seconds AS net_per_hour FROM s
+"""
+
+
 def trip_months_without_price(trips: DataFrame, fuel_prices: DataFrame) -> DataFrame:
     """Months with trips but no price row for their year ('no_row') or a NULL
     price cell ('null_price'), with their trip counts.

@@ -13,8 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.plans import reports
-from taxilens.plans.feeds import ingest_feed, merge_feed_into_table, read_ingested_trips, read_quarantine
+from taxilens.plans import reports, summaries
+from taxilens.plans.feeds import (
+    ingest_feed,
+    latest_feed_versions,
+    merge_feed_into_table,
+    read_ingested_trips,
+    read_quarantine,
+)
 from taxilens.plans.report_views import report_view_texts
 from taxilens.storage import fresh_dir
 
@@ -22,6 +28,8 @@ REPORTS = "trip_reports"
 TRIP_TABLE = "taxi_trips"
 PRICE_TABLE = "fuel_prices"
 WEEKDAY_FUNCTION = "day_of_week"
+#: Property of the stored sums: the folder of the trip files that they cover.
+SUMMED_FILES = "summed_files"
 
 
 def report_builders(trips: DataFrame, fuel_prices: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -110,11 +118,40 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    """The folder that a catalog table's files are in."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _stored_summaries(spark: SparkSession, trip_table: str, table_prefix: str) -> dict[str, DataFrame] | None:
+    """The report sums of an earlier refresh, unless the trip table has changed since."""
+    tables = {name: f"{table_prefix}{name}" for name in summaries.TABLES}
+    if not all(spark.catalog.tableExists(t) for t in tables.values()):
+        return None
+    stored = {name: spark.read.parquet(_location(spark, t)) for name, t in tables.items()}
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {tables[summaries.TABLES[0]]}").collect())
+    trips = stored[summaries.TABLES[0]].agg(F.coalesce(F.sum("trips"), F.lit(0))).first()[0]
+    same_files = properties.get(SUMMED_FILES) == _location(spark, trip_table)
+    return stored if same_files and trips == spark.table(trip_table).count() else None
+
+
+def _replaced_trips(trips: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What merging the feed changes: stored trips that go count -1, delivered ones +1."""
+    latest = latest_feed_versions(delivered)
+    columns = summaries.SOURCE_COLUMNS
+    gone = trips.join(latest.select("trip_id"), "trip_id", "left_semi").select(*columns, F.lit(-1).alias(summaries.WEIGHT))
+    return gone.unionByName(latest.select(*columns, F.lit(1).alias(summaries.WEIGHT)))
+
+
 def refresh_reports_from_feed(
     spark: SparkSession, trip_table: str, feed_lines: DataFrame, fuel_prices: DataFrame, table_prefix: str
 ) -> DataFrame:
     """Takes a delivered feed into ``trip_table`` and brings the stored reports up to date.
 
+    The reports are made from sums that are stored beside them (see ``summaries``). The
+    first refresh sums up the whole trip table, as does one after something else wrote
+    to it; later ones correct the sums by the trips that the feed replaces and adds.
+
     Lines that aren't trip records go to the table ``<prefix>quarantine``. Each report
     is written as the next version beside the current one, and the table
     ``<prefix><report>`` is then pointed at it, so readers never see half a report.
@@ -122,19 +159,35 @@ def refresh_reports_from_feed(
     with the same feed changes nothing.
     """
     folder = fresh_dir(spark, "report-versions")
-    earlier = {}
-    for name, build in report_builders(spark.table(trip_table), fuel_prices).items():
-        build().write.parquet(f"{folder}/before/{name}")
-        earlier[name] = spark.read.parquet(f"{folder}/before/{name}")
+
+    def written(tables: dict[str, DataFrame], version: str) -> dict[str, DataFrame]:
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{version}/{name}")
+        return {name: spark.read.parquet(f"{folder}/{version}/{name}") for name in tables}
+
     ingest_feed(feed_lines, f"{folder}/feed")
     read_quarantine(spark, f"{folder}/feed/kind=quarantine").write.parquet(f"{folder}/quarantine")
     attach_table(spark, f"{table_prefix}quarantine", f"{folder}/quarantine")
     delivered = read_ingested_trips(spark, f"{folder}/feed/kind=trip")
-    merged = merge_feed_into_table(spark, trip_table, delivered, f"{folder}/trips")
+
+    before = _stored_summaries(spark, trip_table, table_prefix)
+    if before is None:
+        before = written(summaries.summarised(spark.table(trip_table)), "sums-before")
+        merged = merge_feed_into_table(spark, trip_table, delivered, f"{folder}/trips")
+        after = written(summaries.summarised(merged), "sums")
+    else:
+        changes = written({"changes": _replaced_trips(spark.table(trip_table), delivered)}, "feed-changes")["changes"]
+        after = written(summaries.corrected(before, changes), "sums")
+        merge_feed_into_table(spark, trip_table, delivered, f"{folder}/trips")
+    for name in summaries.TABLES:
+        attach_table(spark, f"{table_prefix}{name}", f"{folder}/sums/{name}")
+    files = _location(spark, trip_table)
+    spark.sql(f"ALTER TABLE {table_prefix}{summaries.TABLES[0]} SET TBLPROPERTIES ('{SUMMED_FILES}' = '{files}')")
+
+    reports_now = written({n: build() for n, build in summaries.reports_from(after, fuel_prices).items()}, "reports")
     changes = []
-    for name, build in report_builders(merged, fuel_prices).items():
-        build().write.parquet(f"{folder}/after/{name}")
-        attach_table(spark, f"{table_prefix}{name}", f"{folder}/after/{name}")
-        found = _changes(earlier[name], spark.read.parquet(f"{folder}/after/{name}"))
+    for name, build in summaries.reports_from(before, fuel_prices).items():
+        attach_table(spark, f"{table_prefix}{name}", f"{folder}/reports/{name}")
+        found = _changes(build(), reports_now[name])
         changes.append(found.select(F.lit(name).alias("report"), "row_count", "added_rows", "removed_rows"))
     return reduce(DataFrame.unionAll, changes)

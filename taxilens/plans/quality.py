@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,10 +73,9 @@ WHERE fare IS NOT NULL AND tips IS NOT NULL AND tolls IS NOT NULL AND extras IS
 """
 
 
-def implausible_trips(trips: DataFrame, max_mph: int = 100, max_miles: int = 200) -> DataFrame:
-    """Trips whose times, duration or distance cannot be right, with every
-    reason that applies, sorted. Speed is compared exactly as
-    miles x 3600 > max_mph x seconds."""
+def implausible_reasons(max_mph: int = 100, max_miles: int = 200) -> Column:
+    """Every reason why a trip's times, duration or distance cannot be right,
+    sorted. Speed is compared exactly as miles x 3600 > max_mph x seconds."""
     s, m = F.col("trip_seconds"), F.col("trip_miles")
     checks = [
         ("distance_without_time", (s == F.lit(0)) & (m > F.lit(0))),
@@ -84,11 +83,15 @@ def implausible_trips(trips: DataFrame, max_mph: int = 100, max_miles: int = 200
         ("over_speed", (s > F.lit(0)) & (m * F.lit(3600) > F.lit(max_mph) * s)),
         ("too_far", m > F.lit(max_miles)),
     ]
-    reasons = F.filter(
+    return F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks)]), lambda x: x.isNotNull()
     )
+
+
+def implausible_trips(trips: DataFrame, max_mph: int = 100, max_miles: int = 200) -> DataFrame:
+    """Trips with any reason to be implausible, and all their reasons."""
     return (
-        trips.select("trip_id", "taxi_id", "start_ts", reasons.alias("reasons"))
+        trips.select("trip_id", "taxi_id", "start_ts", implausible_reasons(max_mph, max_miles).alias("reasons"))
         .where(F.size("reasons") > F.lit(0))
     )
 

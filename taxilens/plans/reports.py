@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions import (
@@ -68,7 +68,12 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
             rounded_mean("trip_total").alias("t"),
         )
     )
-    return g.select(
+    return labelled_hours(g)
+
+
+def labelled_hours(hours: DataFrame) -> DataFrame:
+    """Report rows of one (h, trips, mean miles m, mean total t) row per hour."""
+    return hours.select(
         hour_label(F.col("h"), from_hour=True).alias("time_slot"),
         "trips",
         money_text(F.col("m")).alias("avg_trip_miles"),
@@ -100,8 +105,13 @@ def top_routes_by_hour(trips: DataFrame, k: int = 5) -> DataFrame:
             rounded_mean("trip_total").alias("t"),
         )
     )
+    return busiest_routes(g, k)
+
+
+def busiest_routes(routes: DataFrame, k: int = 5) -> DataFrame:
+    """The k routes with the most trips of each hour, of one (h, regions, trips, m, t) row per hour and route."""
     top = top_k_per_group(
-        g, ["h"], [F.col("trips").desc(), F.col("pickup_region"), F.col("dropoff_region")], k
+        routes, ["h"], [F.col("trips").desc(), F.col("pickup_region"), F.col("dropoff_region")], k
     )
     return top.select(
         F.concat_ws(
@@ -133,17 +143,24 @@ def fuel_measures(joined: DataFrame, group_cols: list[str], mpg: float = DEFAULT
     equals 100 x sum(miles x price) / (mpg x sum(total)); the sums are exact
     decimals and each measure is rounded half up once.
     """
-    mpg_dec = F.lit(Decimal(str(mpg)))
+    miles_at_price = F.sum(F.col("trip_miles") * F.col("price"))
     return joined.groupBy(*group_cols).agg(
-        half_up_quotient(
-            F.sum(F.col("trip_miles") * F.col("price")) * F.lit(100),
-            F.sum("trip_total") * mpg_dec,
-        ).cast("double").alias("gas_cost_pct_of_total"),
-        half_up_quotient(F.sum("price"), F.count(F.lit(1))).cast("double").alias("avg_gas_price_per_gallon"),
-        half_up_quotient(F.sum("trip_total"), F.sum("trip_miles")).cast("double").alias("dollars_per_mile"),
+        *fuel_ratios(miles_at_price, F.sum("price"), F.count(F.lit(1)), F.sum("trip_total"), F.sum("trip_miles"), mpg)
     )
 
 
+def fuel_ratios(
+    miles_at_price: Column, prices: Column, n: Column, total: Column, miles: Column, mpg: float = DEFAULT_MPG
+) -> list[Column]:
+    """The three fuel measures from the sums they are made of."""
+    mpg_dec = F.lit(Decimal(str(mpg)))
+    return [
+        half_up_quotient(miles_at_price * F.lit(100), total * mpg_dec).cast("double").alias("gas_cost_pct_of_total"),
+        half_up_quotient(prices, n).cast("double").alias("avg_gas_price_per_gallon"),
+        half_up_quotient(total, miles).cast("double").alias("dollars_per_mile"),
+    ]
+
+
 def fuel_cost_impact(trips: DataFrame, fuel_prices: DataFrame, mpg: float = DEFAULT_MPG) -> DataFrame:
     """Per year of the start: fuel cost share, mean fuel price, revenue per mile.
 
@@ -185,6 +202,11 @@ def dropoffs_by_pickup(trips: DataFrame) -> DataFrame:
         .select("pickup_region", "dropoff_region")
         .distinct()
     )
+    return destination_lists(pairs)
+
+
+def destination_lists(pairs: DataFrame) -> DataFrame:
+    """Each pickup region's dropoff regions, of distinct (pickup_region, dropoff_region) pairs."""
     return pairs.groupBy(F.col("pickup_region").alias("pickup_region_ID")).agg(
         F.sort_array(F.collect_list("dropoff_region")).alias("list_of_dropoff_region_ID")
     )
@@ -214,8 +236,13 @@ def cost_by_departure(trips: DataFrame) -> DataFrame:
         .groupBy("pickup_region", "start_ts")
         .agg(rounded_mean("trip_total").cast("double").alias("avg_total_trip_cost"))
     )
-    return g.select(
-        _slot_label(F.col("pickup_region"), F.col("start_ts"), True).alias("pickup"),
+    return labelled_departures(g, with_weekday=True)
+
+
+def labelled_departures(departures: DataFrame, with_weekday: bool, sep: str = "_") -> DataFrame:
+    """Report rows of one (pickup_region, start_ts, avg_total_trip_cost) row per departure."""
+    return departures.select(
+        _slot_label(F.col("pickup_region"), F.col("start_ts"), with_weekday, sep).alias("pickup"),
         "avg_total_trip_cost",
     )
 
@@ -240,10 +267,7 @@ def cost_by_departure_no_weekday(trips: DataFrame, sep: str = "_") -> DataFrame:
         .groupBy("pickup_region", "start_ts")
         .agg(rounded_mean("trip_total").cast("double").alias("avg_total_trip_cost"))
     )
-    return g.select(
-        _slot_label(F.col("pickup_region"), F.col("start_ts"), False, sep).alias("pickup"),
-        "avg_total_trip_cost",
-    )
+    return labelled_departures(g, with_weekday=False, sep=sep)
 
 
 COST_BY_DEPARTURE_NO_WEEKDAY_SQL = _departure_sql(False)
@@ -257,11 +281,16 @@ def expected_cost_by_slot(trips: DataFrame) -> DataFrame:
         .groupBy("pickup_region", F.weekday("start_ts").alias("wd"), F.hour("start_ts").alias("h"))
         .agg(rounded_mean("trip_total").cast("double").alias("avg_total_trip_cost"))
     )
+    return labelled_slots(g)
+
+
+def labelled_slots(slots: DataFrame) -> DataFrame:
+    """Report rows of one (pickup_region, weekday wd, hour h, avg_total_trip_cost) row per slot."""
     label = F.concat(
         F.col("pickup_region"), F.lit("_"), F.col("wd").cast("string"), F.lit("_"),
         two_digit_hour12(F.col("h")), F.lit("_"), am_pm(F.col("h")),
     )
-    return g.select(label.alias("pickup"), "avg_total_trip_cost")
+    return slots.select(label.alias("pickup"), "avg_total_trip_cost")
 
 
 EXPECTED_COST_BY_SLOT_SQL = f"""
@@ -286,6 +315,11 @@ def top_companies_by_pickup(trips: DataFrame, k: int = 3, min_trips: int = 5000)
         .groupBy(F.col("pickup_region").alias("pickupregionid"), "company")
         .agg(F.count(F.lit(1)).alias("ntrips"))
     )
+    return leading_companies(counts, k, min_trips)
+
+
+def leading_companies(counts: DataFrame, k: int = 3, min_trips: int = 5000) -> DataFrame:
+    """The report's rows of one (pickupregionid, company, ntrips) row per region and company."""
     busy = counts.withColumn(
         "region_total", F.sum("ntrips").over(Window.partitionBy("pickupregionid"))
     ).where(F.col("region_total") >= F.lit(min_trips))

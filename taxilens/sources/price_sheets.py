@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from taxilens.operators.joins import bounded_broadcast
 from taxilens.schema import MONTH_COLUMNS, PRICE
 
+SHEET_NUMBER = "sheet_number"
 _YEAR = r"^\d{4}\z"
 _CELL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
@@ -112,48 +113,61 @@ def store_price_sheets(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def infer_price_sheet_tables(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Writes each sheet as a table of its own under ``<out_dir>/<number>`` and lists all columns.
+    """Stores each sheet as a table of its own and lists all columns.
 
     The first line that isn't empty names the columns; all later ones are rows. A
     column is int if all its values are whole numbers within 32 bits, double if all
-    are plain decimal numbers, else string. A name that is empty or taken gets its
-    position added in the table; the list has it as written. Returns sheet,
-    position, column_name, data_type, filled (cells with a value) and path.
+    are plain decimal numbers, else string. Returns sheet, position, column_name,
+    data_type, filled (cells with a value) and path.
+
+    However many sheets there are, one job writes their rows, a folder each, and another
+    the list of columns; ``read_price_sheet`` gives a sheet its names and types.
     """
+    spark = lines.sparkSession
     filled = _distinct(lines).where("line <> ''")
     headers = filled.groupBy("sheet").agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
-    names = headers.select("sheet", "header_no", F.posexplode(F.split("header", ";")).alias("pos", "column_name"))
-    body = filled.join(bounded_broadcast(headers.select("sheet", "header_no")), "sheet").where("line_no > header_no")
-    body = body.select("sheet", "line_no", F.split("line", ";").alias("cells"))
-    cells = body.select("sheet", F.posexplode("cells").alias("pos", "cell")).where("cell <> ''")
+    headers = headers.withColumn("number", F.dense_rank().over(Window.orderBy("sheet")))
+    body = filled.join(bounded_broadcast(headers.drop("header")), "sheet").where("line_no > header_no")
+    rows = body.select("sheet", "line_no", F.split("line", ";").alias("cells"), F.col("number").alias(SHEET_NUMBER))
+    rows.write.partitionBy(SHEET_NUMBER).parquet(f"{out_dir}/rows")
+
+    cells = body.select("sheet", F.posexplode(F.split("line", ";")).alias("pos", "cell")).where("cell <> ''")
     whole = F.col("cell").rlike(r"^[+-]?\d+\z") & F.col("cell").try_cast("int").isNotNull()
     kinds = cells.groupBy("sheet", "pos").agg(
         F.count(F.lit(1)).alias("filled"), F.every(whole).alias("whole"), F.every(F.col("cell").rlike(_CELL)).alias("plain")
     )
     kind = F.when(F.col("whole"), "int").when(F.col("plain"), "double").otherwise("string")
-    columns = names.join(kinds, ["sheet", "pos"], "left").select(
+    names = headers.select("sheet", "number", F.posexplode(F.split("header", ";")).alias("pos", "column_name"))
+    names.join(kinds, ["sheet", "pos"], "left").select(
         "sheet",
         (F.col("pos") + 1).alias("position"),
         "column_name",
         kind.alias("data_type"),
         F.coalesce("filled", F.lit(0)).alias("filled"),
-        F.concat(F.lit(f"{out_dir}/"), F.dense_rank().over(Window.orderBy("sheet"))).alias("path"),
-    )
-    sheets: dict[tuple[str, str], list] = {}
-    for c in columns.orderBy("sheet", "position").collect():  # one row per header field
-        sheets.setdefault((c["sheet"], c["path"]), []).append(c)
-    for (sheet, path), fields in sheets.items():
-        taken: set[str] = set()
-        typed = []
-        for c in fields:
-            name = c["column_name"]
-            if not name or name.lower() in taken:
-                name = f"{name}_{c['position']}"
-            taken.add(name.lower())
-            cell = F.get("cells", F.lit(c["position"] - 1))
-            typed.append(F.when(cell != "", cell).cast(c["data_type"]).alias(name))
-        body.where(F.col("sheet") == sheet).select(*typed).write.parquet(path)
-    return columns
+        F.concat(F.lit(f"{out_dir}/rows/{SHEET_NUMBER}="), "number").alias("path"),
+    ).write.parquet(f"{out_dir}/columns")
+    return spark.read.parquet(f"{out_dir}/columns")
+
+
+def read_price_sheet(spark: SparkSession, out_dir: str, sheet: str) -> DataFrame:
+    """One sheet that ``infer_price_sheet_tables`` stored, with its own column names and types.
+
+    A name that is empty or taken has its position added. ValueError if there is no such sheet.
+    """
+    columns = spark.read.parquet(f"{out_dir}/columns").where(F.col("sheet") == sheet).orderBy("position").collect()
+    if not columns:
+        raise ValueError(f"no price sheet named {sheet!r}")
+    taken: set[str] = set()
+    typed = []
+    for c in columns:
+        name = c["column_name"]
+        if not name or name.lower() in taken:
+            name = f"{name}_{c['position']}"
+        taken.add(name.lower())
+        cell = F.get("cells", F.lit(c["position"] - 1))
+        typed.append(F.when(cell != "", cell).cast(c["data_type"]).alias(name))
+    number = int(columns[0]["path"].rsplit("=", 1)[1])
+    return spark.read.schema(f"cells array<string>, {SHEET_NUMBER} int").parquet(f"{out_dir}/rows").where(F.col(SHEET_NUMBER) == number).select(*typed)
 
 
 def read_wide_price_sheet(spark: SparkSession, path: str) -> DataFrame:

@@ -19,12 +19,14 @@ Common shape of every job:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from taxilens.functions import floor_minutes, present
 from taxilens.plans.feeds import QUARANTINE_KIND, TRIP_KIND, read_kind
@@ -66,6 +68,16 @@ def _start(
     return writer.start()
 
 
+@contextmanager
+def _parsed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch's typed trips, kept while several tables are written from them."""
+    rows = _typed(feed.classify_rows(batch)).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _typed(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(
         *feed.typed_trip_columns(F.col("_values")), *LINEAGE_COLUMNS
@@ -128,15 +140,15 @@ def start_trip_counts_by_slot(
     `out_dir/counts`; too-late rows go to `out_dir/late`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _typed(feed.classify_rows(batch))
-        kept, late = _on_time(rows, allowed_lateness)
-        counts = (
-            kept.where(present("pickup_region"))
-            .groupBy("pickup_region", slot_start().alias("slot_start"))
-            .agg(F.count(F.lit(1)).alias("trips"))
-        )
-        write_batch(counts, f"{out_dir}/counts", batch_id)
-        write_batch(late, f"{out_dir}/late", batch_id)
+        with _parsed_once(batch) as rows:
+            kept, late = _on_time(rows, allowed_lateness)
+            counts = (
+                kept.where(present("pickup_region"))
+                .groupBy("pickup_region", slot_start().alias("slot_start"))
+                .agg(F.count(F.lit(1)).alias("trips"))
+            )
+            write_batch(counts, f"{out_dir}/counts", batch_id)
+            write_batch(late, f"{out_dir}/late", batch_id)
 
     return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
@@ -161,15 +173,15 @@ def start_hourly_revenue_by_company(
     """Per micro-batch trips and revenue per (company, start hour)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _typed(feed.classify_rows(batch))
-        kept, late = _on_time(rows, allowed_lateness)
-        totals = (
-            kept.where(present("company"))
-            .groupBy("company", floor_minutes("start_ts").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_total").alias("revenue"))
-        )
-        write_batch(totals, f"{out_dir}/totals", batch_id)
-        write_batch(late, f"{out_dir}/late", batch_id)
+        with _parsed_once(batch) as rows:
+            kept, late = _on_time(rows, allowed_lateness)
+            totals = (
+                kept.where(present("company"))
+                .groupBy("company", floor_minutes("start_ts").alias("hour_start"))
+                .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_total").alias("revenue"))
+            )
+            write_batch(totals, f"{out_dir}/totals", batch_id)
+            write_batch(late, f"{out_dir}/late", batch_id)
 
     return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
@@ -185,29 +197,51 @@ def read_hourly_revenue_by_company(spark: SparkSession, out_dir: str) -> DataFra
 # First arrival of each trip id -------------------------------------------
 
 
+def _first_lines(accepted: DataFrame) -> DataFrame:
+    """Each trip id's first line of the batch in which the id is new.
+
+    The state is one flag per trip id, so a batch touches the ids it brings and no
+    earlier output. Only the raw line passes through Python; it is parsed afterwards.
+    """
+
+    def new_id(key, parts, seen):
+        if seen.exists:
+            return
+        seen.update((True,))
+        first = None
+        for part in parts:
+            row = part.sort_values(["received_at", "feed_file", "line_no"]).head(1)
+            order = (row["received_at"].iloc[0], row["feed_file"].iloc[0], row["line_no"].iloc[0])
+            if first is None or order < first[0]:
+                first = order, row
+        yield first[1][["feed_file", "line_no", "received_at", "line"]]
+
+    return accepted.groupBy("trip_id").applyInPandasWithState(
+        new_id,
+        "feed_file string, line_no long, received_at timestamp_ntz, line string",
+        "seen boolean",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
 def start_first_arrivals(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Appends each trip id's first accepted row (least received_at, then
     feed_file, then line_no) the first time the id is seen.
 
-    Seen ids are the ids written by earlier batches; a replayed batch only
-    compares against batches before it, so it rewrites the same rows.
+    Repeated lines need no state of their own here: a repeat brings a known trip id.
     """
-    spark = lines.sparkSession
+    accepted = feed.classify_rows(lines).where(F.col("reason").isNull())
+    trip_id = feed.typed_trip_columns(F.col("_values"))[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _typed(feed.classify_rows(batch))
-        order = F.struct("received_at", "feed_file", "line_no")
-        first = rows.groupBy("trip_id").agg(
-            F.min_by(F.struct(*TRIP_COLUMNS, *LINEAGE_COLUMNS), order).alias("_r")
-        ).select("_r.*")
-        if batch_id > 0 and _exists(spark, out_dir):
-            seen = spark.read.parquet(out_dir).where(F.col(BATCH) < F.lit(batch_id)).select("trip_id")
-            first = first.join(seen, "trip_id", "left_anti")
-        write_batch(first, out_dir, batch_id)
+        write_batch(_typed(feed.classify_rows(batch)), out_dir, batch_id)
 
-    return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
+    return _start(
+        _first_lines(accepted.select(trip_id, *LINEAGE_COLUMNS, "line")), handle, checkpoint_dir, trigger
+    )
 
 
 def read_first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -286,28 +320,35 @@ def start_region_running_counts(
     return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
+# The stored trip table: a base and what came since --------------------------
+
 _FEED_VERSION = "_feed_version"
+_FEED_VERSION_TYPE = "struct<received_at:timestamp_ntz,feed_file:string,line_no:bigint>"
+#: The changes are merged into a new base once they take this share of its bytes.
+COMPACT_AT = 0.25
+NO_LIMIT = 1 << 62
 
 
 def init_versioned_trips(trips: DataFrame, table_dir: str) -> None:
     """Writes the stored trip table's starting version 0; its rows carry no
     feed version."""
-    trips.select(*TRIP_COLUMNS).withColumn(
-        _FEED_VERSION,
-        F.lit(None).cast("struct<received_at:timestamp_ntz,feed_file:string,line_no:bigint>"),
-    ).write.mode("overwrite").parquet(version_dir(table_dir, 0))
+    trips.select(*TRIP_COLUMNS).withColumn(_FEED_VERSION, F.lit(None).cast(_FEED_VERSION_TYPE)).write.mode(
+        "overwrite"
+    ).parquet(version_dir(table_dir, 0))
 
 
-def upsert_versions(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Merges parsed feed rows into a stored table that remembers which feed
-    version each upserted trip holds: a trip id takes the incoming row only
-    if it is newer than the version it already holds."""
-    incoming = rows.groupBy("trip_id").agg(
-        F.max_by(
-            F.struct(*TRIP_COLUMNS, F.struct("received_at", "feed_file", "line_no").alias(_FEED_VERSION)),
-            F.struct("received_at", "feed_file", "line_no"),
-        ).alias("_r")
+def _newest(rows: DataFrame) -> DataFrame:
+    """One row per trip id: the one with the greatest feed version."""
+    return rows.groupBy("trip_id").agg(
+        F.max_by(F.struct(*TRIP_COLUMNS, _FEED_VERSION), _FEED_VERSION).alias("_r")
     ).select("_r.*")
+
+
+def upsert_versions(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Merges delivered rows into a stored table that remembers which feed
+    version each upserted trip holds: a trip id takes the newest delivered row
+    only if it is newer than the version it already holds."""
+    incoming = _newest(rows)
     held = stored.groupBy("trip_id").agg(F.max(_FEED_VERSION).alias("_held"))
     winners = incoming.join(held, "trip_id", "left").where(
         F.col("_held").isNull() | (F.col(_FEED_VERSION) > F.col("_held"))
@@ -316,25 +357,63 @@ def upsert_versions(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
+def _changes_dir(table_dir: str) -> str:
+    return f"{table_dir}/changes"
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
+def _current(spark: SparkSession, table_dir: str, batches: int) -> tuple[DataFrame, int]:
+    """The stored rows after the first ``batches`` micro-batches, and the base version they start from.
+
+    Base version v holds batches 0 to v - 1; later ones lie in the changes.
+    """
+    base = latest_version(spark, table_dir, below=batches + 1)
+    if base is None:
+        raise FileNotFoundError(f"no complete version under {table_dir}")
+    stored = spark.read.parquet(version_dir(table_dir, base))
+    if not _exists(spark, _changes_dir(table_dir)):
+        return stored, base
+    since = (F.col(BATCH) >= base) & (F.col(BATCH) < batches)
+    schema = f"{stored._jdf.schema().toDDL()}, {BATCH} bigint"
+    changes = spark.read.schema(schema).parquet(_changes_dir(table_dir)).where(since).drop(BATCH)
+    return upsert_versions(stored, changes), base
+
+
 def start_trip_upsert(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merges each micro-batch into the versioned stored trip table: batch k
-    reads version k (or the latest complete one below it) and writes version
-    k+1, so a replayed batch rebuilds the same version."""
+    """Merges each micro-batch into the stored trip table.
+
+    A batch writes only its own trips, in their newest version, to
+    ``changes/batch_id=<id>``; readers put them in place of the base's rows. Once the
+    changes since the last base take ``COMPACT_AT`` of its bytes, the batch also writes a
+    new base, so that what is written stays in proportion to what arrives. A replayed
+    batch writes the same files again.
+    """
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _typed(feed.classify_rows(batch))
-        prev_v = latest_version(spark, table_dir, below=batch_id + 1)
-        stored = spark.read.parquet(version_dir(table_dir, prev_v))
-        upsert_versions(stored, rows).write.mode("overwrite").parquet(version_dir(table_dir, batch_id + 1))
+        version = F.struct("received_at", "feed_file", "line_no").alias(_FEED_VERSION)
+        rows = _typed(feed.classify_rows(batch)).select(*TRIP_COLUMNS, version)
+        write_batch(_newest(rows), _changes_dir(table_dir), batch_id)
+        table, base = _current(spark, table_dir, batch_id + 1)
+        if base > batch_id:
+            return  # an earlier attempt of this batch got that far
+        waiting = sum(
+            _stored_bytes(spark, f"{_changes_dir(table_dir)}/{BATCH}={b}") for b in range(base, batch_id + 1)
+        )
+        if waiting >= COMPACT_AT * _stored_bytes(spark, version_dir(table_dir, base)):
+            table.write.mode("overwrite").parquet(version_dir(table_dir, batch_id + 1))
 
     return _start(distinct_lines(lines), handle, checkpoint_dir, trigger)
 
 
 def read_stored_trips(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest version of the stored trip table with its first-seen row
-    set: exact repeats among rows never touched by the feed collapse to one."""
-    latest = read_latest(spark, table_dir)
-    return latest.select(*TRIP_COLUMNS).distinct()
+    """The stored trip table after all batches written so far: exact repeats
+    among rows never touched by the feed collapse to one."""
+    table, _ = _current(spark, table_dir, NO_LIMIT)
+    return table.select(*TRIP_COLUMNS).distinct()

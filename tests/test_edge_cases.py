@@ -1,11 +1,12 @@
 """Hand-worked trips run through the text parser and every core report."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from taxilens.plans import reports
+from taxilens.plans import fleet, reports
 from taxilens.schema import MONTH_COLUMNS
 from taxilens.sources import feed
 
@@ -102,3 +103,25 @@ def test_expected_cost_by_slot(trips):
 
 def test_grouped_number_parsed_exactly(trips):
     assert trips.where("trip_id = 't5'").first()["trip_total"] == Decimal("1345.98")
+
+
+def test_clashing_trips_of_one_taxi(spark):
+    def at(hour, minute=0):
+        return datetime(2024, 1, 1, hour, minute)
+
+    rows = [
+        ("t", "long", at(8), at(12)),
+        ("t", "inside", at(9), at(10)),
+        ("t", "inside", at(9), at(10)),
+        ("t", "inside", at(11), at(11, 30)),  # another version of the same trip
+        ("t", "moment", at(9, 30), at(9, 30)),
+        ("t", "next", at(12), at(13)),
+        ("t", "moment2", at(13), at(13)),
+        ("t", "moment3", at(13), at(13)),
+        ("t", "backwards", at(9), at(8)),
+        ("t", "open", at(9), None),
+        ("u", "other", at(9), at(10)),
+    ]
+    trips = spark.createDataFrame(rows, "taxi_id string, trip_id string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    found = {(r.trip_id, r.start_ts.hour): r.clashes for r in fleet.double_booked_taxis(trips).collect()}
+    assert found == {("long", 8): 2, ("inside", 9): 2, ("inside", 11): 1, ("moment", 9): 2}

@@ -1,3 +1,5 @@
+import pytest
+
 from taxilens.sources import price_sheets
 
 # Made-up sheets: a repeated year, a note, a blank line, an unreadable and a missing cell.
@@ -34,6 +36,25 @@ def test_each_sheet_becomes_a_table_with_inferred_types(spark, scratch_dir):
         ("b", 2): ("Jan", "int", 1),
         ("b", 3): ("Jan", "double", 1),
     }
-    table = spark.read.parquet(columns.where("sheet = 'b'").first()["path"])
+    table = price_sheets.read_price_sheet(spark, f"{scratch_dir}/tables", "b")
     assert table.dtypes == [("Year", "int"), ("Jan", "int"), ("Jan_3", "double")]
     assert [tuple(r) for r in table.collect()] == [(2001, 1, 9999999999.0)]
+    notes = price_sheets.read_price_sheet(spark, f"{scratch_dir}/tables", "a")
+    assert notes.dtypes == [("Year", "string"), ("Jan", "string"), ("Feb", "int")]
+    assert {tuple(r) for r in notes.collect()} == {("2001", "1.5", 3), ("2001", "2", None), ("note", None, None), ("2002", "x", None)}
+    with pytest.raises(ValueError):
+        price_sheets.read_price_sheet(spark, f"{scratch_dir}/tables", "c")
+
+
+def test_more_sheets_need_no_more_jobs(spark, scratch_dir):
+    def jobs(n: int) -> int:
+        lines = spark.createDataFrame(
+            [(f"sheet{i}", k, line) for i in range(n) for k, line in enumerate(("Year;Jan", "2001;2.5"))],
+            "sheet string, line_no long, line string",
+        )
+        spark.sparkContext.setJobGroup(f"sheets{n}", "")
+        price_sheets.infer_price_sheet_tables(lines, f"{scratch_dir}/{n}")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"sheets{n}"))
+
+    assert jobs(12) == jobs(2)

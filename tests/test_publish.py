@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from taxilens import jobs, tables
 from taxilens.plans import publish
@@ -49,3 +50,32 @@ def test_a_second_refresh_changes_nothing(spark, scratch_dir):
         _same(spark.table(f"refreshed_{name}"), build())
     second = publish.refresh_reports_from_feed(spark, "refreshed_trips", lines, prices, "refreshed_").collect()
     assert [(r["row_count"], r["added_rows"], r["removed_rows"]) for r in second] == [(r["row_count"], 0, 0) for r in first]
+
+
+def test_later_feeds_correct_the_stored_sums(spark, scratch_dir, monkeypatch):
+    root = sf_dir("odd")
+    prices = tables.fuel_prices(spark, root)
+    lines = tables.feed_lines(spark, root)
+    arrivals = sorted(r[0] for r in lines.select("received_at").distinct().collect())
+    middle = arrivals[(len(arrivals) - 1) // 2]
+    tables.trips(spark, root).write.option("path", f"{scratch_dir}/trips").saveAsTable("corrected_trips")
+    publish.refresh_reports_from_feed(spark, "corrected_trips", lines.where(F.col("received_at") <= middle), prices, "corrected_")
+
+    def summed_again(trips):
+        raise AssertionError("the whole trip table was summed up again")
+
+    with monkeypatch.context() as patched:
+        whole = publish.summaries.summarised
+        patched.setattr(
+            publish.summaries, "summarised", lambda t: whole(t) if "weight" in t.columns else summed_again(t)
+        )
+        rest = publish.refresh_reports_from_feed(spark, "corrected_trips", lines, prices, "corrected_").collect()
+        assert sum(r["added_rows"] for r in rest) > 0
+        again = publish.refresh_reports_from_feed(spark, "corrected_trips", lines, prices, "corrected_").collect()
+        assert all((r["added_rows"], r["removed_rows"]) == (0, 0) for r in again)
+    for name, build in publish.report_builders(jobs.merge_feed_into_trips(spark, root), prices).items():
+        _same(spark.table(f"corrected_{name}"), build())
+
+    # Rows that something else writes are noticed.
+    tables.trips(spark, root).limit(50).write.insertInto("corrected_trips")
+    assert publish._stored_summaries(spark, "corrected_trips", "corrected_") is None
