@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Elements without article text.
 SKIPPED = frozenset(
-    "aside button canvas dialog embed footer form head header iframe input math menu nav noscript object option "
+    "aside button canvas dialog embed footer head header iframe input math menu nav noscript object option "
     "script select style svg template textarea title".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,13 +30,19 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-#: Whole classes, ids and roles that mark advertising, notices, menus and reader comments.
-UNRELATED = re.compile(
-    r"(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)",
-    re.I,
+#: Parts of classes, ids and roles that mark advertising, notices, menus and reader comments.
+UNRELATED = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
+    "consent disqus footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo promos "
+    "promotion related replies respond share sharing sidebar social sponsor sponsors sponsored subscribe toolbar "
+    "topbar widget".split()
 )
+#: A name with one of these tells what its element has beside it or lacks, as in "has-sidebar".
+QUALIFIERS = frozenset("has no non with without".split())
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Elements that are a piece of running text even if all of it is one link.
+TEXT_BLOCKS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table td th tr ul".split())
+LISTS = frozenset("dl ol table ul".split())
 CLOSED_BY_BLOCK = frozenset(
     "address article blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section "
     "table ul".split()
@@ -45,6 +51,11 @@ CLOSES_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 SPACE = re.compile(r"\s+")
 
 
+def _is_unrelated(name: str) -> bool:
+    parts = {p.lower() for p in NAME_PART.findall(name)}
+    return not parts.isdisjoint(UNRELATED) and parts.isdisjoint(QUALIFIERS) or name.lower() == "site-header"
+
+
 class Node:
     __slots__ = ("tag", "parent", "parts", "skipped", "unrelated", "plain", "named", "top", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
@@ -73,7 +84,7 @@ class Tree(HTMLParser):
             self.at = self.root
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
         hidden = any(k == "hidden" for k, _ in attrs)
-        unrelated = tag not in ("html", "body", "article", "main") and any(map(UNRELATED.fullmatch, marks))
+        unrelated = tag == "form" or (tag not in ("html", "body", "main") and any(map(_is_unrelated, marks)))
         node = Node(tag, self.at, self.at.skipped or hidden or tag in SKIPPED, unrelated)
         self.at.parts.append(node)
         self.order.append(node)
@@ -107,7 +118,8 @@ class Tree(HTMLParser):
             inside = [p for p in node.parts if isinstance(p, Node) and not p.skipped]
             own = sum(len(p) - p.count(" ") for p in node.parts if isinstance(p, str))
             node.plain = 0 if node.tag == "a" else own + sum(p.plain for p in inside)
-            node.named = (node.tag in ("article", "main") and node.plain > 0) or any(p.named for p in inside)
+            article = node.tag in ("article", "main") and node.plain > 0 and not node.unrelated
+            node.named = article or any(p.named for p in inside)
         for node in self.order[1:]:
             unrelated = node.unrelated and not node.named and (self.root.named or 2 * node.plain <= self.root.plain)
             node.skipped = node.skipped or node.parent.skipped or unrelated
@@ -139,6 +151,25 @@ def _measure(order: list[Node]) -> None:
         node.top = max([node, *(p.top for p in inside)], key=lambda n: n.total)
 
 
+def _is_text_beside(part: Node | str) -> bool:
+    """Whether a neighbour of article text is a paragraph, heading or list of it, however short."""
+    return isinstance(part, Node) and part.tag in TEXT_BLOCKS and not part.skipped and 2 * part.link_chars < part.chars
+
+
+def _article_around(node: Node) -> Node | None:
+    """The innermost article element that holds the node."""
+    while node is not None and node.tag != "article":
+        node = node.parent
+    return node
+
+
+def _is_link_list(node: Node) -> bool:
+    """Whether a container has nothing but links and at most a mark between them."""
+    plain = node.chars - node.link_chars
+    holds_blocks = node.tag in LISTS or node.tag not in TEXT_BLOCKS | INLINE
+    return holds_blocks and node.link_chars > 0 and plain <= node.link_tags
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by one space; empty where there is none."""
     if not html:
@@ -159,19 +190,21 @@ def main_text(html: str | None) -> str:
     threshold = min(path)
     # Of every element that is dense enough, the part with the largest sum is text.
     chosen = {best} | {n.top for n in usable if n.density >= threshold and n.tag not in INLINE}
+    chosen |= {p for n in chosen if n.parent for p in n.parent.parts if _is_text_beside(p)}
+    chosen |= {a for a in map(_article_around, chosen) if a}
     pieces: list[str] = []
-    stack: list[tuple[Node | str, bool]] = [(tree.root, False)]
+    stack: list[tuple[Node | str, bool, bool]] = [(tree.root, False, False)]
     while stack:
-        part, within = stack.pop()
+        part, within, in_article = stack.pop()
         if isinstance(part, str):
             pieces.append(part if within else " ")
             continue
-        # A part that is mostly links and thinner than the article's surroundings is a list of links.
-        if part.skipped or (part is not best and 2 * part.link_chars > part.chars and part.density < threshold):
+        if part.skipped or (part is not best and not in_article and part.density < threshold and _is_link_list(part)):
             continue
         within = within or part in chosen
-        inside = [(p, within) for p in reversed(part.parts)]
-        stack.extend(inside if part.tag in INLINE else [(" ", True), *inside, (" ", True)])
+        in_article = in_article or (within and part.tag == "article")
+        inside = [(p, within, in_article) for p in reversed(part.parts)]
+        stack.extend(inside if part.tag in INLINE else [(" ", True, False), *inside, (" ", True, False)])
     return SPACE.sub(" ", "".join(pieces)).strip()
 
 

@@ -10,9 +10,11 @@ lengths, not of documents.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -61,6 +63,8 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        added = (re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.added = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
         self.known: dict[int, int] = {}
         self.clear()
 
@@ -95,8 +99,23 @@ class WordTokens:
         return numbers
 
     def documents(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each text closed by ``END_TOKEN``, and the texts' bounds."""
-        words = _units(words)
+        """The ids of all texts end to end, each text closed by ``END_TOKEN``, and the texts' bounds.
+
+        A text that spells out one of the tokenizer's added tokens is encoded as a whole, as
+        these may stand anywhere in a word.
+        """
+        ids, bounds = self._by_words(_units(words))
+        data = words.data.tobytes()
+        found = {int(np.searchsorted(words.bounds, m.start(), "right")) - 1 for m in self.added.finditer(data)}
+        if not found:
+            return ids, bounds
+        parts = [ids[a:b] for a, b in pairwise(bounds)]
+        for i in found:
+            text = data[words.bounds[i] : words.bounds[i + 1]].decode()
+            parts[i] = np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END_TOKEN], dtype="<u4")
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+    def _by_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         different, first, back = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
         number = self.lookup(different, first, words)[back]
         length = self.bounds[number + 1] - self.bounds[number]

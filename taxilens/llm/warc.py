@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.operators.joins import bounded_broadcast
 from taxilens.storage import fresh_dir
 
 SEGMENT_BYTES = 1 << 20
@@ -31,6 +32,8 @@ SEPARATOR = b"\r\n\r\n" + FIRST_LINE
 BATCH_BYTES = 8 << 20
 #: The archives' date is fixed, so that writing the same pages again gives the same records.
 WRITTEN = "1970-01-01T00:00:00Z"
+#: The standard's name for revisits whose payload is the same as before.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -42,7 +45,8 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def archive_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """What is to be archived for each page: ``page``, ``url``, ``payload``, ``digest``, ``type`` and ``refers_to``.
+    """What is to be archived for each page: ``page``, ``url``, ``payload``, ``digest``, ``type``,
+    ``refers_to`` and ``refers_to_url``.
 
     Of pages with equal payloads, those with the smallest id are ``response``
     records and the others ``revisit`` records that refer to it. A null payload is
@@ -52,15 +56,22 @@ def archive_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn(
         "digest", base32_sha1(F.col("payload"))
     )
-    copied = rows.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1")
+    copied = (
+        rows.groupBy("digest")
+        .agg(F.min("page").alias("original"), F.min_by("url", "page").alias("original_url"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
+    )
     revisit = ~F.col("page").eqNullSafe(F.col("original")) & F.col("original").isNotNull()
-    return rows.join(copied.drop("n"), "digest", "left").select(
+    # Payloads stay where they are unless a great many of them repeat.
+    return rows.join(bounded_broadcast(copied), "digest", "left").select(
         "page",
         "url",
         "payload",
         "digest",
         F.when(revisit, "revisit").otherwise("response").alias("type"),
         F.when(revisit, F.col("original")).alias("refers_to"),
+        F.when(revisit, F.col("original_url")).alias("refers_to_url"),
     )
 
 
@@ -78,6 +89,10 @@ def _cuts(payload: bytes, segment_bytes: int) -> list[int]:
     return [*sorted(cuts), len(payload)]
 
 
+def _uri(url: str | None) -> str | None:
+    return re.sub(r"\s", "", url) if url else None
+
+
 def _records(segment_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,11 +106,14 @@ def _records(segment_bytes: int):
                         "WARC-Type": "continuation" if k else row["type"],
                         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4() if k else record}>",
                         "WARC-Date": WRITTEN,
-                        "WARC-Target-URI": re.sub(r"\s", "", row["url"]) if row["url"] else None,
+                        "WARC-Target-URI": _uri(row["url"]),
                         "WARC-Payload-Digest": "sha1:" + row["digest"],
                         "WARC-Segment-Number": k + 1 if len(cuts) > 2 else None,
                         "WARC-Segment-Origin-ID": f"<urn:uuid:{record}>" if k else None,
                         "WARC-Segment-Total-Length": len(stored) if k and end == len(stored) else None,
+                        "WARC-Profile": SAME_PAYLOAD if row["type"] == "revisit" else None,
+                        "WARC-Refers-To-Target-URI": _uri(row["refers_to_url"]),
+                        "WARC-Refers-To-Date": WRITTEN if row["type"] == "revisit" else None,
                         "X-Page": row["page"],
                         "X-Refers-To-Page": row["refers_to"],
                         "X-Payload-Length": len(row["payload"]),

@@ -161,6 +161,18 @@ def test_packing_returns_every_token_once(docs, texts):
         assert at <= 256
 
 
+def test_added_tokens_have_the_tokenizers_ids(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    texts = [*added, *map(str.upper, added)]
+    texts += [f"some wo{t}rds, and {t}." for t in added] + ["no such token"]
+    rows = packing.packed_sequences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_path())
+    found = {r.doc_id: r.ids_crc32 for r in rows.collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], dtype="<u4")
+        assert found[i] == zlib.crc32(ids.tobytes())
+
+
 def test_fullest_choice_matches_all_choices():
     rng = random.Random(6)
     for _ in range(100):
@@ -213,6 +225,31 @@ def test_main_text_keeps_wrappers_named_after_what_surrounds_them(name):
         assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "name",
+    "comment-list comments-area user-comments readerComments cookie-notice cookie_banner site-footer newsletter-signup".split(),
+)
+def test_main_text_leaves_out_compound_names(name):
+    text = made_up(411, 60)
+    comments = f"<ol class='{name}'><li><article class=comment-body><p>{made_up(412, 40)}</p></article></ol>"
+    for tag in ("article", "div"):
+        for other in (f"<div id='{name}'>{made_up(413, 30)}</div>", comments):
+            assert main_text.main_text(f"<body><{tag}><p>{text}</p></{tag}>{other}</body>") == text
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_drops_nothing_inside_the_article(tag):
+    one, two = made_up(420, 80), made_up(421, 80)
+    page_form = f"<body><form><input name=q><{tag}><p>{one}</p><p>{two}</p></{tag}></form></body>"
+    assert main_text.main_text(page_form) == f"{one} {two}"
+    ending = f"<body><{tag}><div><p>{one}</p><p>{two}</p></div><p>End.</p></{tag}></body>"
+    assert main_text.main_text(ending) == f"{one} {two} End."
+    mixed = f"<body><{tag}><p>{one}</p><ul><li><a href=1>A linked item</a><li>plain item</ul><p>{two}</p></{tag}></body>"
+    assert main_text.main_text(mixed) == f"{one} A linked item plain item {two}"
+    signup = f"<body><{tag}><p>{one}</p><form>Your mail: <input></form><p>{two}</p></{tag}></body>"
+    assert main_text.main_text(signup) == f"{one} {two}"
+
+
 def test_archives_return_every_payload(spark, scratch_dir):
     tricky = "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né" + "WARC/1.1\r\n" * 3
     html = {1: "é" * 900, 2: tricky, 3: None, 4: "", 5: tricky, 6: "plain"}
