@@ -71,4 +71,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = steps.put(stage(spark, docs, sf_dir))
+        steps.release(keep=[docs])
     return docs
