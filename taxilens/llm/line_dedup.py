@@ -1,22 +1,20 @@
-"""Removal of passages that repeat across documents, by windows of lines and of words.
-
-A line here ends at a line break or at the end of a sentence. Every three consecutive
-lines are hashed, which finds repeated sentences however short they are. A passage may
-also start and end in mid-sentence: ``WINDOW_WORDS`` words are hashed from each word
-that its own hash, or a long stretch without such a word, marks as a start. The marks
-depend on nothing but the words just before, so copies of a passage have the same ones,
-and every repeated run of ``WINDOW_WORDS + MOST_UNMARKED`` words holds a common window.
-Where a window occurs more than once in all documents, its first occurrence stays and
-the words of the others go. Up to ``MOST_UNMARKED`` words may stay at a passage's ends.
-
-All steps are DataFrame expressions. Windows are counted after a partial count in
-each task, so a passage in a third of all documents costs no task more than others.
+"""Removal of passages that repeat across documents, by windows of three lines.
+
+Texts are cut into short lines at line breaks, at the ends of sentences and after words
+that their own hash picks (one in ``CUT_ONE_IN``). Such cuts depend on nothing but the
+words, so copies of a passage have the same lines wherever they stand, even in
+mid-sentence. Every three consecutive lines are one window; where a window occurs more
+than once in all documents, its first occurrence stays and the lines of the others go.
+Up to a few words may stay at a passage's ends.
+
+All steps are DataFrame expressions. Each line is hashed once. Windows are counted by
+their hash alone, after a partial count in each task, and only those that repeat are
+looked at again with their places, so what is stored follows the repeated text. A
+passage in a third of all documents costs no task more than others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,176 +22,170 @@ from taxilens.operators.joins import bounded_broadcast
 from taxilens.storage import StepTables
 
 WINDOW_LINES = 3
-#: Windows with fewer characters, such as three one-word sentences, repeat by chance.
-MIN_WINDOW_CHARS = 60
-WINDOW_WORDS = 25
-#: One word in so many starts a window by its hash, and so does every word after
-#: ``MOST_UNMARKED`` others that don't.
-MARKED_ONE_IN = 6
-MOST_UNMARKED = 24
+#: Repeated runs with fewer characters, such as three one-word lines, repeat by chance.
+MIN_REPEATED_CHARS = 60
+#: Runs of more lines than this are long enough whatever they hold.
+SURELY_LONG = 20
+CUT_ONE_IN = 4
 LINE_END = r"\n|[.!?] "
-#: Cuts after a line break, and after the space that follows the end of a sentence.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
-#: Cuts before each word; the pieces put together are the text.
-WORD_STARTS = r"(?<=\s)(?=\S)"
-SPACES = " \t\n\x0b\f\r"
-
-
-def _line_windows(lines: Column) -> Column:
-    """(hash, by_line, first, last) of every three lines, counted without blank ones."""
-    size = F.greatest(F.size(lines) - WINDOW_LINES + 1, F.lit(0))
-    side_by_side = F.arrays_zip(*(F.slice(lines, k + 1, size).alias(f"line{k}") for k in range(WINDOW_LINES)))
-
-    def window(x: Column, at: Column) -> Column:
-        rows = [x[f"line{k}"] for k in range(WINDOW_LINES)]
-        chars = sum((F.length(r) for r in rows), F.lit(0))
-        return F.when(chars >= MIN_WINDOW_CHARS, _window(F.xxhash64(*rows), True, at, at + WINDOW_LINES - 1))
-
-    return F.filter(F.transform(side_by_side, window), lambda w: w.isNotNull())
-
-
-def _window(key: Column, by_line: bool, first: Column, last: Column) -> Column:
-    return F.struct(key.alias("hash"), F.lit(by_line).alias("by_line"), first.alias("first"), last.alias("last"))
-
+#: Stands after each line while texts are cut; texts that hold it are escaped.
+CUT, ESCAPE = "\x01", "\x02"
+#: The filter of repeated windows has 64 times so many bits, whatever the size of the corpus.
+FILTER_WORDS = 1 << 20
 
-def _marked(hashes: Column) -> Column:
-    """The positions of the words that start a window by their own hash."""
-    return F.filter(F.transform(hashes, lambda h, i: F.when(h % MARKED_ONE_IN == 0, i)), lambda i: i.isNotNull())
 
+def _with_lines(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``lines`` of their ``text``. Put together and read by ``_restored``, they are the text.
 
-def _word_windows(hashes: Column, marked: Column) -> Column:
-    """(hash, by_line, first, last) of the windows from marked words and from those after too many unmarked ones."""
-    gaps = F.zip_with(
-        F.concat(F.array(F.lit(-1)), marked), F.concat(marked, F.array(F.size(hashes))), lambda a, b: _span(a, b)
+    Arrays that a lambda looks into are columns of their own here and below: an expression
+    would be worked out again for every element.
+    """
+    escaped = F.replace(F.replace("text", F.lit(ESCAPE), F.lit(ESCAPE + "b")), F.lit(CUT), F.lit(ESCAPE + "a"))
+    words = F.split(F.replace(escaped, F.lit("\n"), F.lit("\n ")), " ")
+
+    def marked(word: Column, before: Column) -> Column:
+        # A word that repeats the one before is cut off too: one word over and over would have no other cuts.
+        ends = (F.xxhash64(word) % CUT_ONE_IN == 0) | (word == before)
+        for end in "\n.!?":
+            ends = ends | word.endswith(end)
+        return F.when(ends, F.concat(word, F.lit(CUT))).otherwise(word)
+
+    marks = F.zip_with("words", F.concat(F.array(F.lit(None).cast("string")), "words"), marked)
+    return rows.withColumn("words", words).withColumn("lines", F.split(F.array_join(marks, " "), CUT)).drop("words")
+
+
+def _restored(lines: Column) -> Column:
+    """The text that lines were cut from."""
+    text = F.replace(F.array_join(lines, ""), F.lit("\n "), F.lit("\n"))
+    return F.replace(F.replace(text, F.lit(ESCAPE + "a"), F.lit(CUT)), F.lit(ESCAPE + "b"), F.lit(ESCAPE))
+
+
+def _windows(rows: DataFrame) -> DataFrame:
+    """(doc, row_key, first, window): the hash of every three consecutive lines and the first one's position."""
+    hashes = F.col("hashes")
+    window = F.transform(
+        hashes,
+        lambda h, i: F.when(
+            i + WINDOW_LINES <= F.size(hashes), F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, WINDOW_LINES)))
+        ),
+    )
+    return (
+        _with_lines(rows)
+        .select("doc", "row_key", F.transform("lines", lambda line: F.xxhash64(F.trim(line))).alias("hashes"))
+        # Not posexplode, whose filter on empty arrays would work out the windows once more.
+        .select("doc", "row_key", F.posexplode_outer(window).alias("first", "window"))
+        .where("window IS NOT NULL")
     )
-    long = F.filter(gaps, lambda g: g["last"] - g["first"] > MOST_UNMARKED + 1)
-    more = F.flatten(F.transform(long, lambda g: F.sequence(g["first"] + MOST_UNMARKED + 1, g["last"] - 1)))
-    starts = F.filter(F.concat(marked, more), lambda i: i + WINDOW_WORDS <= F.size(hashes))
 
-    def window(i: Column) -> Column:
-        # Single elements, as a slice within a lambda copies the whole array.
-        key = F.xxhash64(*(F.get(hashes, i + k) for k in range(WINDOW_WORDS)))
-        return _window(key, False, i, i + WINDOW_WORDS - 1)
 
-    return F.transform(starts, window)
+def _filter_word(window: Column) -> Column:
+    return F.pmod(F.shiftright(window, 6), F.lit(FILTER_WORDS))
 
 
-def _span(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("first"), last.alias("last"))
+def _filter_bit(window: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(window, F.lit(64)).cast("int"))
 
 
-def _between(words: Column, first: Column, last: Column) -> Column:
-    return F.array_join(F.slice(words, first + 1, last - first + 1), "")
+def _runs(firsts: Column) -> Column:
+    """(first, last) line of each run of lines that windows with these sorted first lines cover."""
+    reach = WINDOW_LINES - 1
 
+    def edges(step: int) -> Column:
+        def edge(x: Column, i: Column) -> Column:
+            apart = F.abs(F.get(firsts, i + step) - x) > WINDOW_LINES
+            return F.when(F.coalesce(apart, F.lit(True)), x + (reach if step > 0 else 0))
 
-def _line_bounds(words: Column) -> Column:
-    """The last word of each line that isn't blank, after the position before the first line."""
-    blank = F.rtrim(F.get(words, F.lit(0)), F.lit(SPACES)) == ""
-    before = F.when(blank, 0).otherwise(-1)
-    last = F.size(words) - 1
+        return F.filter(F.transform(firsts, edge), lambda x: x.isNotNull())
 
-    def end(word: Column, i: Column) -> Column:
-        ends = (i == last) | word.contains("\n") | word.contains(". ") | word.contains("! ") | word.contains("? ")
-        return F.when(ends & ((i > 0) | ~blank), i)
+    return F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
 
-    return F.concat(F.array(before), F.filter(F.transform(words, end), lambda i: i.isNotNull()))
 
+def _ends_sentence(line: Column) -> Column:
+    return F.coalesce(F.rtrim(line, F.lit(" ")).rlike(r"[.!?\n]\z"), F.lit(False))
 
-def _merged(spans: Column) -> Column:
-    """Sorted (first, last) spans with those that touch or overlap made one."""
-    none = F.filter(spans, lambda _: F.lit(False))
 
-    def add(done: Column, span: Column) -> Column:
-        top = F.get(done, F.size(done) - 1)
-        wider = F.struct(top["first"].alias("first"), F.greatest(top["last"], span["last"]).alias("last"))
-        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(wider))
-        return F.when((F.size(done) > 0) & (top["last"] + 1 >= span["first"]), joined).otherwise(
-            F.concat(done, F.array(span))
-        )
+def _without_cuts(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``kept`` text and the number of lines ``removed``; null where nothing is cut.
 
-    return F.aggregate(spans, none, add)
+    ``firsts`` has the sorted first lines of a text's surplus windows. The work follows a
+    text's length, not the number of its cuts.
+    """
+    lines, cuts = F.col("lines"), F.col("cuts")
+
+    def long_enough(cut: Column) -> Column:
+        own = (F.when(cut["first"] + k <= cut["last"], F.length(F.get(lines, cut["first"] + k))) for k in range(SURELY_LONG))
+        chars = sum((F.coalesce(n, F.lit(0)) for n in own), F.lit(0))
+        return (cut["last"] - cut["first"] >= SURELY_LONG) | (chars >= MIN_REPEATED_CHARS)
+
+    # Which lines go, told by lengths that alternate: lines that stay, lines that are cut, and so on.
+    gone = F.flatten(
+        F.zip_with(
+            F.concat(F.array(F.lit(-1)), cuts["last"]),
+            F.concat(cuts, F.array(F.struct(F.size(lines).alias("first"), (F.size(lines) - 1).alias("last")))),
+            lambda before, cut: F.concat(
+                F.array_repeat(F.lit(False), cut["first"] - before - 1),
+                F.array_repeat(F.lit(True), cut["last"] - cut["first"] + 1),
+            ),
+        )
+    )
+    stays = F.zip_with("lines", "gone", lambda line, cut: F.when(~cut, line))
+    ended = F.filter(F.zip_with("lines", "gone", lambda line, cut: cut & _ends_sentence(line)), lambda x: x)
+    open_ended = F.filter(cuts, lambda cut: ~_ends_sentence(F.get(lines, cut["last"])))
+    # The space before the first line that stays goes with the lines before it.
+    text = F.when(F.get(cuts, F.lit(0))["first"] == 0, F.regexp_replace("joined", "^ ", "")).otherwise(F.col("joined"))
+    return (
+        _with_lines(rows)
+        .withColumn("cuts", F.filter(_runs(F.col("firsts")), long_enough))
+        .withColumn("gone", gone)
+        .withColumn("joined", F.when(F.size("cuts") > 0, _restored(stays)))
+        .withColumn("kept", text)
+        .withColumn("removed", F.when(F.size("cuts") > 0, F.size(ended) + F.size(open_ended)))
+        .drop("lines", "cuts", "gone", "joined")
+    )
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text, and ``n_lines`` and ``n_removed`` besides.
 
     The first occurrence is the one in the document with the smallest id, and in
-    it the earliest. ``n_removed`` counts the lines that each cut takes words from.
-    Null and empty texts stay as they are. Rows that repeat both id and text count
+    it the earliest. ``n_lines`` and ``n_removed`` count line breaks and ends of
+    sentences, in the text and in what is cut from it; they take the place of input
+    columns with these names, all other columns stay. Null and empty texts stay as they
+    are, and texts of any length are read whole. Rows that repeat both id and text count
     as one document, and keep or lose the same words. A null id comes before all others.
     """
     steps = StepTables(docs.sparkSession, "line-dedup")
-    row_key = F.xxhash64(F.col(id_col), F.col(text_col))
-    text_lines = F.transform(F.split(text_col, LINE_ENDS), lambda line: F.trim(F.translate(line, SPACES, " " * 6)))
-    text_words = F.split(F.rtrim(F.col(text_col), F.lit(SPACES)), r"\s+")
-    windows = steps.put(
-        docs.where(F.col(text_col).isNotNull())
-        .select(
-            F.col(id_col).alias("doc"),
-            row_key.alias("row_key"),
-            F.filter(text_lines, lambda line: line != "").alias("lines"),
-            F.transform(text_words, lambda w: F.xxhash64(w)).alias("hashes"),
-        )
-        .withColumn("marked", _marked(F.col("hashes")))
-        .select(
-            "doc",
-            "row_key",
-            # Not explode, whose filter on empty arrays would work out the windows once more for each reference.
-            F.explode_outer(
-                F.concat(_line_windows(F.col("lines")), _word_windows(F.col("hashes"), F.col("marked")))
-            ).alias("window"),
-        )
-        .where("window IS NOT NULL")
-        .select("doc", "row_key", "window.*")
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    windows = _windows(source.where("text IS NOT NULL").withColumn("row_key", F.xxhash64("doc", "text")))
+
+    repeated = windows.groupBy("window").count().where("count > 1")
+    bit = _filter_bit(F.col("window"))
+    bits = steps.put(repeated.groupBy(_filter_word(F.col("window")).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    # Whatever passes the filter by chance is found once below, and stays.
+    copies = steps.put(
+        windows.withColumn("word", _filter_word(F.col("window")))
+        .join(F.broadcast(bits), "word")  # at most FILTER_WORDS rows
+        .where(F.col("bits").bitwiseAND(bit) != 0)
+        .select("window", "doc", "row_key", "first")
     )
-    repeated = steps.put(windows.groupBy("hash").count().where("count > 1").select("hash"))
-    copies = steps.put(windows.join(bounded_broadcast(repeated), "hash"))
     place = F.struct("doc", "row_key", "first")
     # Stored, so that a join with one very common window can be split over tasks.
-    originals = steps.put(copies.groupBy("hash").agg(F.min(place).alias("original")))
-    surplus = (
-        copies.join(bounded_broadcast(originals), "hash")
-        .where(~place.eqNullSafe(F.col("original")))
-        .groupBy(F.col("row_key").alias("_row_key"))
-        .agg(F.collect_set(F.struct("by_line", "first", "last")).alias("_surplus"))
-    )
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    words, bounds, cuts = F.col("_words"), F.col("_bounds"), F.col("_cuts")
-
-    def in_words(s: Column) -> Column:
-        by_line = _span(F.get(bounds, s["first"]) + 1, F.get(bounds, s["last"] + 1))
-        return F.when(s["by_line"], by_line).otherwise(_span(s["first"], s["last"]))
-
-    kept = F.zip_with(
-        F.concat(F.array(F.lit(-1)), cuts["last"]),
-        F.concat(cuts["first"], F.array(F.size(words))),
-        lambda last, first: _between(words, last + 1, first - 1),
+    originals = steps.put(
+        copies.groupBy("window").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-
-    def lines_cut(n: Column, cut: Column) -> Column:
-        gone = F.rtrim(_between(words, cut["first"], cut["last"]), F.lit(SPACES))
-        return n + F.regexp_count(gone, F.lit(LINE_END)) + 1
-
-    # Stored, so that filters on the result don't repeat the cuts.
-    cut_texts = steps.put(
-        docs.select(row_key.alias("_row_key"), F.col(text_col).alias("_text"))
-        .join(surplus, "_row_key")
-        .withColumn("_words", F.split("_text", WORD_STARTS))
-        .withColumn("_bounds", _line_bounds(words))
-        .withColumn("_spans", F.array_sort(F.transform("_surplus", in_words)))
-        .withColumn("_cuts", _merged(F.col("_spans")))
-        .select(
-            "_row_key", F.array_join(kept, "").alias("_kept"), F.aggregate(cuts, F.lit(0), lines_cut).alias("_removed")
-        )
-        .dropDuplicates(["_row_key"])
+    surplus = steps.put(
+        copies.join(bounded_broadcast(originals), "window")
+        .where(~place.eqNullSafe(F.col("original")))
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set("first")).alias("firsts"))
     )
-    text = F.coalesce("_kept", text_col)
-    return (
-        docs.select(*columns, row_key.alias("_row_key"))
-        .join(cut_texts, "_row_key", "left")
-        .select(
-            *(text.alias(c) if c == text_col else F.col(c) for c in columns),
-            F.coalesce(F.regexp_count(text_col, F.lit(LINE_END)) + 1, F.lit(0)).alias("n_lines"),
-            F.coalesce("_removed", F.lit(0)).alias("n_removed"),
-        )
+    steps.release(keep=[surplus])
+    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(id_col, text_col).alias("row_key"))
+    text = F.col("row")[text_col]
+    joined = rows.join(surplus, "row_key", "left").withColumn("text", F.when(F.col("firsts").isNotNull(), text))
+    return _without_cuts(joined).select(
+        *(F.coalesce("kept", text).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns),
+        F.coalesce(F.regexp_count(text, F.lit(LINE_END)) + 1, F.lit(0)).alias("n_lines"),
+        F.coalesce("removed", F.lit(0)).alias("n_removed"),
     )
