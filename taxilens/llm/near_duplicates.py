@@ -16,7 +16,10 @@ is whatever links connect.
 4. The joint likelihood of both sketches discards pairs that are far below the
    threshold, and the full sets decide about the rest.
 5. Buckets that still span several groups choose other leaders and go through
-   steps 3 and 4 again, until ``QUIET_ROUNDS`` rounds in a row find no new link.
+   steps 3 and 4 again, until a round finds no new link.
+6. The nodes of buckets that are still undecided, such as texts on one template that
+   are almost alike, are joined on their rarest shingles. Two sets that reach the
+   threshold always share one of these, so no link between such nodes is missed.
 
 Two sets at a similarity of 0.8 share no band with a probability of 5e-8.
 """
@@ -47,8 +50,8 @@ RATE = 20.0
 DISCARD_MARGIN = 8.0
 #: Leaders of a bucket in the second round and later.
 LATER_LEADERS = 4
-#: Each round draws new leaders, so one that finds nothing may just have drawn badly.
-QUIET_ROUNDS = 2
+#: Counters of shingles that tell rare ones from common ones; several shingles may share one.
+COUNTERS = 1 << 20
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -191,21 +194,21 @@ def near_duplicates(
     )
     buckets = steps.put(nodes.select("node", F.explode(bands).alias("band")))
     links, groups = None, None
-    quiet = 0
     for turn in itertools.count():
         buckets = steps.put(_undecided(buckets, groups))
         if buckets.isEmpty():
             break
         pairs = _leader_pairs(buckets, turn)
         found = steps.put(_confirmed(steps, pairs, nodes, texts, shingle_words, similarity_percent))
-        if found.isEmpty():
-            quiet += 1
-            if quiet == QUIET_ROUNDS:
-                break
-            continue
-        quiet = 0
-        links = found if links is None else links.union(found)
-        groups = connected_components(spark, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        last = found.isEmpty()
+        if last:
+            pairs = _pairs_by_rare_shingles(steps, buckets, nodes, texts, shingle_words, similarity_percent)
+            found = steps.put(_confirmed(steps, pairs, nodes, texts, shingle_words, similarity_percent))
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected_components(spark, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        if last:
+            break
     if groups is None:
         groups = nodes.select("node", F.col("node").alias("component")).limit(0)
     grouped = nodes.join(groups, "node", "left").select(
@@ -260,6 +263,73 @@ def _leader_pairs(buckets: DataFrame, turn: int) -> DataFrame:
     )
 
 
+def _shingle_counts(size: int):
+    """How often each counter's shingles occur in a task's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for _, words in slices(batches):
+            hashes, _ = shingle_sets(words, size)
+            counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    return run
+
+
+def _rarest(size: int, percent: int, counts: np.ndarray):
+    """Each set's rarest shingles, as many as a similar set has to share one of.
+
+    Two sets at the threshold share ``percent`` of the larger one. The smaller one shares
+    even more of itself, so that fewer of its shingles are enough (``few``).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in slices(batches):
+            hashes, sizes = shingle_sets(words, size)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((hashes, counts[(hashes % np.uint64(COUNTERS)).astype(np.int64)], owner))
+            place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            many = sizes + (-percent * sizes // 100) + 1
+            few = sizes + (-2 * percent * sizes // (100 + percent)) + 1
+            kept = place < many[owner]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node").take(pa.array(owner[kept])),
+                    pa.array(hashes[order][kept].view(np.int64)),
+                    pa.array((place < few[owner])[kept]),
+                ],
+                ["node", "shingle", "few"],
+            )
+
+    return run
+
+
+def _pairs_by_rare_shingles(
+    steps: StepTables, buckets: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """All pairs (a, b) of nodes in undecided buckets and different groups that may reach the similarity."""
+    left = steps.put(buckets.select("node", "component").distinct().join(nodes.select("node", "row_key", "size"), "node"))
+    own = texts.join(bounded_broadcast(left.select("row_key", "node")), "row_key").dropDuplicates(["node"])
+    own = steps.put(own.select("node", "text"))
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counted = own.mapInArrow(_shingle_counts(size), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = counted.toArrow()  # at most COUNTERS rows
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    rare = own.mapInArrow(_rarest(size, percent, counts), "node binary, shingle long, few boolean")
+    rare = steps.put(rare.join(left.select("node", "size", F.xxhash64("component").alias("of")), "node"))
+    small, large = (rare.select("shingle", "few", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "of"))) for x in "ab")
+    in_order = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("node_a") < F.col("node_b")))
+    return (
+        small.where("few")
+        .drop("few")
+        .join(large.drop("few"), "shingle")
+        .where(in_order & (F.col("of_a") != F.col("of_b")) & (F.col("size_a") * 100 >= F.col("size_b") * percent))
+        .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
+        .distinct()
+    )
+
+
 def _confirmed(
     steps: StepTables, pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int
 ) -> DataFrame:
