@@ -318,13 +318,23 @@ def _pairs_by_rare_shingles(
     counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
     rare = own.mapInArrow(_rarest(size, percent, counts), "node binary, shingle long, few boolean")
     rare = steps.put(rare.join(left.select("node", "size", F.xxhash64("component").alias("of")), "node"))
-    small, large = (rare.select("shingle", "few", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "of"))) for x in "ab")
-    in_order = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("node_a") < F.col("node_b")))
+    # Groups meet before their nodes do: a large group of copies, all linked, gives no pairs within itself.
+    groups = rare.select("shingle", "of").distinct()
+    meets = (
+        groups.withColumnRenamed("of", "of_a")
+        .join(groups.withColumnRenamed("of", "of_b"), "shingle")
+        .where(F.col("of_a") != F.col("of_b"))
+    )
+    small, large = (
+        rare.select("shingle", "few", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "of"))) for x in "ab"
+    )
+    in_order = F.struct("size_a", "node_a") < F.struct("size_b", "node_b")
     return (
         small.where("few")
         .drop("few")
-        .join(large.drop("few"), "shingle")
-        .where(in_order & (F.col("of_a") != F.col("of_b")) & (F.col("size_a") * 100 >= F.col("size_b") * percent))
+        .join(meets, ["shingle", "of_a"])
+        .join(large.drop("few"), ["shingle", "of_b"])
+        .where(in_order & (F.col("size_a") * 100 >= F.col("size_b") * percent))
         .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
         .distinct()
     )
