@@ -184,8 +184,13 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(id_col, text_col).alias("row_key"))
     text = F.col("row")[text_col]
     joined = rows.join(surplus, "row_key", "left").withColumn("text", F.when(F.col("firsts").isNotNull(), text))
-    return _without_cuts(joined).select(
-        *(F.coalesce("kept", text).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns),
-        F.coalesce(F.regexp_count(text, F.lit(LINE_END)) + 1, F.lit(0)).alias("n_lines"),
-        F.coalesce("removed", F.lit(0)).alias("n_removed"),
+    # Stored, as filters on the result would otherwise be moved below the cuts and repeat them for every line.
+    result = steps.put(
+        _without_cuts(joined).select(
+            *(F.coalesce("kept", text).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns),
+            F.coalesce(F.regexp_count(text, F.lit(LINE_END)) + 1, F.lit(0)).alias("n_lines"),
+            F.coalesce("removed", F.lit(0)).alias("n_removed"),
+        )
     )
+    steps.release(keep=[result])
+    return result
