@@ -287,6 +287,10 @@ def region_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return graphs.region_pagerank(spark, tables.trips(spark, root))
 
 
+def expected_shift_income(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.expected_shift_income(spark, tables.trips(spark, root))
+
+
 def hop_distance_from_region(spark: SparkSession, root: str) -> DataFrame:
     return graphs.hop_distance_from_region(spark, tables.trips(spark, root))
 

@@ -23,7 +23,7 @@ from taxilens.storage import StepTables
 BROADCAST_NODE_LIMIT = 2_000_000
 
 
-def _node_side(n_nodes: int):
+def node_side(n_nodes: int):
     """Broadcasts a per-node table when the node count is within the limit."""
     if n_nodes <= BROADCAST_NODE_LIMIT:
         return F.broadcast
@@ -53,7 +53,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     labels = steps.put(graph_nodes(edges).select("node", F.col("node").alias("component")))
-    side = _node_side(labels.count())
+    side = node_side(labels.count())
     while True:
         offered = (
             undirected.join(side(labels.withColumnRenamed("node", "src")), "src")
@@ -87,7 +87,7 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: DataFrame) -> DataFr
     `node`) to every reachable node; the source has 0."""
     steps = StepTables(spark, "hops")
     links = steps.put(edges.select("src", "dst").distinct())
-    side = _node_side(graph_nodes(links).count())
+    side = node_side(graph_nodes(links).count())
     visited = steps.put(source.select("node", F.lit(0).alias("hops")))
     frontier = visited
     for step in count(1):
@@ -187,7 +187,7 @@ def pagerank(
     n = F.lit(float(n_nodes))
     ranks = steps.put(nodes.select("node", "dangling", (F.lit(1.0) / n).alias("rank")))
     d = F.lit(float(damping))
-    side = _node_side(n_nodes)
+    side = node_side(n_nodes)
     for step in count(1):
         spread = (
             norm.join(side(ranks.select(F.col("node").alias("src"), "rank")), "src")

@@ -65,3 +65,50 @@ def region_reach_counts(spark: SparkSession, trips: DataFrame, k: int = 2) -> Da
     """Per region: other regions one hop away and within k hops."""
     r = graph.reach_within(spark, stored_route_graph(spark, trips), k)
     return r.select(F.col("node").alias("region"), "reach_1", "reach_k")
+
+
+QUARTER_HOUR_SECONDS = 900
+
+
+def expected_shift_income(spark: SparkSession, trips: DataFrame, hours: int = 8) -> DataFrame:
+    """Per pickup region: its trips, and the income to expect from a shift of `hours` that begins there.
+
+    A driver takes any trip from the region they are in, each equally likely, earns its
+    total and goes on from where it ends, until the time is up or no trip starts there.
+
+    Trips are summed once to legs: (pickup, dropoff, quarter hours taken). The income for
+    each further quarter hour then follows from the shorter shifts at the legs' ends, so
+    every step reads the legs and one row per region, however many trips there are.
+    """
+    steps, shift = StepTables(spark, "shift-income"), 4 * hours
+    known = trips.where(present("pickup_region") & present("dropoff_region") & (F.col("trip_seconds") > 0))
+    taken = F.least(F.ceil(F.col("trip_seconds") / QUARTER_HOUR_SECONDS), F.lit(shift))
+    legs = steps.put(
+        known.where(F.col("trip_total").isNotNull())
+        .groupBy(F.col("pickup_region").alias("src"), F.col("dropoff_region").alias("dst"), taken.cast("int").alias("quarters"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("trip_total").alias("total"))
+    )
+    # `income` holds the expected income of a shift of 0, 1, 2 ... quarter hours.
+    regions = steps.put(
+        legs.groupBy("src")
+        .agg(F.sum("n").alias("trips"), F.sum("total").cast("double").alias("total"))
+        .withColumn("income", F.array(F.lit(0.0)))
+    )
+    side = graph.node_side(regions.count())
+    for quarters in range(1, shift + 1):
+        onward = (
+            legs.where(F.col("quarters") < quarters)
+            .join(side(regions.select(F.col("src").alias("dst"), "income")), "dst")
+            .groupBy("src")
+            .agg(F.sum(F.col("n") * F.get("income", quarters - F.col("quarters"))).alias("onward"))
+        )
+        earned = (F.col("total") + F.coalesce("onward", F.lit(0.0))) / F.col("trips")
+        regions = steps.put(
+            regions.join(side(onward), "src", "left").select(
+                "src", "trips", "total", F.concat("income", F.array(earned)).alias("income")
+            )
+        )
+    steps.release(keep=[regions])
+    return regions.select(
+        F.col("src").alias("pickup_region"), "trips", F.get("income", F.lit(shift)).alias("shift_income")
+    )

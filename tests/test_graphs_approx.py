@@ -1,11 +1,14 @@
 import math
 from collections import defaultdict, deque
+from decimal import Decimal
+from functools import lru_cache
 
 import duckdb
 import numpy as np
 import pytest
 
 from taxilens import jobs
+from taxilens.plans.graphs import expected_shift_income
 from tests.conftest import sf_dir
 
 PRESENT = "pickup_region IS NOT NULL AND pickup_region <> '' AND dropoff_region IS NOT NULL AND dropoff_region <> ''"
@@ -197,3 +200,37 @@ def test_components_on_a_long_chain(spark):
     got = {r["node"]: r["component"] for r in graph.connected_components(spark, df).collect()}
     assert all(got[i] == "n000" for i in ids)
     assert got["solo"] == "solo" and got["x"] == "x" and got["y"] == "x"
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_shift_income_matches_recursion(spark, sf):
+    root = sf_dir(sf)
+    rows = duckdb.execute(
+        f"""SELECT pickup_region, dropoff_region, trip_total::DOUBLE, ceil(trip_seconds / 900)::INT
+            FROM read_parquet('{root}/taxi_trips.parquet')
+            WHERE {PRESENT} AND trip_total IS NOT NULL AND trip_seconds > 0"""
+    ).fetchall()
+    trips = defaultdict(list)
+    for region, *trip in rows:
+        trips[region].append(trip)
+
+    @lru_cache(None)
+    def income(region, left):
+        own = trips.get(region)
+        if left <= 0 or not own:
+            return 0.0
+        return sum(total + income(end, left - taken) for end, total, taken in own) / len(own)
+
+    got = {r.pickup_region: (r.trips, r.shift_income) for r in jobs.expected_shift_income(spark, root).collect()}
+    assert got == {r: (len(own), pytest.approx(income(r, 32), rel=1e-9)) for r, own in trips.items()}
+
+
+def test_shift_income_by_hand(spark):
+    rows = [("a", "b", 10, 900), ("a", "a", 20, 901), ("b", "c", 7, 5000), ("b", "", 99, 60), ("c", "a", None, 60), ("c", "a", 5, 0)]
+    trips = spark.createDataFrame(
+        [(p, d, None if t is None else Decimal(t), Decimal(s)) for p, d, t, s in rows],
+        "pickup_region string, dropoff_region string, trip_total decimal(18,2), trip_seconds decimal(18,2)",
+    )
+    # From a, in four quarters: 10 and then b's 7, or 20 and then two more quarters from a, worth (10 + 7 + 20) / 2.
+    found = {r.pickup_region: tuple(r)[1:] for r in expected_shift_income(spark, trips, hours=1).collect()}
+    assert found == {"a": (2, pytest.approx((17 + 20 + 18.5) / 2)), "b": (1, 7.0)}
