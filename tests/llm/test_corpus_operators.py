@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from taxilens.llm import decontamination, main_text, packing, quality_gam, sharding, warc
+from taxilens.llm import decontamination, main_text, masked_lm, packing, quality_gam, sharding, warc
 from taxilens.llm.jobs import tokenizer_path
 from taxilens.llm.line_dedup import without_repeated_passages
 from taxilens.llm.masked_lm import pseudo_likelihood
@@ -283,6 +283,41 @@ def test_shuffled_text_is_less_likely(spark):
     assert (score[901].n_words, score[901].mean_log_likelihood) == (0, None)
 
 
+def test_likelihoods_tell_words_of_equal_frequency_apart(spark):
+    """In made-up texts of fixed pairs, all words are as frequent; two exchanged words still lower a score."""
+    rng = random.Random(4)
+    pairs = [(f"a{k}", f"b{k}") for k in range(12)]
+    rows = [(k, " ".join(w for _ in range(150) for w in rng.choice(pairs))) for k in range(1500)]
+    words = rows[0][1].split()
+    for k in range(1, 200, 4):
+        words[k], words[k + 2] = words[k + 2], words[k]
+    docs = spark.createDataFrame([*rows, (9000, " ".join(words))], "doc_id long, text string").coalesce(2)
+    score = {r.doc_id: r.log_likelihood for r in pseudo_likelihood(docs).where("doc_id IN (0, 9000)").collect()}
+    assert score[9000] < score[0] - 20
+
+
+def test_network_matches_plain_sums():
+    """Probabilities over all outputs add up to one, and slopes equal measured differences."""
+    rng = np.random.default_rng(1)
+    p = {k: x.astype(np.float64) for k, x in masked_lm.first_parameters(rng.integers(0, 50, masked_lm.OUTPUTS)).items()}
+    p["place"] += rng.normal(0, 0.1, p["place"].shape)
+    p["group"] += rng.normal(0, 0.1, p["group"].shape)
+    around = rng.integers(0, masked_lm.OUTPUTS, (1, 2 * masked_lm.REACH))
+    every = np.arange(masked_lm.OUTPUTS)
+    assert np.exp(masked_lm.predict(p, np.repeat(around, len(every), 0), every)).sum() == pytest.approx(1, abs=1e-5)
+    around, own = rng.integers(0, 90, (40, 2 * masked_lm.REACH)), rng.integers(0, 90, 40)
+    slopes = {}
+    masked_lm.predict(p, around, own, slopes)
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        losses = []
+        for step in (1e-4, -1e-4):
+            moved = p[name].copy()
+            moved[at] += step
+            losses.append(-masked_lm.predict(p | {name: moved}, around, own).mean())
+        assert slope[at] == pytest.approx((losses[0] - losses[1]) / 2e-4, rel=1e-3)
+
+
 def test_empty_tables(empty):
     labels = empty.selectExpr("doc_id", "1 AS quality")
     for result in (
