@@ -16,14 +16,14 @@ neighbours, add up to the document's score. Junk is unlikely in its own context.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.words import Words, slices
+from taxilens.llm.words import Words, slices, summed
 
 #: Buckets per square root of the corpus's bytes, as vocabularies grow: 80 million at 100 TB.
 BUCKETS_PER_ROOT, LEAST_BUCKETS = 8, 1 << 16
@@ -42,20 +42,6 @@ def _buckets(words: Words, n: int) -> np.ndarray:
     return ((words.hashes(lower=True) >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
 
 
-def _summed(docs: DataFrame, size: int, cells: Callable[[Iterator[Words]], np.ndarray]) -> np.ndarray:
-    """The sum over all tasks of the ``size`` numbers that ``cells`` makes of each task's texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = cells(words for _, words in slices(batches))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["cell", "x"])
-
-    rows = docs.mapInArrow(run, "cell long, x double").groupBy("cell").agg(F.sum("x").alias("x")).toPandas()
-    out = np.zeros(size)
-    out[rows["cell"].to_numpy(dtype=np.int64)] = rows["x"].to_numpy(dtype=np.float64)
-    return out
-
-
 def word_outputs(counts: np.ndarray) -> np.ndarray:
     """The output of each bucket: one each for the frequent ones, the rare ones many together."""
     order = np.argsort(-counts, kind="stable")
@@ -182,7 +168,7 @@ def trained(texts: DataFrame, start: Parameters, output_of: np.ndarray) -> Param
             return np.append((_packed(p) - _packed(start)).astype(np.float64) * n, n)
 
         own_part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part)
-        change = _summed(own_part, size + 1, learn)
+        change = summed(own_part, size + 1, learn)
         start = _unpacked(_packed(start) + change[:-1] / max(change[-1], 1), start)
     return start
 
@@ -205,7 +191,7 @@ def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             total += np.bincount(_buckets(words, buckets), minlength=buckets)
         return total
 
-    counts = _summed(texts, buckets, count)
+    counts = summed(texts, buckets, count)
     output_of = word_outputs(counts)
     p = trained(texts, first_parameters(np.bincount(output_of, counts, OUTPUTS)), output_of)
     smooth = counts + 0.5

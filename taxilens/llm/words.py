@@ -8,11 +8,13 @@ the cost is a few nanoseconds a byte and the memory a few times the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Text bytes that are scanned at once; a longer text is scanned on its own.
 SLICE_BYTES = 512 << 10
@@ -169,3 +171,17 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             own = bounds[first : last + 1]
             yield batch.slice(first, last - first), scan(data[own[0] : own[-1]], own - own[0])
             first = last
+
+
+def summed(docs: DataFrame, size: int, cells: Callable[[Iterator[Words]], np.ndarray]) -> np.ndarray:
+    """The sum over all tasks of the ``size`` numbers that ``cells`` makes of each task's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = cells(words for _, words in slices(batches))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["cell", "x"])
+
+    rows = docs.mapInArrow(run, "cell long, x double").groupBy("cell").agg(F.sum("x").alias("x")).toPandas()
+    out = np.zeros(size)
+    out[rows["cell"].to_numpy(dtype=np.int64)] = rows["x"].to_numpy(dtype=np.float64)
+    return out

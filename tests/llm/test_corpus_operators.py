@@ -9,6 +9,8 @@ from base64 import b32encode
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,6 +20,7 @@ from taxilens.llm.line_dedup import without_repeated_passages
 from taxilens.llm.masked_lm import pseudo_likelihood
 from taxilens.llm.near_duplicates import near_duplicates
 from taxilens.llm.quality_rules import quality_votes
+from taxilens.llm.words import scan, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -121,6 +124,50 @@ def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_rewordings_match_looking_everywhere(spark):
+    """Made-up items with up to half of their words replaced, at all offsets, against the final rules at every place."""
+    rng = random.Random(12)
+    common = made_up(50, 40).replace(".", "").split()
+
+    def prose(n):
+        return [rng.choice(common) if rng.random() < 0.4 else made_up(rng.randrange(10**6), 1) for _ in range(n)]
+
+    bench = [prose(rng.randint(15, 60)) for _ in range(40)]
+    for words in bench:
+        words[-6] = "ends."  # the last five words are the answer
+    texts, asked = [], []
+    for k in range(400):
+        keep = rng.choice([0.55, 0.6, 0.7, 0.8])
+        item = [w if rng.random() < keep else prose(1)[0] for w in bench[k % 40][:-5]] + bench[k % 40][-5:]
+        texts.append(" ".join(prose(k % 48) + item + prose(rng.randrange(60))))
+    items = decontamination.benchmark_items(pd.DataFrame({"item": range(40), "text": [" ".join(b) for b in bench]}))
+    words = scan(*text_bytes(pa.array(texts)))
+    hashes = words.hashes(lower=True)
+    for k in range(400):
+        own = hashes[words.firsts[k] : words.firsts[k + 1]]
+        if any(items[k % 40].in_text(own, near) for near in range(0, len(own), 16)):
+            asked.append((k, k % 40))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(b)) for k, b in enumerate(bench)], "item_id long, text string")
+    found = {(r.doc_id, i) for r in decontamination.contaminated(docs, benchmark).collect() for i in r["items"]}
+    assert len(asked) > 150
+    assert len(set(asked) - found) <= len(asked) // 100
+
+
+def test_term_directions_match_whole_decomposition(spark):
+    texts = [made_up(k % 9, 20 + k) for k in range(30)] + ["", None]
+    words = scan(*text_bytes(pa.array(texts)))
+    terms, term = np.unique(words.hashes(lower=True), return_inverse=True)
+    weights = np.linspace(1, 2, len(terms))
+    owner, passage, at = decontamination._passages(words.firsts)
+    matrix = np.zeros((len(owner), len(terms)))
+    np.add.at(matrix, (passage, term[at]), weights[term[at]])
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = decontamination.term_directions(docs, terms, weights)
+    values = np.linalg.svd(matrix, compute_uv=False)[:10]
+    assert np.linalg.norm(matrix @ found, axis=0)[:10] == pytest.approx(values, rel=1e-6)
+
+
 def test_common_subsequence_matches_table():
     rng = random.Random(5)
     for _ in range(50):
