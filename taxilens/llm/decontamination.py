@@ -35,7 +35,7 @@ BLOCK_ITEMS = 20_000
 #: A passage is two neighbouring half passages, and each half belongs to two passages.
 HALF_PASSAGE_WORDS = 16
 RANK, EXTRA, POWER_STEPS = 128, 16, 2
-MIN_COSINE = 0.45
+MIN_COSINE = 0.5
 #: Cosines that are held at once, and pairs of passage and item whose words are compared at once.
 BLOCK_COSINES, BLOCK_PAIRS = 1 << 21, 1 << 14
 #: Shares of an item's words that a document has to hold in order: enough alone, and
@@ -179,16 +179,28 @@ def term_directions(texts: DataFrame, terms: np.ndarray, weights: np.ndarray) ->
     """
 
     def there_and_back(x: np.ndarray) -> np.ndarray:
-        def product(slices_of_task: Iterator[Words]) -> np.ndarray:
+        def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(x)
-            for words in slices_of_task:
+            for _, words in slices(batches):
                 owner, passage, at = _passages(words.firsts)
                 term = np.searchsorted(terms, words.hashes(lower=True))[at]
                 folded = _times(weights[term], x, passage, term, len(owner))
                 total += _times(weights[term], folded, term, passage, len(terms))
-            return total.ravel()
-
-        return summed(texts, x.size, product).reshape(x.shape)
+            found = np.flatnonzero(total.any(axis=1))
+            ends = np.arange(len(found) + 1, dtype=np.int32) * x.shape[1]
+            rows = pa.ListArray.from_arrays(ends, total[found].ravel())
+            yield pa.RecordBatch.from_arrays([pa.array(found), rows], ["term", "x"])
+
+        # A term has one row for each task that reads the benchmark.
+        added = F.aggregate(
+            F.collect_list("x"),
+            F.array_repeat(F.lit(0.0), x.shape[1]),
+            lambda total, row: F.zip_with(total, row, lambda a, b: a + b),
+        )
+        rows = texts.mapInArrow(product, "term long, x array<double>").groupBy("term").agg(added.alias("x")).toPandas()
+        out = np.zeros_like(x)
+        out[rows["term"].to_numpy(dtype=np.int64)] = np.stack(rows["x"])
+        return out
 
     basis = np.random.Generator(np.random.PCG64(11)).normal(size=(len(terms), min(RANK + EXTRA, len(terms))))
     for _ in range(POWER_STEPS + 1):
