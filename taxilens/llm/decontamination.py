@@ -37,7 +37,7 @@ HALF_PASSAGE_WORDS = 16
 RANK, EXTRA, POWER_STEPS = 128, 16, 2
 MIN_COSINE = 0.5
 #: Cosines that are held at once, and pairs of passage and item whose words are compared at once.
-BLOCK_COSINES, BLOCK_PAIRS = 1 << 21, 1 << 14
+BLOCK_COSINES, BLOCK_PAIRS = 1 << 19, 1 << 12
 #: Shares of an item's words that a document has to hold in order: enough alone, and
 #: enough if as large a share of the last sentence is there as ``ANSWER_SHARE``.
 SHARE, SHARE_WITH_ANSWER, ANSWER_SHARE = 0.75, 0.55, 0.8
