@@ -19,6 +19,8 @@ from taxilens.storage import fresh_dir
 
 TRIP_KIND = "trip"
 QUARANTINE_KIND = "quarantine"
+#: Tasks over which the stored rows of one trip id may spread, a power of two.
+TRIP_PARTS = 4
 
 
 def ingest_feed(lines: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -95,21 +97,56 @@ def latest_feed_versions(feed_rows: DataFrame) -> DataFrame:
     return latest.select("_row.*")
 
 
+def distinct_by_trip(trips: DataFrame) -> DataFrame:
+    """The distinct trip rows, spread by trip id and ``_part``.
+
+    Joins on these two need no further shuffle of the rows. The parts divide a trip id
+    that carries a large share of the rows.
+    """
+    part = F.xxhash64("taxi_id", "start_ts", "trip_total").bitwiseAND(F.lit(TRIP_PARTS - 1))
+    return trips.select(*TRIP_COLUMNS, part.alias("_part")).repartition("trip_id", "_part").distinct()
+
+
+def in_all_parts(trip_ids: DataFrame) -> DataFrame:
+    """Each trip id with every ``_part`` that its rows can have."""
+    return trip_ids.select("trip_id", F.explode(F.array(*(F.lit(p).cast("bigint") for p in range(TRIP_PARTS)))).alias("_part"))
+
+
 def merge_feed(trips: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """The trip table after upserting the feed by trip id: each fed trip id
     holds exactly its latest feed version, other trip ids keep their distinct
     stored rows. Applying it again with the same feed changes nothing.
 
-    Stored rows are deduplicated first: exact repeats collapse map-side and
-    the shuffle is keyed by the whole row, so even a trip id carrying a large
-    share of the rows spreads over many tasks. The left-anti join on trip_id
-    then drops fed ids; adaptive execution splits that join where one id is
-    hot. Latest feed versions come from a `max_by` aggregate that also
+    Stored rows are shuffled once, both to drop exact repeats and to leave out
+    fed trip ids. Latest feed versions come from a `max_by` aggregate that
     combines map-side.
     """
-    latest = latest_feed_versions(feed_rows)
-    kept = trips.select(*TRIP_COLUMNS).distinct().join(latest.select("trip_id"), "trip_id", "left_anti")
-    return kept.unionByName(latest.select(*TRIP_COLUMNS))
+    return _upserted(trips, latest_feed_versions(feed_rows))
+
+
+def _upserted(trips: DataFrame, latest: DataFrame) -> DataFrame:
+    kept = distinct_by_trip(trips).join(in_all_parts(latest), ["trip_id", "_part"], "left_anti")
+    return kept.select(*TRIP_COLUMNS).unionByName(latest.select(*TRIP_COLUMNS))
+
+
+def _holds(trips: DataFrame, latest: DataFrame) -> bool:
+    """Whether upserting the latest feed versions would leave the trip rows as they are.
+
+    Rows are compared by 128 bits of hashes, so that only these are shuffled.
+    """
+    # Hashes pass over nulls, so which columns are null is hashed too.
+    values = [*TRIP_COLUMNS, *(F.col(c).isNull() for c in TRIP_COLUMNS)]
+    row = [F.xxhash64("trip_id").alias("id"), F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b")]
+    stored = trips.select(*row, F.lit(False).alias("fed"))
+    versions = (
+        stored.union(latest.select(*row, F.lit(True)))
+        .groupBy("id", "a", "b")
+        .agg(F.count_if(~F.col("fed")).alias("copies"), F.bool_or("fed").alias("fed"))
+    )
+    changed = versions.groupBy("id").agg(
+        F.max("copies").alias("most"), F.min("copies").alias("least"), F.bool_or("fed").alias("fed"), F.count("*").alias("rows")
+    ).where("most > 1 OR least = 0 OR (fed AND rows > 1)")
+    return changed.isEmpty()
 
 
 def merge_feed_into_table(spark: SparkSession, table: str, feed_rows: DataFrame, version_dir: str) -> DataFrame:
@@ -117,9 +154,15 @@ def merge_feed_into_table(spark: SparkSession, table: str, feed_rows: DataFrame,
 
     The merged rows are written once, to the new folder `version_dir`, and the
     table is then pointed at it. A run that fails before that leaves the table
-    as it was; the files of the version before stay where they are.
+    as it was; the files of the version before stay where they are. A table that
+    holds the feed already stays as it is.
     """
-    merge_feed(spark.table(table), feed_rows).write.parquet(version_dir)
+    versions = fresh_dir(spark, "feed-versions")
+    latest_feed_versions(feed_rows).write.parquet(versions)
+    latest = spark.read.schema(TRIP_SCHEMA).parquet(versions)
+    if _holds(spark.table(table), latest):
+        return spark.table(table)
+    _upserted(spark.table(table), latest).write.parquet(version_dir)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_dir}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)

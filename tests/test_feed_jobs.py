@@ -1,6 +1,7 @@
+import os
 import unicodedata
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
@@ -8,7 +9,7 @@ import pytest
 
 from taxilens import jobs
 from taxilens.plans import feeds
-from taxilens.schema import TRIP_COLUMNS
+from taxilens.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from taxilens.sources import feed
 from tests import feed_model
 from tests.conftest import normalized, sf_dir
@@ -184,3 +185,24 @@ def test_company_name_variants_match_model(spark, sf):
     got = [(r["normal_name"], tuple(r["spellings"]), r["trips"]) for r in jobs.company_name_variants(spark, root).collect()]
     assert sorted(got) == sorted(want)
     assert len(want) > 0
+
+
+def test_merging_a_feed_again_writes_nothing(spark, scratch_dir):
+    empty = {f.name: None for f in TRIP_SCHEMA}
+    stored = [empty | {"trip_id": i, "taxi_id": "x", "pickup_region": p} for i, p in (("a", "1"), ("a", "2"), ("b", "1"), ("b", "1"), ("c", "1"))]
+    arrival = {"received_at": datetime(2024, 1, 1), "feed_file": "f", "line_no": 1}
+    lineage = ", received_at timestamp_ntz, feed_file string, line_no bigint"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA)
+
+    def merge(version, region, dropoff=None):
+        rows = [tuple((empty | {"trip_id": "a", "taxi_id": "x", "pickup_region": region, "dropoff_region": dropoff} | arrival).values())]
+        got = feeds.merge_feed_into_table(spark, "merged_again", spark.createDataFrame(rows, schema + lineage), f"{scratch_dir}/{version}")
+        trips = sorted((r.trip_id, r.pickup_region, r.dropoff_region) for r in got.collect())
+        return trips, os.path.exists(f"{scratch_dir}/{version}")
+
+    spark.createDataFrame([tuple(r.values()) for r in stored], schema).write.option("path", f"{scratch_dir}/first").saveAsTable("merged_again")
+    rest = [("b", "1", None), ("c", "1", None)]
+    assert merge("second", "3") == ([("a", "3", None), *rest], True)
+    assert merge("third", "3") == ([("a", "3", None), *rest], False)
+    assert merge("fourth", None, "3") == ([("a", None, "3"), *rest], True)
+
