@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilens.plans.feeds import distinct_by_trip, in_all_parts
 from taxilens.schema import TRIP_COLUMNS
 
 REVENUE = "decimal(28,2)"
@@ -64,8 +65,11 @@ def revenue_restatement_history(trips: DataFrame, feed_rows: DataFrame) -> DataF
     """
     month = F.trunc("received_at", "month")
     delivered = _last_per_arrival(feed_rows.withColumn("arrival", month), "arrival")
-    stored = trips.select(*TRIP_COLUMNS).distinct()
-    fed = stored.join(delivered.select("trip_id").distinct(), "trip_id", "left_semi")
+    # Rows without a trip id can't be delivered again. Leaving them out here lets Spark
+    # shuffle the stored rows once for both of their uses.
+    stored = distinct_by_trip(trips.where("trip_id IS NOT NULL"))
+    nameless = trips.where("trip_id IS NULL").select(*TRIP_COLUMNS).distinct()
+    fed = stored.join(in_all_parts(delivered.select("trip_id").distinct()), ["trip_id", "_part"], "left_semi")
 
     def measured(row: str) -> list:
         return [
@@ -100,6 +104,7 @@ def revenue_restatement_history(trips: DataFrame, feed_rows: DataFrame) -> DataF
     # Months of stored revenue open the running sums.
     opening = (
         stored.select(*measured(""))
+        .union(nameless.select(*measured("")))
         .groupBy("trip_year", "trip_month")
         .agg(F.sum("total").cast(REVENUE).alias("change"))
     )

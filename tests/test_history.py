@@ -106,3 +106,16 @@ def test_restatements_match_states_built_month_by_month(spark, case):
     got = jobs.revenue_restatement_history(spark, root)
     assert [f.dataType.simpleString() for f in got.schema][-3:] == ["decimal(28,2)"] * 3
     assert normalized([tuple(r) for r in got.collect()]) == normalized(want)
+
+
+def test_stored_trips_are_shuffled_once_for_all_uses(spark, scratch_dir):
+    trips = [tuple((EMPTY | {"trip_id": i, "taxi_id": "x", "start_ts": datetime(2024, 1, 1)}).values()) for i in "abc"]
+    spark.createDataFrame(trips, TRIP_SCHEMA).write.parquet(f"{scratch_dir}/trips")
+    stored = spark.read.parquet(f"{scratch_dir}/trips")
+    fed = stored.where("trip_id = 'a'").selectExpr("*", "start_ts AS received_at", "'f' AS feed_file", "1L AS line_no")
+    fed.write.parquet(f"{scratch_dir}/feed")
+    found = history.revenue_restatement_history(stored, spark.read.parquet(f"{scratch_dir}/feed"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 1
