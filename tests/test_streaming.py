@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxilens.schema import TRIP_SCHEMA
@@ -75,3 +76,22 @@ def test_first_arrivals_are_remembered_across_restarts(spark, scratch_dir):
         _run(spark, fs.start_first_arrivals, arrivals, out)
     assert _totals(fs.read_first_arrivals(spark, out)) == {"same": "0.00", "new0": "7.00", "new1": "7.00", "new2": "7.00"}
     assert fs.read_first_arrivals(spark, out).count() == 4
+
+
+@pytest.mark.parametrize("start", [
+    fs.start_feed_ingest,
+])
+def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir, start):
+    arrivals, out = f"{scratch_dir}/arrivals", f"{scratch_dir}/out"
+    _deliver(spark, arrivals, 0, {"a": "1.00", "b": "2.00"})
+    if start is fs.start_trip_upsert:
+        fs.init_versioned_trips(spark.createDataFrame([], TRIP_SCHEMA), out)
+    before = spark.conf.get(fs.SHUFFLE_PARTITIONS)
+    spark.conf.set(fs.SHUFFLE_PARTITIONS, "40")
+    try:
+        _run(spark, start, arrivals, out)
+        assert spark.conf.get(fs.SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(fs.SHUFFLE_PARTITIONS, before)
+    partitions = [p for p in os.listdir(f"{out}-checkpoint/state/0") if p.isdigit()]
+    assert 1 < len(partitions) <= max(spark.sparkContext.defaultParallelism, fs.LEAST_STATE_PARTITIONS)
