@@ -84,6 +84,7 @@ def test_first_arrivals_are_remembered_across_restarts(spark, scratch_dir):
     fs.start_hourly_revenue_by_company,
     fs.start_trip_counts_by_slot,
     fs.start_region_running_counts,
+    fs.start_trip_upsert,
 ])
 def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir, start):
     arrivals, out = f"{scratch_dir}/arrivals", f"{scratch_dir}/out"
