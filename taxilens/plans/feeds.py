@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.schema import LINEAGE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -21,6 +21,8 @@ TRIP_KIND = "trip"
 QUARANTINE_KIND = "quarantine"
 #: Tasks over which the stored rows of one trip id may spread, a power of two.
 TRIP_PARTS = 4
+#: The filter of changed trip ids has 64 times so many bits, whatever the size of the table.
+FILTER_WORDS = 1 << 20
 
 
 def ingest_feed(lines: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -129,10 +131,19 @@ def _upserted(trips: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.select(*TRIP_COLUMNS).unionByName(latest.select(*TRIP_COLUMNS))
 
 
-def _holds(trips: DataFrame, latest: DataFrame) -> bool:
-    """Whether upserting the latest feed versions would leave the trip rows as they are.
+def _filter_word(trip: Column) -> Column:
+    return F.pmod(F.shiftright(trip, 6), F.lit(FILTER_WORDS))
 
-    Rows are compared by 128 bits of hashes, so that only these are shuffled.
+
+def _filter_bit(trip: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(trip, F.lit(64)).cast("int"))
+
+
+def _changed_trips(trips: DataFrame, latest: DataFrame) -> DataFrame:
+    """A filter (word, bits) that the trip ids pass whose rows change when the latest feed versions are upserted.
+
+    It is empty if the trips hold the feed already. Rows are compared by 128 bits of
+    hashes, so that only these are shuffled.
     """
     # Hashes pass over nulls, so which columns are null is hashed too.
     values = [*TRIP_COLUMNS, *(F.col(c).isNull() for c in TRIP_COLUMNS)]
@@ -146,23 +157,36 @@ def _holds(trips: DataFrame, latest: DataFrame) -> bool:
     changed = versions.groupBy("id").agg(
         F.max("copies").alias("most"), F.min("copies").alias("least"), F.bool_or("fed").alias("fed"), F.count("*").alias("rows")
     ).where("most > 1 OR least = 0 OR (fed AND rows > 1)")
-    return changed.isEmpty()
+    trip = F.col("id")
+    return changed.groupBy(_filter_word(trip).alias("word")).agg(F.bit_or(_filter_bit(trip)).alias("bits"))
+
+
+def _passing(rows: DataFrame, changed: DataFrame, passes: bool) -> DataFrame:
+    """The trip rows whose trip id passes the filter, or those whose id doesn't."""
+    trip = F.xxhash64("trip_id")
+    found = F.coalesce(F.col("bits").bitwiseAND(_filter_bit(trip)) != 0, F.lit(False))
+    with_bits = rows.withColumn("word", _filter_word(trip)).join(F.broadcast(changed), "word", "left")
+    return with_bits.where(found if passes else ~found).select(*TRIP_COLUMNS)
 
 
 def merge_feed_into_table(spark: SparkSession, table: str, feed_rows: DataFrame, version_dir: str) -> DataFrame:
     """Upserts the feed into the catalog table `table`.
 
     The merged rows are written once, to the new folder `version_dir`, and the
-    table is then pointed at it. A run that fails before that leaves the table
+    table is then pointed at it. Only trips that may change are shuffled for
+    this, the others are copied. A run that fails before that leaves the table
     as it was; the files of the version before stay where they are. A table that
     holds the feed already stays as it is.
     """
-    versions = fresh_dir(spark, "feed-versions")
+    versions, filter_dir = fresh_dir(spark, "feed-versions"), fresh_dir(spark, "changed-trips")
     latest_feed_versions(feed_rows).write.parquet(versions)
-    latest = spark.read.schema(TRIP_SCHEMA).parquet(versions)
-    if _holds(spark.table(table), latest):
-        return spark.table(table)
-    _upserted(spark.table(table), latest).write.parquet(version_dir)
+    latest, trips = spark.read.schema(TRIP_SCHEMA).parquet(versions), spark.table(table)
+    _changed_trips(trips, latest).write.parquet(filter_dir)
+    changed = spark.read.schema("word long, bits long").parquet(filter_dir)  # at most FILTER_WORDS rows
+    if changed.isEmpty():
+        return trips
+    merged = _upserted(_passing(trips, changed, True), _passing(latest, changed, True))
+    merged.unionByName(_passing(trips, changed, False)).write.parquet(version_dir)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_dir}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)

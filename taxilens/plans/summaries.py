@@ -73,17 +73,25 @@ def corrected(stored: dict[str, DataFrame], changes: DataFrame) -> dict[str, Dat
     return result
 
 
-def _means(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Trips, mean miles m and mean total t per key."""
+def _mean(total: Column, n: Column) -> Column:
+    return half_up_quotient(total.cast(SUM_TYPE), n)
 
-    def mean(total: str, n: str) -> Column:
-        return half_up_quotient(F.sum(total).cast(SUM_TYPE), F.sum(n))
 
+def _means(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Trips, mean miles m and mean total t per key."""
     return rows.groupBy(*keys).agg(
-        F.sum("trips").alias("trips"), mean("miles", "known_miles").alias("m"), mean("totals", "known_totals").alias("t")
+        F.sum("trips").alias("trips"),
+        _mean(F.sum("miles"), F.sum("known_miles")).alias("m"),
+        _mean(F.sum("totals"), F.sum("known_totals")).alias("t"),
     )
 
 
+def _row_means(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same where ``keys`` are all that the rows were summed by, so that each has one row and nothing is shuffled."""
+    miles, totals = (_mean(F.col(c), F.col(f"known_{c}")) for c in ("miles", "totals"))
+    return rows.select(*keys, "trips", miles.alias("m"), totals.alias("t"))
+
+
 def _fuel_cost_impact(months: DataFrame, fuel_prices: DataFrame) -> DataFrame:
     priced = months.join(bounded_broadcast(unpivot_months(fuel_prices)), ["year", "month"])
     price_sum = F.sum(F.col("price") * F.col("trips")).cast("decimal(28,3)")
@@ -104,7 +112,7 @@ def reports_from(tables: dict[str, DataFrame], fuel_prices: DataFrame) -> dict[s
     cost = F.col("t").cast("double").alias("avg_total_trip_cost")
 
     def per_departure() -> DataFrame:
-        return _means(departures, "pickup_region", "start_ts").select("pickup_region", "start_ts", cost)
+        return _row_means(departures, "pickup_region", "start_ts").select("pickup_region", "start_ts", cost)
 
     def per_slot() -> DataFrame:
         known = departures.where(F.col("start_ts").isNotNull())
@@ -114,7 +122,7 @@ def reports_from(tables: dict[str, DataFrame], fuel_prices: DataFrame) -> dict[s
     return {
         "trips_per_year": lambda: months.groupBy("year").agg(F.sum("trips").alias("trips")),
         "hourly_profile": lambda: reports.labelled_hours(_means(months.where(F.col("h").isNotNull()), "h")),
-        "top_routes_by_hour": lambda: reports.busiest_routes(_means(routes, "h", "pickup_region", "dropoff_region")),
+        "top_routes_by_hour": lambda: reports.busiest_routes(_row_means(routes, "h", "pickup_region", "dropoff_region")),
         "fuel_cost_impact": lambda: _fuel_cost_impact(months, fuel_prices),
         "trips_per_month": lambda: months.groupBy("month")
         .agg(F.sum("trips").alias("total_trips"))

@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from taxilens import jobs
 from taxilens.plans import feeds
@@ -206,3 +207,16 @@ def test_merging_a_feed_again_writes_nothing(spark, scratch_dir):
     assert merge("third", "3") == ([("a", "3", None), *rest], False)
     assert merge("fourth", None, "3") == ([("a", None, "3"), *rest], True)
 
+
+
+def test_a_merge_shuffles_only_trips_that_may_change(spark):
+    trips = spark.range(500).select(
+        F.concat(F.lit("trip"), "id").alias("trip_id"),
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA[1:]),
+    )
+    ids = F.col("trip_id")
+    fed = trips.where(ids.isin("trip1", "trip2")).withColumn("company", F.when(ids == "trip1", "new"))
+    changed = feeds._changed_trips(trips.union(trips.where(ids == "trip3")), fed)
+    moved, copied = (sorted(r.trip_id for r in feeds._passing(trips, changed, passes).collect()) for passes in (True, False))
+    assert moved == ["trip1", "trip3"]  # trip2 is stored as it was delivered
+    assert len(copied) == 498 and not set(copied) & set(moved)

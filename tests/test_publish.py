@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxilens import jobs, tables
-from taxilens.plans import publish
+from taxilens.plans import publish, summaries
 from tests.conftest import sf_dir
 
 
@@ -79,3 +79,15 @@ def test_later_feeds_correct_the_stored_sums(spark, scratch_dir, monkeypatch):
     # Rows that something else writes are noticed.
     tables.trips(spark, root).limit(50).write.insertInto("corrected_trips")
     assert publish._stored_summaries(spark, "corrected_trips", "corrected_") is None
+
+
+@pytest.mark.parametrize("report", ["cost_by_departure", "cost_by_departure_no_weekday"])
+def test_departures_are_not_summed_up_again(spark, scratch_dir, report):
+    root = sf_dir("sf0.001")
+    stored = {}
+    for name, sums in summaries.summarised(tables.trips(spark, root)).items():
+        sums.write.parquet(f"{scratch_dir}/{name}")
+        stored[name] = spark.read.parquet(f"{scratch_dir}/{name}")
+    found = summaries.reports_from(stored, tables.fuel_prices(spark, root))[report]()
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    _same(found, publish.report_builders(tables.trips(spark, root), tables.fuel_prices(spark, root))[report]())
