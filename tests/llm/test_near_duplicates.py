@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from taxilens.llm import near_duplicates as nd
 from taxilens.llm.near_duplicates import near_duplicates
+from taxilens.storage import StepTables
 
 
 def _words(rng, n):
@@ -26,3 +28,19 @@ def test_pairs_in_a_crowd_just_below_the_threshold_are_found(spark, texts, share
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), shingle_words=1)
     groups = {r.doc_id: r.component_id for r in found.collect()}
     assert groups == {k: partners.get(k, k) for k, _ in rows}
+
+
+def test_a_crowd_gives_no_pairs_with_texts_that_share_too_little(spark):
+    """Copies on a template don't meet longer texts that hold it too, at a similarity of 0.75."""
+    rng = random.Random(5)
+    template = _words(rng, 92)
+    rows = [(b"a%d" % k, b"a", k, 100, " ".join(template + _words(rng, 8))) for k in range(30)]
+    rows += [(b"b%d" % k, b"b%d" % k, 100 + k, 114, " ".join(template + _words(rng, 22))) for k in range(30)]
+    rows.append((b"c", b"c", 200, 100, " ".join(rows[-1][4].split()[:100])))
+    texts = spark.createDataFrame(rows, "node binary, component binary, row_key long, size long, text string")
+    steps = StepTables(spark, "crowd")
+    pairs = nd._pairs_by_rare_shingles(
+        steps, texts.select("node", "component"), texts.drop("component", "text"), texts.select("row_key", "text"), 1, 80
+    ).collect()
+    assert (b"c", b"b29") in pairs
+    assert all(b"c" in pair for pair in pairs)
