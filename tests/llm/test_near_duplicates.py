@@ -43,4 +43,12 @@ def test_a_crowd_gives_no_pairs_with_texts_that_share_too_little(spark):
         steps, texts.select("node", "component"), texts.drop("component", "text"), texts.select("row_key", "text"), 1, 80
     ).collect()
     assert (b"c", b"b29") in pairs
-    assert all(b"c" in pair for pair in pairs)
+    assert all(b"c" in tuple(pair) for pair in pairs)  # a row itself looks for field names
+
+
+@pytest.mark.parametrize("turn", [0, 1])
+def test_a_bucket_gives_one_pair_for_each_of_its_other_nodes(spark, turn):
+    rows = [(band, b"n%d" % k, b"n%d" % k) for band in range(3) for k in range(20)]
+    buckets = spark.createDataFrame(rows, "band long, node binary, component binary")
+    assert nd._leader_pairs(buckets.where("band = 0"), turn).count() == 19
+    assert nd._leader_pairs(buckets, turn).count() <= 3 * 19
