@@ -100,3 +100,30 @@ def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir,
         spark.conf.set(fs.SHUFFLE_PARTITIONS, before)
     partitions = [p for p in os.listdir(f"{out}-checkpoint/state/0") if p.isdigit()]
     assert 1 < len(partitions) <= max(spark.sparkContext.defaultParallelism, fs.LEAST_STATE_PARTITIONS)
+
+
+@pytest.mark.parametrize("start", [
+    fs.start_feed_ingest,
+    fs.start_first_arrivals,
+])
+def test_the_parser_is_put_together_once_a_stream(spark, scratch_dir, monkeypatch, start):
+    arrivals, out = f"{scratch_dir}/arrivals", f"{scratch_dir}/out"
+    for n in range(3):
+        _deliver(spark, arrivals, n, {f"trip{n}": "1.00"})
+    if start is fs.start_trip_upsert:
+        fs.init_versioned_trips(spark.createDataFrame([], TRIP_SCHEMA), out)
+    classify, started = fs.feed.classify_rows, []
+
+    def only_before_the_start(lines):
+        assert not started
+        return classify(lines)
+
+    run = fs._start
+
+    def noted(*args):
+        started.append(True)
+        return run(*args)
+
+    monkeypatch.setattr(fs.feed, "classify_rows", only_before_the_start)
+    monkeypatch.setattr(fs, "_start", noted)
+    _run(spark, start, arrivals, out)
