revenue_restatement_history: shuffle only trips that can change

Symptom: The query wrote 92 MB and read 172 MB of shuffle data over 0.01 GB of trips and feed lines.
Evidence: Every stored trip was shuffled with all its columns to find repeats, and the feed was parsed and sorted once for each of three uses.
Fix: A filter of hashed trip ids, bounded in size, sets apart the trips that are repeated or delivered again, and only these are shuffled. The parsed deliveries are written once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1447 -> 901 s, shuffle 9.37 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 2.09 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 7187 -> 3826 s, shuffle 56.21 -> 26.64 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 12.56 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 503 -> 573 MB; with hot keys, at 1 GB of input CPU 1627 -> 859 s, shuffle 9.36 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.09 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -109,9 +109,9 @@ def distinct_by_trip(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_COLUMNS, part.alias("_part")).repartition("trip_id", "_part").distinct()
 
 
-def in_all_parts(trip_ids: DataFrame) -> DataFrame:
-    """Each trip id with every ``_part`` that its rows can have."""
-    return trip_ids.select("trip_id", F.explode(F.array(*(F.lit(p).cast("bigint") for p in range(TRIP_PARTS)))).alias("_part"))
+def in_all_parts(trip_ids: DataFrame, *more: str) -> DataFrame:
+    """Each trip id, and the columns ``more``, with every ``_part`` that its rows can have."""
+    return trip_ids.select("trip_id", *more, F.explode(F.array(*(F.lit(p).cast("bigint") for p in range(TRIP_PARTS)))).alias("_part"))
 
 
 def merge_feed(trips: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -139,6 +139,12 @@ def _filter_bit(trip: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(trip, F.lit(64)).cast("int"))
 
 
+def _id_filter(hashed: DataFrame) -> DataFrame:
+    """A filter (word, bits) that trips pass whose hashed trip id is in the column ``id``."""
+    trip = F.col("id")
+    return hashed.groupBy(_filter_word(trip).alias("word")).agg(F.bit_or(_filter_bit(trip)).alias("bits"))
+
+
 def _changed_trips(trips: DataFrame, latest: DataFrame) -> DataFrame:
     """A filter (word, bits) that the trip ids pass whose rows change when the latest feed versions are upserted.
 
@@ -157,8 +163,7 @@ def _changed_trips(trips: DataFrame, latest: DataFrame) -> DataFrame:
     changed = versions.groupBy("id").agg(
         F.max("copies").alias("most"), F.min("copies").alias("least"), F.bool_or("fed").alias("fed"), F.count("*").alias("rows")
     ).where("most > 1 OR least = 0 OR (fed AND rows > 1)")
-    trip = F.col("id")
-    return changed.groupBy(_filter_word(trip).alias("word")).agg(F.bit_or(_filter_bit(trip)).alias("bits"))
+    return _id_filter(changed)
 
 
 def _passing(rows: DataFrame, changed: DataFrame, passes: bool) -> DataFrame:
@@ -169,6 +174,17 @@ def _passing(rows: DataFrame, changed: DataFrame, passes: bool) -> DataFrame:
     return with_bits.where(found if passes else ~found).select(*TRIP_COLUMNS)
 
 
+def split_shared(trips: DataFrame, trip_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trip rows whose trip id other rows or ``trip_ids`` have too, and the rows that are alone with theirs.
+
+    Only the first have to be shuffled to find repeats and replaced rows. A few rows that
+    are alone may be among them. Hashed ids are all that is shuffled to tell them apart.
+    """
+    hashed = F.xxhash64("trip_id").alias("id")
+    shared = _id_filter(trips.select(hashed).union(trip_ids.select(hashed)).groupBy("id").count().where("count > 1"))
+    return _passing(trips, shared, True), _passing(trips, shared, False)
+
+
 def merge_feed_into_table(spark: SparkSession, table: str, feed_rows: DataFrame, version_dir: str) -> DataFrame:
     """Upserts the feed into the catalog table `table`.
 

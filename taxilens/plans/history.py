@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilens.plans.feeds import distinct_by_trip, in_all_parts
+from taxilens.plans.feeds import distinct_by_trip, in_all_parts, split_shared
 from taxilens.schema import TRIP_COLUMNS
+from taxilens.storage import StepTables
 
 REVENUE = "decimal(28,2)"
 
@@ -62,14 +63,23 @@ def revenue_restatement_history(trips: DataFrame, feed_rows: DataFrame) -> DataF
     stored rows that it had. Per arrival month and trip month with any changed row: new
     trips and their revenue, the revenue now, and ``corrected_revenue``, the rest of the
     change. Revenue now is a running sum over the changes, so no month's state is built.
+
+    The delivered versions are written once, as they are needed several times and parsing
+    them is costly. Of the stored rows, only those that may be repeated or replaced are shuffled.
     """
     month = F.trunc("received_at", "month")
-    delivered = _last_per_arrival(feed_rows.withColumn("arrival", month), "arrival")
+    delivered = StepTables(trips.sparkSession, "restated-trips").put(
+        _last_per_arrival(feed_rows.withColumn("arrival", month), "arrival")
+    )
     # Rows without a trip id can't be delivered again. Leaving them out here lets Spark
     # shuffle the stored rows once for both of their uses.
-    stored = distinct_by_trip(trips.where("trip_id IS NOT NULL"))
+    shared, alone = split_shared(trips.where("trip_id IS NOT NULL"), delivered)
+    stored = distinct_by_trip(shared)
     nameless = trips.where("trip_id IS NULL").select(*TRIP_COLUMNS).distinct()
-    fed = stored.join(in_all_parts(delivered.select("trip_id").distinct()), ["trip_id", "_part"], "left_semi")
+    # In a struct, a missing arrival is the least, as it is in the window below.
+    first = delivered.groupBy("trip_id").agg(F.min(F.struct("arrival")).alias("first"))
+    # Merged, as a broadcast would put every delivered trip id into each task's memory, once per part.
+    fed = stored.join(in_all_parts(first, "first").hint("merge"), ["trip_id", "_part"])
 
     def measured(row: str) -> list:
         return [
@@ -78,21 +88,17 @@ def revenue_restatement_history(trips: DataFrame, feed_rows: DataFrame) -> DataF
             F.coalesce(f"{row}trip_total", F.lit(0)).alias("total"),
         ]
 
-    steps = (
-        delivered.withColumn("before", F.lag("trip").over(Window.partitionBy("trip_id").orderBy("arrival")))
-        .join(fed.select("trip_id").distinct().withColumn("stored", F.lit(True)), "trip_id", "left")
-        .withColumn("first", F.col("before").isNull())
+    steps = delivered.withColumn("before", F.lag("trip").over(Window.partitionBy("trip_id").orderBy("arrival"))).join(
+        fed.select("trip_id").distinct().withColumn("stored", F.lit(True)), "trip_id", "left"
     )
-    is_new = F.col("first") & F.col("stored").isNull()
-    gained = steps.select("arrival", "trip", is_new.alias("is_new"), F.lit(1).alias("sign"))
-    lost = steps.where(~F.col("first")).select("arrival", "before", F.lit(False), F.lit(-1))
+    is_new = F.col("before").isNull() & F.col("stored").isNull()
+    gained = F.struct("trip", is_new.alias("is_new"), F.lit(1).alias("sign"))
+    lost = F.struct(F.col("before").alias("trip"), F.lit(False).alias("is_new"), F.lit(-1).alias("sign"))
+    versions = steps.select("arrival", F.inline(F.array(gained, lost))).where("trip IS NOT NULL")
     # Stored rows leave when their trip's first delivery replaces them.
-    replaced = fed.select("trip_id", F.struct(*TRIP_COLUMNS).alias("row")).join(
-        steps.where("first AND stored").select("trip_id", "arrival"), "trip_id"
-    )
-    left = replaced.select("arrival", "row", F.lit(False), F.lit(-1))
+    left = fed.select("first.arrival", F.struct(*TRIP_COLUMNS), F.lit(False), F.lit(-1))
     # A row that leaves and comes back in the same month hasn't changed.
-    moved = gained.union(lost).union(left).groupBy("arrival", "trip").agg(
+    moved = versions.union(left).groupBy("arrival", "trip").agg(
         F.max("is_new").alias("is_new"), F.sum("sign").alias("sign")
     )
     rows = moved.where(F.col("sign") != 0).select("arrival", "is_new", "sign", *measured("trip."))
@@ -104,13 +110,14 @@ def revenue_restatement_history(trips: DataFrame, feed_rows: DataFrame) -> DataF
     # Months of stored revenue open the running sums.
     opening = (
         stored.select(*measured(""))
+        .union(alone.select(*measured("")))
         .union(nameless.select(*measured("")))
         .groupBy("trip_year", "trip_month")
         .agg(F.sum("total").cast(REVENUE).alias("change"))
     )
     so_far = F.sum("change").over(Window.partitionBy("trip_year", "trip_month").orderBy(F.asc_nulls_first("arrival")))
     return (
-        changes.unionByName(opening, allowMissingColumns=True)
+        opening.unionByName(changes, allowMissingColumns=True)
         .withColumn("revenue", so_far.cast(REVENUE))
         .where(F.col("arrival").isNotNull())
         .select(

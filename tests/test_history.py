@@ -9,6 +9,7 @@ import pytest
 
 from taxilens import jobs
 from taxilens.plans import history
+from taxilens.plans.feeds import split_shared
 from taxilens.schema import LINEAGE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from tests.conftest import normalized, sf_dir
 from tests.test_feed_jobs import _accepted
@@ -119,3 +120,31 @@ def test_stored_trips_are_shuffled_once_for_all_uses(spark, scratch_dir):
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
     assert len(shuffles) == 1
+
+
+def test_restatements_read_the_feed_once(spark, scratch_dir):
+    def trip(trip_id, seconds, day):
+        return EMPTY | {"trip_id": trip_id, "taxi_id": "x", "start_ts": datetime(2024, 1, day), "trip_seconds": Decimal(seconds), "trip_total": Decimal(seconds)}
+
+    # Made-up trips: one repeated, one with two versions, two without an id, one that is delivered again, many alone.
+    rows = [trip("r", 1, 1), trip("r", 1, 1), trip("v", 2, 1), trip("v", 3, 1), trip(None, 4, 1), trip(None, 4, 1), trip("d", 5, 1)]
+    rows += [trip(f"alone{i}", 10, 1) for i in range(500)]
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA)
+    spark.createDataFrame([tuple(r.values()) for r in rows], ddl).write.parquet(f"{scratch_dir}/trips")
+    fed = [("d", 5, 2), ("d", 7, 3), ("new", 20, 2)]  # the first delivery repeats the stored trip
+    delivered = [(*trip(i, seconds, 1).values(), datetime(2024, month, 1), "f", n) for n, (i, seconds, month) in enumerate(fed)]
+    lineage = "received_at timestamp_ntz, feed_file string, line_no long"
+    spark.createDataFrame(delivered, f"{ddl}, {lineage}").write.parquet(f"{scratch_dir}/feed")
+    found = history.revenue_restatement_history(spark.read.parquet(f"{scratch_dir}/trips"), spark.read.parquet(f"{scratch_dir}/feed"))
+    stored = 1 + 2 + 3 + 4 + 5 + 500 * 10
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (2024, 2, 2024, 1, 1, 20, 0, stored + 20), (2024, 3, 2024, 1, 0, 0, 2, stored + 22),
+    ]
+    assert not [f for f in found.inputFiles() if f"{scratch_dir}/feed/" in f]
+
+
+def test_only_trips_that_share_their_id_are_set_apart(spark):
+    trips = spark.createDataFrame([(*(EMPTY | {"trip_id": i}).values(),) for i in ["r", "r", "d", *(f"alone{n}" for n in range(50))]], TRIP_SCHEMA)
+    shared, alone = split_shared(trips, spark.createDataFrame([("d",), ("new",)], "trip_id string"))
+    assert sorted(r.trip_id for r in shared.collect()) == ["d", "r", "r"]
+    assert alone.count() == 50
