@@ -69,6 +69,34 @@ def test_small_bases_are_compacted_and_late_versions_lose(spark, scratch_dir):
     assert fs.read_stored_trips(spark, table).count() == 4
 
 
+def test_stored_trips_are_read_once(spark, scratch_dir):
+    arrivals, table = f"{scratch_dir}/arrivals", f"{scratch_dir}/table"
+    twice = [("old", *[None] * 22)] * 2 + [("a", *[None] * 22)] * 2 + [(None, *[None] * 22)] * 2
+    fs.init_versioned_trips(spark.createDataFrame(twice, TRIP_SCHEMA), table)
+    for n, total in ((5, "5.00"), (1, "1.00")):
+        _deliver(spark, arrivals, n, {"a": total, f"b{n}": total})
+        _run(spark, fs.start_trip_upsert, arrivals, table)
+        now = fs.read_stored_trips(spark, table)
+        assert now.count() == len(_totals(now))
+        assert _totals(now)["a"] == "5.00" and _totals(now)["old"] == "None"
+    base = fs.latest_version(spark, table)
+    scans = now._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert base > 0 and sum(f"/table/version={base:010d}" in s for s in scans) == 1
+
+
+def test_bases_with_delivered_trips_among_the_others_are_still_read(spark, scratch_dir):
+    arrivals, table = f"{scratch_dir}/arrivals", f"{scratch_dir}/table"
+    version = F.struct(F.lit(datetime(2024, 1, 20)).cast("timestamp_ntz"), F.lit("file"), F.lit(1).cast("long"))
+    rows = spark.createDataFrame([("held", *[None] * 22), ("old", *[None] * 22)], TRIP_SCHEMA)
+    held = F.when(F.col("trip_id") == "held", version).cast(fs._FEED_VERSION_TYPE)
+    fs.init_versioned_trips(rows.where("false"), table)
+    rows.withColumn(fs._FEED_VERSION, held).write.parquet(fs.version_dir(table, 1))
+    for n in range(2):  # the base has the first batch; both are older than what it holds
+        _deliver(spark, arrivals, n, {"held": f"{n}.00", "old": f"{n}.00"})
+    _run(spark, fs.start_trip_upsert, arrivals, table)
+    assert _totals(fs.read_stored_trips(spark, table)) == {"held": "None", "old": "1.00"}
+
+
 def test_first_arrivals_are_remembered_across_restarts(spark, scratch_dir):
     arrivals, out = f"{scratch_dir}/arrivals", f"{scratch_dir}/out"
     for n in range(3):
